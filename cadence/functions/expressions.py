@@ -122,5 +122,6 @@ WEEKDAY_NAMES = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturd
 def weekday_name(c: Column | str) -> Column:
     """English weekday name of a date, independent of the JVM locale."""
     names = F.array(*[F.lit(n) for n in WEEKDAY_NAMES])
+    day = F.to_date(_col(c))
     # weekday() is 0 for Monday.
-    return F.element_at(names, F.weekday(F.to_date(_col(c))) + F.lit(1))
+    return F.when(day.isNotNull(), F.element_at(names, F.weekday(day) + F.lit(1)))

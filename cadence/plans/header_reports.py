@@ -72,7 +72,9 @@ def freight_by_year(current: DataFrame) -> DataFrame:
         .agg(
             F.count(F.lit(1)).alias("orders"),
             F.coalesce(F.sum("Freight"), F.lit(0)).cast("decimal(38,4)").alias("freight"),
-            F.avg("Freight").cast("double").alias("avg_freight"),
+            # Exact decimal sum over the count, so the mean is not rounded to
+            # the decimal average's scale first.
+            (F.sum("Freight").cast("double") / F.count("Freight")).alias("avg_freight"),
         )
     )
 

@@ -74,6 +74,18 @@ def _busdays(start: str, end: str) -> str:
     return f"CAST({w(f'{e} + {k}')} - {w(f'{s} + {k}')} AS DOUBLE)"
 
 
+_CATEGORY_RULE = """CASE
+           WHEN ProductSubCategoryName IN ('Gloves', 'Shorts', 'Socks', 'Tights', 'Vests') THEN 'Clothing'
+           WHEN ProductSubCategoryName IN ('Locks', 'Lights', 'Headsets', 'Helmets', 'Pedals', 'Pumps') THEN 'Accessories'
+           WHEN contains(ProductSubCategoryName, 'Frames') OR ProductSubCategoryName IN ('Wheels', 'Saddles') THEN 'Components'
+           WHEN ProductSubCategoryName IN ('Caps', 'Jerseys', 'Bib-Shorts') THEN 'Clothing'
+           WHEN ProductSubCategoryName IN ('Panniers', 'Bottles and Cages', 'Bike Racks', 'Cleaners',
+                'Bike Stands', 'Hydration Packs', 'Fenders') THEN 'Accessories'
+           WHEN ProductSubCategoryName IN ('Forks', 'Derailleurs', 'Brakes', 'Cranksets', 'Chains',
+                'Bottom Brackets', 'Tires and Tubes') THEN 'Components'
+         END"""
+
+
 SALES_MODEL_CTES = f"""
 raw_products AS (
   SELECT ProductID, {_tok('ProductName')} AS ProductName, {_tok('MakeFlag')} AS MakeFlag,
@@ -130,16 +142,7 @@ store_sales_order_detail AS (
 publish_product AS (
   SELECT ProductID, ProductName, MakeFlag, coalesce(Color, 'N/A') AS Color,
          SafetyStockLevel, ReorderPoint, StandardCost, ListPrice, Weight,
-         coalesce(ProductCategoryName, CASE
-           WHEN ProductSubCategoryName IN ('Gloves', 'Shorts', 'Socks', 'Tights', 'Vests') THEN 'Clothing'
-           WHEN ProductSubCategoryName IN ('Locks', 'Lights', 'Headsets', 'Helmets', 'Pedals', 'Pumps') THEN 'Accessories'
-           WHEN contains(ProductSubCategoryName, 'Frames') OR ProductSubCategoryName IN ('Wheels', 'Saddles') THEN 'Components'
-           WHEN ProductSubCategoryName IN ('Caps', 'Jerseys', 'Bib-Shorts') THEN 'Clothing'
-           WHEN ProductSubCategoryName IN ('Panniers', 'Bottles and Cages', 'Bike Racks', 'Cleaners',
-                'Bike Stands', 'Hydration Packs', 'Fenders') THEN 'Accessories'
-           WHEN ProductSubCategoryName IN ('Forks', 'Derailleurs', 'Brakes', 'Cranksets', 'Chains',
-                'Bottom Brackets', 'Tires and Tubes') THEN 'Components'
-         END) AS ProductCategoryName,
+         coalesce(ProductCategoryName, {_CATEGORY_RULE}) AS ProductCategoryName,
          ProductSubCategoryName, ModifiedDate
   FROM store_products
 ),
@@ -347,3 +350,322 @@ SELECT year, CAST(rn AS INTEGER) AS rank, CustomerID, revenue FROM (
   SELECT *, row_number() OVER (PARTITION BY year ORDER BY revenue DESC, CustomerID) AS rn FROM agg
 ) WHERE rn <= 10
 """)
+
+ORDER_LEAD_TIMES_SQL = _with(f"""
+SELECT SalesOrderID, OrderDate, ShipDate, {_busdays('OrderDate', 'ShipDate')} AS lead_days
+FROM store_sales_order_header
+""")
+
+DISTINCT_CUSTOMERS_BY_YEAR_SQL = _with("""
+SELECT CAST(year(OrderDate) AS INTEGER) AS year, count(DISTINCT CustomerID) AS customers,
+       count(*) AS orders
+FROM header_latest GROUP BY 1
+""")
+
+FREIGHT_BY_YEAR_SQL = _with("""
+SELECT CAST(year(OrderDate) AS INTEGER) AS year, count(*) AS orders,
+       CAST(coalesce(sum(Freight), 0) AS DECIMAL(38,4)) AS freight,
+       CAST(avg(Freight) AS DOUBLE) AS avg_freight
+FROM header_latest GROUP BY 1
+""")
+
+REVERSED_SHIPMENTS_SQL = _with("""
+, a AS (
+  SELECT CAST(year(OrderDate) AS INTEGER) AS year, count(*) AS orders,
+         count(*) FILTER (WHERE ShipDate IS NULL) AS no_ship_date,
+         count(*) FILTER (WHERE CAST(ShipDate AS DATE) < CAST(OrderDate AS DATE)) AS reversed,
+         count(*) FILTER (WHERE CAST(ShipDate AS DATE) = CAST(OrderDate AS DATE)) AS same_day
+  FROM header_latest GROUP BY 1
+)
+SELECT *, CASE WHEN orders - no_ship_date <> 0
+               THEN CAST(reversed AS DOUBLE) / (orders - no_ship_date) END AS reversed_share
+FROM a
+""")
+
+SHIP_WEEKDAY_COUNTS_SQL = _with("""
+SELECT dayname(ShipDate) AS weekday, count(*) AS orders FROM header_latest GROUP BY 1
+""")
+
+NEW_CUSTOMERS_BY_MONTH_SQL = _with("""
+SELECT month, count(*) AS new_customers FROM (
+  SELECT CustomerID, CAST(date_trunc('month', min(OrderDate)) AS DATE) AS month
+  FROM header_latest WHERE OrderDate IS NOT NULL GROUP BY 1
+) GROUP BY 1
+""")
+
+CUSTOMER_ORDER_INTERVALS_SQL = _with(f"""
+, o AS (
+  SELECT CustomerID, SalesOrderID, OrderDate,
+         lag(SalesOrderID) OVER w AS prev_order, lag(OrderDate) OVER w AS prev_date
+  FROM header_latest WHERE OrderDate IS NOT NULL
+  WINDOW w AS (PARTITION BY CustomerID ORDER BY OrderDate, SalesOrderID)
+)
+SELECT CustomerID, SalesOrderID, OrderDate, prev_order,
+       {_busdays('prev_date', 'OrderDate')} AS gap_days
+FROM o
+""")
+
+ACCOUNT_CONFLICTS_SQL = _with("""
+, p AS (
+  SELECT CustomerID, AccountNumber, count(*) AS order_rows
+  FROM raw_sales_order_header WHERE AccountNumber IS NOT NULL GROUP BY 1, 2
+)
+SELECT * FROM p WHERE CustomerID IN (SELECT CustomerID FROM p GROUP BY 1 HAVING count(*) >= 2)
+""")
+
+ORDER_LINE_PROFILE_SQL = _with("""
+, l AS (
+  SELECT SalesOrderID, count(DISTINCT SalesOrderDetailID) AS lines
+  FROM store_sales_order_detail GROUP BY 1
+)
+SELECT h.OnlineOrderFlag, CAST(coalesce(l.lines, 0) AS BIGINT) AS lines, count(*) AS orders
+FROM header_latest h LEFT JOIN l ON h.SalesOrderID = l.SalesOrderID GROUP BY 1, 2
+""")
+
+LATE_LINE_REPORT_SQL = _with("""
+, j AS (
+  SELECT CAST(date_trunc('month', h.OrderDate) AS DATE) AS month,
+         CAST(d.ModifiedDate AS DATE) - CAST(h.OrderDate AS DATE) AS lag_days
+  FROM store_sales_order_detail d JOIN header_latest h ON d.SalesOrderID = h.SalesOrderID
+  WHERE h.OrderDate IS NOT NULL
+)
+SELECT month, count(*) AS line_rows, count(*) FILTER (WHERE lag_days > 30) AS late_lines,
+       CAST(max(lag_days) AS INTEGER) AS max_lag_days
+FROM j GROUP BY 1
+""")
+
+CATEGORY_FILL_AUDIT_SQL = _with(f"""
+, r AS (SELECT *, {_CATEGORY_RULE} AS derived FROM raw_products)
+SELECT CASE WHEN ProductCategoryName IS NOT NULL THEN 'given'
+            WHEN derived IS NOT NULL THEN 'rule' ELSE 'missing' END AS source,
+       coalesce(ProductCategoryName, derived) AS ProductCategoryName, ProductSubCategoryName,
+       count(*) AS product_rows
+FROM r GROUP BY 1, 2, 3
+""")
+
+COLOUR_VARIANTS_SQL = _with(r"""
+, s AS (
+  SELECT Color, count(*) AS product_rows,
+         lower(regexp_replace(Color, '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g')) AS colour_form
+  FROM raw_products WHERE Color IS NOT NULL GROUP BY Color
+)
+SELECT colour_form, Color, product_rows FROM s
+WHERE colour_form IN (SELECT colour_form FROM s GROUP BY 1 HAVING count(*) >= 2)
+""")
+
+LIST_PRICE_EXCEPTIONS_SQL = _with("""
+SELECT d.SalesOrderDetailID, d.ProductID, d.UnitPrice, p.ListPrice,
+       CAST(d.UnitPrice - p.ListPrice AS DECIMAL(20,4)) AS excess
+FROM store_sales_order_detail d JOIN product_latest p ON d.ProductID = p.ProductID
+WHERE d.UnitPrice > p.ListPrice
+""")
+
+ORPHAN_LINES_SQL = _with("""
+SELECT SalesOrderDetailID, SalesOrderID, ProductID,
+       SalesOrderID NOT IN (SELECT SalesOrderID FROM sales_order_header) AS missing_order,
+       ProductID NOT IN (SELECT ProductID FROM products) AS missing_product
+FROM sales_order_detail
+WHERE SalesOrderID NOT IN (SELECT SalesOrderID FROM sales_order_header)
+   OR ProductID NOT IN (SELECT ProductID FROM products)
+""")
+
+def _duplicate_keys_sql() -> str:
+    parts = []
+    for table, key in (
+        ("products", "ProductID"),
+        ("sales_order_header", "SalesOrderID"),
+        ("sales_order_detail", "SalesOrderDetailID"),
+    ):
+        parts.append(
+            f"SELECT '{table}' AS table_name, {key} AS key_value, CAST(sum(n) AS BIGINT) AS row_count, "
+            f"count(*) AS distinct_rows FROM (SELECT *, count(*) AS n FROM {table} GROUP BY ALL) "
+            f"GROUP BY {key} HAVING sum(n) >= 2"
+        )
+    return "\nUNION ALL\n".join(parts)
+
+
+DUPLICATE_KEYS_SQL = _duplicate_keys_sql()
+
+_RAW_COLUMNS = {
+    "products": ("ProductID", "ProductName", "MakeFlag", "Color", "SafetyStockLevel",
+                 "ReorderPoint", "StandardCost", "ListPrice", "Weight", "ProductCategoryName",
+                 "ProductSubCategoryName", "ModifiedDate"),
+    "sales_order_header": ("SalesOrderID", "OrderDate", "ShipDate", "OnlineOrderFlag",
+                           "AccountNumber", "CustomerID", "SalesPersonID", "Freight", "Comment",
+                           "ModifiedDate"),
+    "sales_order_detail": ("SalesOrderID", "SalesOrderDetailID", "CarrierTrackingNumber",
+                           "OrderQty", "ProductID", "UnitPrice", "UnitPriceDiscount",
+                           "ModifiedDate"),
+}
+_TYPED = {"ProductID": "BIGINT", "SalesOrderID": "BIGINT", "SalesOrderDetailID": "BIGINT",
+          "CustomerID": "BIGINT", "ModifiedDate": "TIMESTAMP_NTZ"}
+
+
+def _missing_token_counts_sql() -> str:
+    parts = []
+    for table, cols in _RAW_COLUMNS.items():
+        for c in cols:
+            tok = "0" if c in _TYPED else f"count(*) FILTER (WHERE {c} IN ({_TOKENS}))"
+            parts.append(
+                f"SELECT '{table}' AS table_name, '{c}' AS column_name, "
+                f"count(*) FILTER (WHERE {c} IS NULL) AS null_count, CAST({tok} AS BIGINT) AS token_count, "
+                f"count(*) - count(*) FILTER (WHERE {c} IS NULL) - CAST({tok} AS BIGINT) AS value_count "
+                f"FROM {table}"
+            )
+    return "\nUNION ALL\n".join(parts)
+
+
+MISSING_TOKEN_COUNTS_SQL = _missing_token_counts_sql()
+
+
+def _raw_column_types_sql() -> str:
+    parts = []
+    for table, cols in _RAW_COLUMNS.items():
+        for c in cols:
+            if c in _TYPED:
+                kind = f"'{_TYPED[c]}'"
+            else:
+                kind = (
+                    f"CASE WHEN count({c}) = 0 THEN 'DOUBLE' "
+                    f"WHEN bool_and(regexp_full_match({c}, '[+-]?[0-9]+')) THEN 'BIGINT' "
+                    f"WHEN bool_and(regexp_full_match({c}, '{_NUM}')) THEN 'DOUBLE' "
+                    f"WHEN bool_and({c} IN ('True', 'TRUE', 'true', 'False', 'FALSE', 'false')) THEN 'BOOLEAN' "
+                    f"ELSE 'STRING' END"
+                )
+            source = "" if c in _TYPED else f" FROM raw_{table}"
+            parts.append(
+                f"SELECT '{table}' AS table_name, '{c}' AS column_name, {kind} AS inferred_type{source}"
+            )
+    return _with("\nUNION ALL\n".join(parts))
+
+
+RAW_COLUMN_TYPES_SQL = _raw_column_types_sql()
+
+_REJECT_RULES = {
+    "products": {"SafetyStockLevel": "strict", "ReorderPoint": "strict",
+                 "StandardCost": "money", "ListPrice": "money", "Weight": "measure"},
+    "sales_order_header": {"OrderDate": "order_date", "ShipDate": "ship_date",
+                           "SalesPersonID": "nullable", "Freight": "money"},
+    "sales_order_detail": {"OrderQty": "strict", "UnitPrice": "money",
+                           "UnitPriceDiscount": "money"},
+}
+
+
+def _cast_rejects_sql() -> str:
+    parts = []
+    for table, rules in _REJECT_RULES.items():
+        for c, rule in rules.items():
+            if rule == "strict":
+                cond = f"{c} IS NULL OR NOT regexp_full_match({c}, '{_NUM}')"
+                outcome = "'fail'"
+            elif rule == "nullable":
+                cond = (
+                    f"{c} IS NOT NULL AND NOT (regexp_full_match({c}, '{_NUM}') AND "
+                    f"TRY_CAST({c} AS DECIMAL(38,10)) = trunc(TRY_CAST({c} AS DECIMAL(38,10))))"
+                )
+                outcome = "'fail'"
+            elif rule in ("order_date", "ship_date"):
+                cond = f"{c} IS NOT NULL AND ({_date(c)}) IS NULL"
+                outcome = "'fail'" if rule == "order_date" else "'null'"
+            elif rule == "money":
+                cond = f"{c} IS NOT NULL AND ({_money(c)}) IS NULL"
+                outcome = "'null'"
+            else:
+                cond = f"{c} IS NOT NULL AND ({_double(c)}) IS NULL"
+                outcome = "'null'"
+            parts.append(
+                f"SELECT '{table}' AS table_name, '{c}' AS column_name, {c} AS raw_value, "
+                f"{outcome} AS outcome, count(*) AS rejects FROM raw_{table} WHERE {cond} GROUP BY {c}"
+            )
+    return _with("\nUNION ALL\n".join(parts))
+
+
+CAST_REJECTS_SQL = _cast_rejects_sql()
+
+
+def _date_kind(c: str) -> str:
+    return (
+        f"CASE WHEN {c} IS NULL THEN 'null' "
+        f"WHEN ({_date(c)}) IS NULL THEN 'invalid' "
+        f"WHEN regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN 'date' "
+        f"WHEN regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}') THEN 'datetime' "
+        f"WHEN regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}') THEN 'year_month' "
+        f"WHEN regexp_full_match({c}, '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}') THEN 'month_day_year' "
+        f"ELSE 'other' END"
+    )
+
+
+ORDER_DATE_FORMATS_SQL = _with(f"""
+SELECT 'OrderDate' AS column_name, {_date_kind('OrderDate')} AS format, count(*) AS row_count
+FROM raw_sales_order_header GROUP BY 2
+UNION ALL
+SELECT 'ShipDate' AS column_name, {_date_kind('ShipDate')} AS format, count(*) AS row_count
+FROM raw_sales_order_header GROUP BY 2
+""")
+
+RAW_INGEST_SQL = """
+SELECT 'raw_products' AS table_name, count(*) AS row_count FROM products
+UNION ALL SELECT 'raw_sales_order_header', count(*) FROM sales_order_header
+UNION ALL SELECT 'raw_sales_order_detail', count(*) FROM sales_order_detail
+"""
+
+STORE_TABLES_SQL = """
+SELECT 'store_products' AS table_name, count(*) AS row_count FROM products
+UNION ALL SELECT 'store_sales_order_header', count(*) FROM sales_order_header
+UNION ALL SELECT 'store_sales_order_detail', count(*) FROM sales_order_detail
+"""
+
+SALES_REFRESH_SQL = """
+SELECT 'raw_products' AS table_name, count(*) AS row_count FROM products
+UNION ALL SELECT 'raw_sales_order_header', count(*) FROM sales_order_header
+UNION ALL SELECT 'raw_sales_order_detail', count(*) FROM sales_order_detail
+UNION ALL SELECT 'store_products', count(*) FROM products
+UNION ALL SELECT 'store_sales_order_header', count(*) FROM sales_order_header
+UNION ALL SELECT 'store_sales_order_detail', count(*) FROM sales_order_detail
+UNION ALL SELECT 'publish_product', count(*) FROM products
+UNION ALL SELECT 'publish_orders', count(*)
+  FROM sales_order_detail d LEFT JOIN sales_order_header h ON d.SalesOrderID = h.SalesOrderID
+"""
+
+TABLE_APPEND_PADDED_SQL = _with("""
+SELECT SalesOrderID, OrderDate, ShipDate, OnlineOrderFlag, AccountNumber, CustomerID,
+       SalesPersonID, Freight,
+       CASE WHEN OrderDate < TIMESTAMP '2023-01-01 00:00:00' THEN Comment END AS Comment,
+       ModifiedDate
+FROM store_sales_order_header
+""")
+
+PUBLISH_ORDERS_MERGE_SQL = _with(f"""
+, l AS (SELECT DISTINCT * FROM store_sales_order_detail)
+SELECT l.SalesOrderID, l.SalesOrderDetailID, l.CarrierTrackingNumber, l.OrderQty, l.ProductID,
+       l.UnitPrice, l.UnitPriceDiscount, l.ModifiedDate,
+       h.OrderDate, h.ShipDate, h.OnlineOrderFlag, h.AccountNumber, h.CustomerID,
+       h.SalesPersonID, h.Freight AS TotalOrderFreight, h.Comment,
+       h.ModifiedDate AS ModifiedDate_header,
+       {_busdays('h.OrderDate', 'h.ShipDate')} AS LeadTimeInBusinessDays,
+       CAST(l.OrderQty * (l.UnitPrice - l.UnitPriceDiscount) AS DECIMAL(38,4)) AS TotalLineExtendedPrice
+FROM l LEFT JOIN header_latest h ON l.SalesOrderID = h.SalesOrderID
+""")
+
+REPORT_CSV_EXPORT_SQL = _with("""
+, agg AS (
+  SELECT year, Color, coalesce(sum(TotalLineExtendedPrice), 0) AS revenue
+  FROM lines_product WHERE year IS NOT NULL GROUP BY year, Color
+), top AS (
+  SELECT year, Color, CAST(revenue AS DOUBLE) AS revenue,
+         row_number() OVER (PARTITION BY year ORDER BY revenue DESC, Color ASC NULLS LAST) AS rn
+  FROM agg
+), colour AS (
+  SELECT 'colour_revenue' AS report, CAST(row_number() OVER (ORDER BY year) AS INTEGER) AS line_no,
+         CAST(year AS VARCHAR) AS field_1, Color AS field_2, CAST(revenue AS VARCHAR) AS field_3
+  FROM top WHERE rn = 1
+), lead AS (
+  SELECT ProductCategoryName, avg(LeadTimeInBusinessDays) AS average_lead_time
+  FROM lines_product GROUP BY 1
+)
+SELECT * FROM colour
+UNION ALL
+SELECT 'average_lead', CAST(row_number() OVER (ORDER BY ProductCategoryName NULLS LAST) AS INTEGER),
+       ProductCategoryName, CAST(average_lead_time AS VARCHAR), NULL
+FROM lead
+""")
