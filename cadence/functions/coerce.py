@@ -1,10 +1,15 @@
 """Column casts used to type the raw sales files.
 
-Every function maps a text ``Column`` to a typed ``Column`` with built-in Spark
-expressions only, so casts stay inside whole-stage code generation and never
-enter a Python worker.  Each cast validates its input with an explicit pattern
-instead of relying on how a particular cast happens to treat blanks, exponents
-or the session's ANSI setting, so results do not depend on session settings.
+Every cast is a built-in Spark SQL expression, so casts stay inside whole-stage
+code generation and never enter a Python worker.  Each cast validates its input
+with an explicit pattern instead of relying on how a particular cast happens to
+treat blanks, exponents or the session's ANSI setting, so results do not
+depend on session settings.
+
+The casts are written as SQL expression text (the ``*_sql`` functions take the
+input as SQL text and return SQL text) and wrapped into a ``Column`` by the
+public functions, which take a column name.  A whole table's projection is
+then built in a handful of calls into the JVM rather than thousands.
 
 Strict casts fail the job through ``raise_error``.  Spark evaluates lazily and
 prunes columns nobody reads, so a strict cast only fails when its column is
@@ -30,21 +35,71 @@ INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 _EXACT = "decimal(38,10)"
 
 
-def _col(c: Column | str) -> Column:
-    return F.col(c) if isinstance(c, str) else c
+def ident(name: str) -> str:
+    """A column name quoted for SQL text."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def text(value: str) -> str:
+    """A string literal for SQL text."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _fail_sql(message: str, x: str) -> str:
+    return f"raise_error(concat({text(message)}, coalesce(cast({x} AS string), 'NULL')))"
+
+
+def is_number_sql(x: str) -> str:
+    return f"({x} RLIKE {text(NUMBER_PATTERN)})"
+
+
+def int_strict_sql(x: str, name: str = "value", typed: bool = False) -> str:
+    value = (
+        f"cast({x} AS bigint)" if typed
+        else f"try_cast(try_cast({x} AS {_EXACT}) AS bigint)"
+    )
+    ok = f"{value} IS NOT NULL" if typed else f"{is_number_sql(x)} AND {value} IS NOT NULL"
+    fail = _fail_sql(f"strict integer cast failed for {name}: ", x)
+    return f"CASE WHEN {ok} THEN {value} ELSE {fail} END"
+
+
+def int_nullable_sql(x: str, name: str = "value") -> str:
+    exact = f"try_cast({x} AS {_EXACT})"
+    fail = _fail_sql(f"nullable integer cast failed for {name}: ", x)
+    return (
+        f"CASE WHEN {x} IS NULL THEN CAST(NULL AS bigint) "
+        f"WHEN {is_number_sql(x)} AND {exact} = floor({exact}) THEN try_cast({exact} AS bigint) "
+        f"ELSE {fail} END"
+    )
 
 
-def _fail(message: str, value: Column) -> Column:
-    shown = F.coalesce(value.cast("string"), F.lit("NULL"))
-    return F.raise_error(F.concat(F.lit(message), shown))
+def decimal_lenient_sql(x: str, precision: int = 19, scale: int = 4) -> str:
+    return f"CASE WHEN {is_number_sql(x)} THEN try_cast({x} AS decimal({precision},{scale})) END"
+
+
+def double_lenient_sql(x: str) -> str:
+    return (
+        f"CASE WHEN {is_number_sql(x)} AND abs(try_cast({x} AS double)) != double('Infinity') "
+        f"THEN try_cast({x} AS double) END"
+    )
 
 
-def is_number(c: Column | str) -> Column:
+def bool_truthy_sql(x: str) -> str:
+    s = f"cast({x} AS string)"
+    zero = f"({is_number_sql(s)} AND try_cast({s} AS double) = 0D)"
+    return f"CASE WHEN lower({s}) = 'false' OR coalesce({zero}, false) THEN false ELSE true END"
+
+
+def _column(sql: str) -> Column:
+    return F.expr(sql)
+
+
+def is_number(name: str) -> Column:
     """True when the text is a plain decimal number literal."""
-    return _col(c).rlike(NUMBER_PATTERN)
+    return _column(is_number_sql(ident(name)))
 
 
-def cast_int_strict(c: Column | str, name: str = "value", typed: bool = False) -> Column:
+def cast_int_strict(name: str, label: str | None = None, typed: bool = False) -> Column:
     """Integer the text denotes, truncated toward zero; NULL or junk fails the job.
 
     ``7.0`` gives 7 and ``-1.9`` gives -1.  Going through a wide decimal keeps
@@ -52,61 +107,41 @@ def cast_int_strict(c: Column | str, name: str = "value", typed: bool = False) -
     ``typed`` the input is already an integer column and is only checked for
     NULL.
     """
-    c = _col(c)
-    if typed:
-        value = c.cast("bigint")
-    else:
-        value = F.when(is_number(c), c.try_cast(_EXACT).try_cast("bigint"))
-    return F.when(value.isNotNull(), value).otherwise(
-        _fail(f"strict integer cast failed for {name}: ", c)
-    )
+    return _column(int_strict_sql(ident(name), label or name, typed))
 
 
-def cast_int_nullable(c: Column | str, name: str = "value") -> Column:
+def cast_int_nullable(name: str, label: str | None = None) -> Column:
     """Integer that keeps NULL; ``274.0`` gives 274, a fraction or junk fails the job."""
-    c = _col(c)
-    exact = F.when(is_number(c), c.try_cast(_EXACT))
-    whole = exact.isNotNull() & (exact == F.floor(exact))
-    return (
-        F.when(c.isNull(), F.lit(None).cast("bigint"))
-        .when(whole, exact.try_cast("bigint"))
-        .otherwise(_fail(f"nullable integer cast failed for {name}: ", c))
-    )
+    return _column(int_nullable_sql(ident(name), label or name))
 
 
-def cast_decimal_lenient(c: Column | str, precision: int = 19, scale: int = 4) -> Column:
+def cast_decimal_lenient(name: str, precision: int = 19, scale: int = 4) -> Column:
     """Decimal rounded to ``scale`` places; anything but a number literal is NULL.
 
     Money is held as a decimal so that sums are exact and do not depend on the
     order in which partitions are combined.  Values too large for the type are
     NULL as well.
     """
-    c = _col(c)
-    return F.when(is_number(c), c.try_cast(f"decimal({precision},{scale})"))
+    return _column(decimal_lenient_sql(ident(name), precision, scale))
 
 
-def cast_double_lenient(c: Column | str) -> Column:
+def cast_double_lenient(name: str) -> Column:
     """Double from a number literal; junk, overflow to infinity and NaN are NULL."""
-    c = _col(c)
-    value = F.when(is_number(c), c.try_cast("double"))
-    return F.when(F.abs(value) != F.lit(float("inf")), value)
+    return _column(double_lenient_sql(ident(name)))
 
 
-def cast_bool_truthy(c: Column | str) -> Column:
+def cast_bool_truthy(name: str) -> Column:
     """Flag by truthiness: ``False`` in any case or a number equal to zero is false.
 
     Everything else is true, a missing value and text such as ``no`` included,
     as a truthiness test on the raw value gives.
     """
-    c = _col(c).cast("string")
-    zero = is_number(c) & (c.try_cast("double") == F.lit(0.0))
-    is_false = (F.lower(c) == F.lit("false")) | F.coalesce(zero, F.lit(False))
-    return F.when(is_false, F.lit(False)).otherwise(F.lit(True))
+    return _column(bool_truthy_sql(ident(name)))
 
 
-def cast_string(c: Column | str) -> Column:
+def cast_string(name: str) -> Column:
     """Identifier as text, keeping leading zeros and NULL."""
-    return _col(c).cast("string")
+    return F.col(ident(name)).cast("string")
 
 
 @dataclass(frozen=True)
@@ -134,50 +169,60 @@ SALES_DATE_FORMATS: tuple[DateFormat, ...] = (
 )
 
 
-def _canonical(c: Column, formats: tuple[DateFormat, ...]) -> Column:
-    # The text rewritten into the cast's form, or NULL when no layout matches.
-    out = None
+def _gate_pattern(formats: tuple[DateFormat, ...]) -> str:
+    # One full-match pattern accepting exactly the listed layouts.
+    return "^(?:" + "|".join(f.pattern.strip("^$") for f in formats) + ")$"
+
+
+def date_lenient_sql(x: str, formats: tuple[DateFormat, ...] = SALES_DATE_FORMATS) -> str:
+    # Each rewrite only changes texts in its own layout, so chaining them
+    # references the input once; the gate references it once more.
+    rewritten = x
     for f in formats:
-        value = c if f.rewrite is None else F.regexp_replace(c, f.pattern, f.rewrite)
-        out = (F.when if out is None else out.when)(c.rlike(f.pattern), value)
-    return out
+        if f.rewrite is not None:
+            rewritten = f"regexp_replace({rewritten}, {text(f.pattern)}, {text(f.rewrite)})"
+    gate = f"({x} RLIKE {text(_gate_pattern(formats))})"
+    return f"CASE WHEN {gate} THEN try_cast({rewritten} AS timestamp_ntz) END"
 
 
-def parse_date_lenient(
-    c: Column | str, formats: tuple[DateFormat, ...] = SALES_DATE_FORMATS
-) -> Column:
+def date_mixed_sql(
+    x: str, formats: tuple[DateFormat, ...] = SALES_DATE_FORMATS, name: str = "value"
+) -> str:
+    parsed = date_lenient_sql(x, formats)
+    fail = _fail_sql(f"date parse failed for {name}: ", x)
+    return f"CASE WHEN {x} IS NULL OR ({parsed}) IS NOT NULL THEN {parsed} ELSE {fail} END"
+
+
+def parse_date_lenient(name: str, formats: tuple[DateFormat, ...] = SALES_DATE_FORMATS) -> Column:
     """Timestamp (no time zone) from any listed layout; other text and impossible dates are NULL.
 
-    Only texts that fully match a listed layout reach the cast, and the cast
-    itself rejects impossible dates such as 2023-02-30, so nothing is guessed.
+    Only texts that fully match a listed layout pass the gate; they are then
+    rewritten into the timestamp cast's form, and the cast itself rejects
+    impossible dates such as 2023-02-30, so nothing is guessed.
     """
-    return _canonical(_col(c), formats).try_cast("timestamp_ntz")
+    return _column(date_lenient_sql(ident(name), formats))
 
 
 def parse_date_mixed(
-    c: Column | str,
-    formats: tuple[DateFormat, ...] = SALES_DATE_FORMATS,
-    name: str = "value",
+    name: str, formats: tuple[DateFormat, ...] = SALES_DATE_FORMATS, label: str | None = None
 ) -> Column:
     """Like ``parse_date_lenient``, but a non-NULL text that does not parse fails the job."""
-    c = _col(c)
-    parsed = parse_date_lenient(c, formats)
-    return F.when(c.isNull() | parsed.isNotNull(), parsed).otherwise(
-        _fail(f"date parse failed for {name}: ", c)
+    return _column(date_mixed_sql(ident(name), formats, label or name))
+
+
+def date_format_kind_sql(x: str, formats: tuple[DateFormat, ...] = SALES_DATE_FORMATS) -> str:
+    branches = " ".join(f"WHEN {x} RLIKE {text(f.pattern)} THEN {text(f.name)}" for f in formats)
+    valid = f"({date_lenient_sql(x, formats)}) IS NOT NULL"
+    return (
+        f"CASE WHEN {x} IS NULL THEN 'null' WHEN NOT {valid} THEN 'invalid' "
+        f"ELSE CASE {branches} END END"
     )
 
 
-def date_format_kind(
-    c: Column | str, formats: tuple[DateFormat, ...] = SALES_DATE_FORMATS
-) -> Column:
+def date_format_kind(name: str, formats: tuple[DateFormat, ...] = SALES_DATE_FORMATS) -> Column:
     """Name of the layout a date text is in: a format name, ``'null'`` or ``'invalid'``.
 
     A text that has a layout's shape but names an impossible date, such as
     ``2023-02-30``, is ``'invalid'``.
     """
-    c = _col(c)
-    kind = F.when(c.isNull(), F.lit("null"))
-    for f in formats:
-        kind = kind.when(c.rlike(f.pattern), F.lit(f.name))
-    valid = parse_date_lenient(c, formats).isNotNull()
-    return F.when(c.isNull() | valid, kind).otherwise(F.lit("invalid"))
+    return _column(date_format_kind_sql(ident(name), formats))

@@ -50,37 +50,56 @@ CATEGORY_RULES: tuple[CategoryRule, ...] = (
 )
 
 
+def category_rules_sql(sub: str, rules: tuple[CategoryRule, ...] = CATEGORY_RULES) -> str:
+    """The rules as one SQL CASE over the subcategory expression ``sub``."""
+    from cadence.functions.coerce import text
+
+    branches = []
+    for rule in rules:
+        tests = []
+        if rule.names:
+            tests.append(f"{sub} IN ({', '.join(text(n) for n in rule.names)})")
+        tests += [f"contains({sub}, {text(s)})" for s in rule.substrings]
+        if tests:
+            branches.append(f"WHEN {' OR '.join(tests)} THEN {text(rule.category)}")
+    if not branches:
+        return "CAST(NULL AS string)"
+    return f"CASE {' '.join(branches)} END"
+
+
 def category_from_subcategory(
-    subcategory: Column | str, rules: tuple[CategoryRule, ...] = CATEGORY_RULES
+    subcategory: str, rules: tuple[CategoryRule, ...] = CATEGORY_RULES
 ) -> Column:
     """Category the first matching rule gives, or NULL; a NULL subcategory matches nothing."""
-    sub = _col(subcategory)
-    result = None
-    for rule in rules:
-        cond = F.lit(False)
-        if rule.names:
-            cond = cond | sub.isin(*rule.names)
-        for s in rule.substrings:
-            cond = cond | sub.contains(s)
-        cond = F.coalesce(cond, F.lit(False))
-        result = (F.when if result is None else result.when)(cond, F.lit(rule.category))
-    return result if result is not None else F.lit(None).cast("string")
+    from cadence.functions.coerce import ident
+
+    return F.expr(category_rules_sql(ident(subcategory), rules))
 
 
 def derive_category(
-    category: Column | str,
-    subcategory: Column | str,
-    rules: tuple[CategoryRule, ...] = CATEGORY_RULES,
+    category: str, subcategory: str, rules: tuple[CategoryRule, ...] = CATEGORY_RULES
 ) -> Column:
     """Keep a present category; fill a missing one from the subcategory rules."""
-    return F.coalesce(_col(category), category_from_subcategory(subcategory, rules))
+    return F.coalesce(F.col(category), category_from_subcategory(subcategory, rules))
 
 
 def _weekdays_before(day_number: Column) -> Column:
     # Weekdays among the days numbered 0 .. x-1, where day 0 is a Monday.
-    rest = F.pmod(day_number, F.lit(7))
-    weeks = (day_number - rest) / F.lit(7)
-    return weeks.cast("bigint") * F.lit(5) + F.least(rest, F.lit(5))
+    return F.floor(day_number / F.lit(7)) * F.lit(5) + F.least(
+        F.pmod(day_number, F.lit(7)), F.lit(5)
+    )
+
+
+def day_number(c: Column | str) -> Column:
+    """Days since Monday 1969-12-29 (three days before the epoch) of a date's calendar day."""
+    return F.unix_date(F.to_date(_col(c))) + F.lit(3)
+
+
+def business_days_between_days(start_day: Column, end_day: Column) -> Column:
+    """``business_days_between`` on day numbers from ``day_number``."""
+    forward = _weekdays_before(end_day) - _weekdays_before(start_day)
+    backward = _weekdays_before(end_day + 1) - _weekdays_before(start_day + 1)
+    return F.when(end_day >= start_day, forward).otherwise(backward).cast("double")
 
 
 def business_days_between(start: Column | str, end: Column | str) -> Column:
@@ -91,11 +110,7 @@ def business_days_between(start: Column | str, end: Column | str) -> Column:
     NULL.  A closed form over day numbers, so it costs a few integer operations
     per row and needs no calendar table.
     """
-    # Day numbers counted from Monday 1969-12-29, three days before the epoch.
-    s = F.unix_date(F.to_date(_col(start))) + F.lit(3)
-    e = F.unix_date(F.to_date(_col(end))) + F.lit(3)
-    shift = F.when(e < s, F.lit(1)).otherwise(F.lit(0))
-    return (_weekdays_before(e + shift) - _weekdays_before(s + shift)).cast("double")
+    return business_days_between_days(day_number(start), day_number(end))
 
 
 def line_extended_price(

@@ -15,7 +15,6 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cadence.functions.expressions import business_days_between, line_extended_price
 from cadence.operators import relational
 from cadence.operators.relational import q
 from cadence.plans import reports, sales
@@ -189,16 +188,7 @@ def table_write_no_clobber(store: TableStore, first: DataFrame, second: DataFram
 
 
 def _lines_with_headers(lines: DataFrame, header: DataFrame) -> DataFrame:
-    out = relational.join_with_suffix(
-        lines, header, "SalesOrderID", how="left", suffix="_header",
-        renames=sales.HEADER_RENAMES,
-    )
-    return out.withColumns(
-        {
-            "LeadTimeInBusinessDays": business_days_between("OrderDate", "ShipDate"),
-            "TotalLineExtendedPrice": line_extended_price("OrderQty", "UnitPrice", "UnitPriceDiscount"),
-        }
-    )
+    return sales.publish_orders(lines, header)
 
 
 def _one_per_line(lines: DataFrame) -> DataFrame:

@@ -69,30 +69,28 @@ REJECT_RULES: dict[str, dict[str, str]] = {
 }
 
 
-def _outcome(c: Column, rule: str, dtype: T.DataType) -> Column:
-    """'fail', 'null' or NULL (clean) for one value under one rule."""
-    text = c.cast("string")
-    number = coerce.is_number(text)
+def _outcome(x: str, rule: str, dtype: T.DataType) -> str:
+    """SQL for 'fail', 'null' or NULL (clean) for one value under one rule."""
+    t = f"cast({x} AS string)"
     typed_int = isinstance(dtype, (T.LongType, T.IntegerType))
     if rule == "strict":
         if typed_int:
-            return F.when(c.isNull(), F.lit("fail"))
-        ok = number & text.try_cast("decimal(38,10)").try_cast("bigint").isNotNull()
-        return F.when(c.isNull() | ~F.coalesce(ok, F.lit(False)), F.lit("fail"))
+            return f"CASE WHEN {x} IS NULL THEN 'fail' END"
+        value = f"try_cast(try_cast({t} AS decimal(38,10)) AS bigint)"
+        return f"CASE WHEN {x} IS NULL OR NOT coalesce({coerce.is_number_sql(t)} AND {value} IS NOT NULL, false) THEN 'fail' END"
     if rule == "nullable":
         if typed_int:
-            return F.lit(None).cast("string")
-        exact = F.when(number, text.try_cast("decimal(38,10)"))
-        whole = exact.isNotNull() & (exact == F.floor(exact))
-        return F.when(c.isNotNull() & ~F.coalesce(whole, F.lit(False)), F.lit("fail"))
-    if rule == "order_date":
-        return F.when(c.isNotNull() & coerce.parse_date_lenient(text).isNull(), F.lit("fail"))
-    if rule == "ship_date":
-        return F.when(c.isNotNull() & coerce.parse_date_lenient(text).isNull(), F.lit("null"))
+            return "CAST(NULL AS string)"
+        exact = f"try_cast({t} AS decimal(38,10))"
+        whole = f"coalesce({coerce.is_number_sql(t)} AND {exact} = floor({exact}), false)"
+        return f"CASE WHEN {x} IS NOT NULL AND NOT {whole} THEN 'fail' END"
+    if rule in ("order_date", "ship_date"):
+        outcome = "'fail'" if rule == "order_date" else "'null'"
+        return f"CASE WHEN {x} IS NOT NULL AND ({coerce.date_lenient_sql(t)}) IS NULL THEN {outcome} END"
     if rule == "money":
-        return F.when(c.isNotNull() & coerce.cast_decimal_lenient(text).isNull(), F.lit("null"))
+        return f"CASE WHEN {x} IS NOT NULL AND ({coerce.decimal_lenient_sql(t)}) IS NULL THEN 'null' END"
     if rule == "measure":
-        return F.when(c.isNotNull() & coerce.cast_double_lenient(text).isNull(), F.lit("null"))
+        return f"CASE WHEN {x} IS NOT NULL AND ({coerce.double_lenient_sql(t)}) IS NULL THEN 'null' END"
     raise ValueError(f"unknown rule {rule}")
 
 
@@ -110,21 +108,15 @@ def cast_rejects(raw: Mapping[str, DataFrame]) -> DataFrame:
         for col_name, rule in rules.items():
             if col_name not in types:
                 continue
-            c = q(col_name)
-            outcome = _outcome(c, rule, types[col_name])
+            x = coerce.ident(col_name)
+            outcome = _outcome(x, rule, types[col_name])
             items.append(
-                F.when(
-                    outcome.isNotNull(),
-                    F.struct(
-                        F.lit(col_name).alias("column_name"),
-                        c.cast("string").alias("raw_value"),
-                        outcome.alias("outcome"),
-                    ),
-                )
+                f"CASE WHEN ({outcome}) IS NOT NULL THEN named_struct('column_name', "
+                f"{coerce.text(col_name)}, 'raw_value', cast({x} AS string), 'outcome', {outcome}) END"
             )
         if not items:
             continue
-        rejected = df.select(F.inline(F.array_compact(F.array(*items))))
+        rejected = df.selectExpr(f"inline(array_compact(array({', '.join(items)})))")
         frames.append(
             rejected.groupBy("column_name", "raw_value", "outcome")
             .agg(F.count(F.lit(1)).alias("rejects"))

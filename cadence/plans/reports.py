@@ -241,9 +241,16 @@ def median_lead_time_by_category(orders: DataFrame, products: DataFrame) -> Data
     rows per category however many lines there are.  The median is read off
     its running counts: no group of lines is ever sorted or held in one task.
     """
-    hist = lead_time_histogram(orders, products).where(q("lead_days").isNotNull())
+    # NULL lead times stay in the histogram with a weight of zero: filtering
+    # them out would be pushed below the aggregate onto every line.
+    hist = lead_time_histogram(orders, products).select(
+        "ProductCategoryName", "lead_days",
+        F.when(q("lead_days").isNotNull(), q("line_rows")).otherwise(F.lit(0)).alias("line_rows"),
+    )
     w = Window.partitionBy("ProductCategoryName")
-    ordered = w.orderBy("lead_days").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ordered = w.orderBy(q("lead_days").asc_nulls_first()).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
     h = hist.select(
         "ProductCategoryName", "lead_days", "line_rows",
         F.sum("line_rows").over(ordered).alias("upto"),
@@ -252,32 +259,22 @@ def median_lead_time_by_category(orders: DataFrame, products: DataFrame) -> Data
     # 1-based ranks of the two middle values (equal for odd n).
     lo_rank = F.floor((q("n") + 1) / 2)
     hi_rank = F.floor(q("n") / 2) + 1
+
     def covers(rank: Column) -> Column:
         # The histogram row whose run of sorted values holds the given rank.
-        return (q("upto") - q("line_rows") < rank) & (q("upto") >= rank)
+        return (q("line_rows") > 0) & (q("upto") - q("line_rows") < rank) & (q("upto") >= rank)
 
     picked = h.select(
         "ProductCategoryName", "n",
         F.when(covers(lo_rank), q("lead_days")).alias("lo"),
         F.when(covers(hi_rank), q("lead_days")).alias("hi"),
     )
-    medians = picked.groupBy("ProductCategoryName").agg(
-        ((F.max("lo") + F.max("hi")) / 2).alias("median_lead_time"),
+    # Every category among the lines has histogram rows (NULL lead times
+    # included), so each gets a row; with no lead time its median is NULL.
+    return picked.groupBy("ProductCategoryName").agg(
+        ((F.max("lo") + F.max("hi")) / 2).cast("double").alias("median_lead_time"),
         F.max("n").cast("bigint").alias("lead_lines"),
     )
-    # Categories whose lines all lack a lead time still get a row.
-    cats = lookup.rollup_via_lookup(
-        orders, [], products, "ProductID", ["ProductCategoryName"],
-        {"_lines": F.lit(1).cast("bigint")},
-    ).select("ProductCategoryName")
-    out = cats.join(
-        medians, on=cats.ProductCategoryName.eqNullSafe(medians.ProductCategoryName), how="left"
-    ).select(
-        cats.ProductCategoryName,
-        medians.median_lead_time.cast("double").alias("median_lead_time"),
-        F.coalesce(medians.lead_lines, F.lit(0).cast("bigint")).alias("lead_lines"),
-    )
-    return out
 
 
 def approx_lead_time_quantiles(
@@ -290,9 +287,8 @@ def approx_lead_time_quantiles(
     ``n / accuracy``.  Each line needs its category, so products are attached
     per line with a size-checked broadcast.
     """
-    lines = orders.select("ProductID", "LeadTimeInBusinessDays").where(
-        q("LeadTimeInBusinessDays").isNotNull()
-    )
+    # percentile_approx skips NULL lead times itself.
+    lines = orders.select("ProductID", "LeadTimeInBusinessDays")
     tagged = lookup.attach_attributes(lines, products, "ProductID", ["ProductCategoryName"])
     qs = [0.5, 0.9, 0.99]
     agg = tagged.groupBy("ProductCategoryName").agg(

@@ -26,49 +26,51 @@ from cadence.functions import coerce, expressions
 from cadence.operators import relational
 from cadence.sources import files
 
-# How each column of a raw file is typed: a function of the column, its name
-# and its type as read.  Columns not listed pass through unchanged.
-CastSpec = Mapping[str, Callable[[Column, str, T.DataType], Column]]
+# How each column of a raw file is typed: a function of the column (as SQL
+# text), its name and its type as read, giving SQL text.  Columns not listed
+# pass through unchanged.
+CastSpec = Mapping[str, Callable[[str, str, T.DataType], str]]
 
 _INTEGRAL = (T.LongType, T.IntegerType, T.ShortType, T.ByteType)
+_DATED = (T.TimestampNTZType, T.TimestampType, T.DateType)
 
 
-def _strict(c: Column, name: str, dtype: T.DataType) -> Column:
-    return coerce.cast_int_strict(c, name, typed=isinstance(dtype, _INTEGRAL))
+def _strict(x: str, name: str, dtype: T.DataType) -> str:
+    return coerce.int_strict_sql(x, name, typed=isinstance(dtype, _INTEGRAL))
 
 
-def _nullable(c: Column, name: str, dtype: T.DataType) -> Column:
+def _nullable(x: str, name: str, dtype: T.DataType) -> str:
     if isinstance(dtype, _INTEGRAL):
-        return c.cast("bigint")
-    return coerce.cast_int_nullable(c, name)
+        return f"cast({x} AS bigint)"
+    return coerce.int_nullable_sql(x, name)
 
 
-def _money(c: Column, name: str, dtype: T.DataType) -> Column:
-    return coerce.cast_decimal_lenient(c.cast("string"), 19, 4)
+def _money(x: str, name: str, dtype: T.DataType) -> str:
+    return coerce.decimal_lenient_sql(f"cast({x} AS string)", 19, 4)
 
 
-def _measure(c: Column, name: str, dtype: T.DataType) -> Column:
-    return coerce.cast_double_lenient(c.cast("string"))
+def _measure(x: str, name: str, dtype: T.DataType) -> str:
+    return coerce.double_lenient_sql(f"cast({x} AS string)")
 
 
-def _flag(c: Column, name: str, dtype: T.DataType) -> Column:
-    return coerce.cast_bool_truthy(c)
+def _flag(x: str, name: str, dtype: T.DataType) -> str:
+    return coerce.bool_truthy_sql(x)
 
 
-def _text(c: Column, name: str, dtype: T.DataType) -> Column:
-    return coerce.cast_string(c)
+def _text(x: str, name: str, dtype: T.DataType) -> str:
+    return f"cast({x} AS string)"
 
 
-def _order_date(c: Column, name: str, dtype: T.DataType) -> Column:
-    if isinstance(dtype, (T.TimestampNTZType, T.TimestampType, T.DateType)):
-        return c.cast("timestamp_ntz")
-    return coerce.parse_date_mixed(c, name=name)
+def _order_date(x: str, name: str, dtype: T.DataType) -> str:
+    if isinstance(dtype, _DATED):
+        return f"cast({x} AS timestamp_ntz)"
+    return coerce.date_mixed_sql(x, name=name)
 
 
-def _ship_date(c: Column, name: str, dtype: T.DataType) -> Column:
-    if isinstance(dtype, (T.TimestampNTZType, T.TimestampType, T.DateType)):
-        return c.cast("timestamp_ntz")
-    return coerce.parse_date_lenient(c)
+def _ship_date(x: str, name: str, dtype: T.DataType) -> str:
+    if isinstance(dtype, _DATED):
+        return f"cast({x} AS timestamp_ntz)"
+    return coerce.date_lenient_sql(x)
 
 
 PRODUCT_SPEC: CastSpec = {
@@ -110,12 +112,12 @@ SPECS: dict[str, CastSpec] = {
 
 def store_table(raw: DataFrame, spec: CastSpec) -> DataFrame:
     """Apply a cast spec in one projection, keeping column order and unlisted columns."""
-    cols = []
+    exprs = []
     for field in raw.schema.fields:
-        c = F.col(f"`{field.name}`")
+        x = coerce.ident(field.name)
         fn = spec.get(field.name)
-        cols.append((fn(c, field.name, field.dataType) if fn else c).alias(field.name))
-    return raw.select(*cols)
+        exprs.append(f"{fn(x, field.name, field.dataType)} AS {x}" if fn else x)
+    return raw.selectExpr(*exprs)
 
 
 def store_products(raw: DataFrame) -> DataFrame:
@@ -145,6 +147,19 @@ def publish_product(store_products_df: DataFrame) -> DataFrame:
 HEADER_RENAMES = {"Freight": "TotalOrderFreight"}
 
 
+def with_lead_time(header: DataFrame, name: str = "LeadTimeInBusinessDays") -> DataFrame:
+    """Headers with their business-day lead time from order date to ship date.
+
+    The day numbers are projected first and the lead time from them, so each
+    parsed date is computed once per row.
+    """
+    days = header.withColumns(
+        {"_order_day": expressions.day_number("OrderDate"), "_ship_day": expressions.day_number("ShipDate")}
+    )
+    lead = expressions.business_days_between_days(F.col("_order_day"), F.col("_ship_day"))
+    return days.withColumn(name, lead).drop("_order_day", "_ship_day")
+
+
 def publish_orders(detail: DataFrame, header: DataFrame) -> DataFrame:
     """Order lines with their header, business-day lead time and line extended price.
 
@@ -152,22 +167,23 @@ def publish_orders(detail: DataFrame, header: DataFrame) -> DataFrame:
     columns, and repeated header rows multiply the line.  Header columns follow
     the line columns; ``Freight`` becomes ``TotalOrderFreight`` and header
     columns whose name a line column already has get the suffix ``_header``.
-    Headers grow with the facts, so the join is left to the planner (a
-    shuffle join with adaptive skew splitting), never forced to broadcast.
+    The lead time depends on the header alone, so it is computed once per
+    header row before the join rather than once per line.  Headers grow with
+    the facts, so the join is left to the planner (a shuffle join with
+    adaptive skew splitting), never forced to broadcast.
     """
+    lead = "LeadTimeInBusinessDays"
     joined = relational.join_with_suffix(
-        detail, header, "SalesOrderID", how="left", suffix="_header",
+        detail, with_lead_time(header, lead), "SalesOrderID", how="left", suffix="_header",
         renames=HEADER_RENAMES,
     )
-    return joined.withColumns(
-        {
-            "LeadTimeInBusinessDays": expressions.business_days_between(
-                "OrderDate", "ShipDate"
-            ),
-            "TotalLineExtendedPrice": expressions.line_extended_price(
-                "OrderQty", "UnitPrice", "UnitPriceDiscount"
-            ),
-        }
+    out = [c for c in joined.columns if c != lead]
+    return joined.select(
+        *[F.col(f"`{c}`") for c in out],
+        F.col(lead),
+        expressions.line_extended_price("OrderQty", "UnitPrice", "UnitPriceDiscount").alias(
+            "TotalLineExtendedPrice"
+        ),
     )
 
 

@@ -8,7 +8,7 @@ column types alone.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,15 +30,24 @@ def is_missing_token(c: Column, tokens: Iterable[str] = MISSING_TOKENS) -> Colum
     return c.isin(*tuple(tokens))
 
 
+def _sql_text(value: str) -> str:
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def null_missing_tokens(df: DataFrame, tokens: Iterable[str] = MISSING_TOKENS) -> DataFrame:
-    """Turn missing-value tokens into NULL in every string column; other columns pass through."""
-    tokens = tuple(tokens)
+    """Turn missing-value tokens into NULL in every string column; other columns pass through.
+
+    Each column's rule is one SQL expression, so building the projection costs
+    one call into the JVM per column however many tokens there are.
+    """
+    listed = ", ".join(_sql_text(t) for t in tokens)
     cols = []
     for field in df.schema.fields:
-        c = F.col(f"`{field.name}`")
+        name = "`" + field.name.replace("`", "``") + "`"
         if isinstance(field.dataType, T.StringType):
-            c = F.when(~is_missing_token(c, tokens), c).alias(field.name)
-        cols.append(c)
+            cols.append(F.expr(f"CASE WHEN {name} IN ({listed}) THEN NULL ELSE {name} END").alias(field.name))
+        else:
+            cols.append(F.col(name))
     return df.select(*cols)
 
 
@@ -123,7 +132,7 @@ def _plain_decimal(c: Column, dtype: T.DataType) -> Column:
     if isinstance(dtype, (T.DoubleType, T.FloatType)):
         return F.when(F.isnan(c), F.lit("NaN")).otherwise(
             F.regexp_replace(
-                F.regexp_replace(c.cast("decimal(38,18)").cast("string"), r"0+$", ""),
+                F.regexp_replace(c.try_cast("decimal(38,18)").cast("string"), r"0+$", ""),
                 r"\.$",
                 "",
             )
@@ -153,18 +162,3 @@ def csv_export(df: DataFrame, path: str, single_file: bool = True) -> None:
         .option("emptyValue", '""')
         .csv(path)
     )
-
-
-def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The data lines of a CSV export, fields as text in file order, with line numbers."""
-    raw = (
-        spark.read.option("header", True)
-        .option("escape", '"')
-        .option("inferSchema", False)
-        .csv(path)
-    )
-    return raw
-
-
-def counts_table(rows: Mapping[str, int]) -> list[tuple[str, int]]:
-    return [(k, int(v)) for k, v in rows.items()]

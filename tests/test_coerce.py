@@ -7,14 +7,13 @@ from decimal import Decimal
 
 import pytest
 from pyspark.errors import PySparkException
-from pyspark.sql import functions as F
 
 from cadence.functions import coerce
 
 
 def _cast(spark, values, fn):
     df = spark.createDataFrame([(v,) for v in values], "v string")
-    return [r[0] for r in df.select(fn(F.col("v"))).collect()]
+    return [r[0] for r in df.select(fn("v")).collect()]
 
 
 def test_strict_integer_truncates_toward_zero(spark):
@@ -105,4 +104,4 @@ def test_date_format_kinds(spark):
 def test_typed_strict_column_only_checks_null(spark):
     df = spark.createDataFrame([(5,), (None,)], "v bigint")
     with pytest.raises(PySparkException):
-        df.select(coerce.cast_int_strict(F.col("v"), "v", typed=True)).collect()
+        df.select(coerce.cast_int_strict("v", typed=True)).collect()
