@@ -54,13 +54,13 @@ def is_number_sql(x: str) -> str:
 
 
 def int_strict_sql(x: str, name: str = "value", typed: bool = False) -> str:
+    # coalesce evaluates the value once and only reaches the error when it is NULL.
     value = (
         f"cast({x} AS bigint)" if typed
-        else f"try_cast(try_cast({x} AS {_EXACT}) AS bigint)"
+        else f"CASE WHEN {is_number_sql(x)} THEN try_cast(try_cast({x} AS {_EXACT}) AS bigint) END"
     )
-    ok = f"{value} IS NOT NULL" if typed else f"{is_number_sql(x)} AND {value} IS NOT NULL"
     fail = _fail_sql(f"strict integer cast failed for {name}: ", x)
-    return f"CASE WHEN {ok} THEN {value} ELSE {fail} END"
+    return f"coalesce({value}, {fail})"
 
 
 def int_nullable_sql(x: str, name: str = "value") -> str:
@@ -190,7 +190,7 @@ def date_mixed_sql(
 ) -> str:
     parsed = date_lenient_sql(x, formats)
     fail = _fail_sql(f"date parse failed for {name}: ", x)
-    return f"CASE WHEN {x} IS NULL OR ({parsed}) IS NOT NULL THEN {parsed} ELSE {fail} END"
+    return f"coalesce({parsed}, CASE WHEN {x} IS NOT NULL THEN {fail} END)"
 
 
 def parse_date_lenient(name: str, formats: tuple[DateFormat, ...] = SALES_DATE_FORMATS) -> Column:

@@ -85,9 +85,10 @@ def derive_category(
 
 def _weekdays_before(day_number: Column) -> Column:
     # Weekdays among the days numbered 0 .. x-1, where day 0 is a Monday.
-    return F.floor(day_number / F.lit(7)) * F.lit(5) + F.least(
-        F.pmod(day_number, F.lit(7)), F.lit(5)
-    )
+    rest = F.pmod(day_number, F.lit(7))
+    # The difference is a multiple of 7, so the division is exact.
+    weeks = ((day_number - rest) / F.lit(7)).cast("bigint")
+    return weeks * F.lit(5) + F.least(rest, F.lit(5))
 
 
 def day_number(c: Column | str) -> Column:
