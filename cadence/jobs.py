@@ -60,7 +60,7 @@ def store_tables(spark: SparkSession, source_dir: str) -> DataFrame:
     store, _ = _run_store(spark, "store")
     raw = pipeline.read_inputs(spark, source_dir)
     stored = pipeline.store_typed(store, {f"raw_{n}": df for n, df in raw.items()})
-    return pipeline._counts(spark, stored)
+    return pipeline.table_counts(spark, stored)
 
 
 def publish_product(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -332,3 +332,62 @@ def publish_orders_merge(spark: SparkSession, source_dir: str) -> DataFrame:
     return pipeline.publish_orders_merge(
         store, t.store_sales_order_detail, t.store_sales_order_header
     )
+
+
+# -------------------------------------------------------- streaming ----
+#
+# The given folder is the landing folder: the line file in it is read as a
+# stream (here one file, so one micro-batch), headers and products whole.
+
+
+def _line_stream_setup(spark: SparkSession, source_dir: str, prefix: str):
+    from cadence.session import checkpoint_root
+    from cadence.streaming.lines import StreamSource, read_line_stream
+
+    out = new_run_folder(warehouse_root(spark), prefix)
+    checkpoint = new_run_folder(checkpoint_root(spark), prefix)
+    lines = read_line_stream(spark, StreamSource(source_dir, "sales_order_detail.parquet", 1))
+    return _tables(spark, source_dir), lines, out, checkpoint
+
+
+def stream_publish_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    from cadence.streaming import lines as stream
+
+    t, lines, out, checkpoint = _line_stream_setup(spark, source_dir, "stream-publish")
+    stream.publish_order_lines(lines, t.store_sales_order_header, out, checkpoint)
+    return spark.read.parquet(out)
+
+
+def stream_revenue_by_year_colour(spark: SparkSession, source_dir: str) -> DataFrame:
+    from cadence.streaming import lines as stream
+
+    t, lines, out, checkpoint = _line_stream_setup(spark, source_dir, "stream-colour")
+    publish = stream.revenue_by_year_colour_from_totals(t.publish_product)
+    stream.run_report(lines, t.store_sales_order_header, publish, out, checkpoint)
+    return spark.read.parquet(out)
+
+
+def stream_top_colour_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    from cadence.streaming import lines as stream
+
+    t, lines, out, checkpoint = _line_stream_setup(spark, source_dir, "stream-top-colour")
+    publish = stream.top_colour_by_year_from_totals(t.publish_product)
+    stream.run_report(lines, t.store_sales_order_header, publish, out, checkpoint)
+    return spark.read.parquet(out)
+
+
+def stream_lead_time_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    from cadence.streaming import lines as stream
+
+    t, lines, out, checkpoint = _line_stream_setup(spark, source_dir, "stream-lead")
+    publish = stream.lead_time_by_category_from_totals(t.publish_product)
+    stream.run_report(lines, t.store_sales_order_header, publish, out, checkpoint)
+    return spark.read.parquet(out)
+
+
+def stream_daily_revenue_watermark(spark: SparkSession, source_dir: str) -> DataFrame:
+    from cadence.streaming import lines as stream
+
+    _, lines, out, checkpoint = _line_stream_setup(spark, source_dir, "stream-daily")
+    stream.daily_revenue(lines, "7 days", out, checkpoint)
+    return spark.read.parquet(out)

@@ -31,7 +31,7 @@ REPORT_FILES = {"colour_revenue": "top_colour_by_year", "average_lead": "avg_lea
 COUNTS_SCHEMA = "table_name string, row_count bigint"
 
 
-def _counts(spark: SparkSession, stored: Mapping[str, DataFrame]) -> DataFrame:
+def table_counts(spark: SparkSession, stored: Mapping[str, DataFrame]) -> DataFrame:
     # One small row per stored table; Parquet answers counts from file footers.
     rows = [(name, int(df.count())) for name, df in stored.items()]
     return spark.createDataFrame(rows, COUNTS_SCHEMA)
@@ -60,7 +60,7 @@ def raw_ingest(
 ) -> DataFrame:
     """Load the three raw files unchanged except for missing-value tokens; (table_name, row_count)."""
     stored = ingest_raw(store, read_inputs(spark, source_dir, fmt))
-    return _counts(spark, stored)
+    return table_counts(spark, stored)
 
 
 def store_typed(store: TableStore, raw_stored: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
@@ -121,7 +121,7 @@ def sales_refresh(
     stored.update(store_typed(store, stored))
     stored.update(publish(store, stored))
     export_reports(stored["publish_orders"], stored["publish_product"], report_dir)
-    return _counts(spark, {n: stored[n] for n in REFRESH_TABLES})
+    return table_counts(spark, {n: stored[n] for n in REFRESH_TABLES})
 
 
 def report_lines(spark: SparkSession, report_dir: str) -> DataFrame:
