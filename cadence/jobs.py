@@ -391,3 +391,20 @@ def stream_daily_revenue_watermark(spark: SparkSession, source_dir: str) -> Data
     _, lines, out, checkpoint = _line_stream_setup(spark, source_dir, "stream-daily")
     stream.daily_revenue(lines, "7 days", out, checkpoint)
     return spark.read.parquet(out)
+
+
+# ------------------------------------------------- product linkage ----
+
+
+def product_bundle_components(spark: SparkSession, source_dir: str) -> DataFrame:
+    ensure_checkpoint_dir(spark)
+    return product_reports.product_bundle_components(_tables(spark, source_dir).store_sales_order_detail)
+
+
+def co_purchased_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    ensure_checkpoint_dir(spark)
+    return product_reports.co_purchased_products(_tables(spark, source_dir).store_sales_order_detail)
+
+
+def approx_top_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    return product_reports.approx_top_products(_tables(spark, source_dir).store_sales_order_detail)

@@ -66,3 +66,54 @@ def list_price_exceptions(store_detail: DataFrame, current_products: DataFrame)
         "SalesOrderDetailID", "ProductID", "UnitPrice", "ListPrice",
         (q("UnitPrice") - q("ListPrice")).cast("decimal(20,4)").alias("excess"),
     )
+
+
+def product_bundle_components(store_detail: DataFrame) -> DataFrame:
+    """Products grouped into bundles: connected through orders that contain both.
+
+    Every product on the lines gets its bundle's smallest product id and size;
+    a product never ordered with another is a bundle of one.
+    """
+    from cadence.operators.graph import component_sizes, connected_components
+
+    components = connected_components(store_detail, "SalesOrderID", "ProductID")
+    return component_sizes(components, "ProductID")
+
+
+def co_purchased_products(store_detail: DataFrame, top: int = 100) -> DataFrame:
+    """The ``top`` product pairs found together in the most distinct orders."""
+    from cadence.operators.pairs import top_pairs
+
+    pairs = top_pairs(store_detail, "SalesOrderID", "ProductID", top=top)
+    return pairs.select(
+        "rank",
+        q("ProductID_a").alias("product_a"),
+        q("ProductID_b").alias("product_b"),
+        q("together").alias("orders_together"),
+    )
+
+
+def approx_top_products(
+    store_detail: DataFrame, share: float = 0.01, max_tracked: int = 10000
+) -> DataFrame:
+    """Products on at least ``share`` of all line rows, with estimated line counts, in one pass.
+
+    ``approx_top_k`` keeps a mergeable frequent-items sketch per task (at most
+    ``max_tracked`` counters), so the pass never groups by product.  With that
+    many counters an estimate is within about ``3.5 / max_tracked`` of all rows
+    of the true count; products are kept when their estimate reaches 95% of
+    ``share``, which keeps every product truly at ``share`` and none below
+    half of it.
+    """
+    k = max(1, int(round(1 / share)) * 2)
+    sketch = store_detail.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.expr(f"approx_top_k(ProductID, {k}, {max_tracked})").alias("top"),
+    )
+    items = sketch.select("n", F.explode("top").alias("t")).select(
+        "n", F.col("t.item").alias("ProductID"), F.col("t.count").alias("est")
+    )
+    slack = share * 0.05
+    return items.where(q("est") >= (share - slack) * q("n")).select(
+        q("ProductID").cast("bigint").alias("ProductID"), q("est").cast("bigint").alias("line_rows_est")
+    )

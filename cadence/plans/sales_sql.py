@@ -669,3 +669,17 @@ SELECT 'average_lead', CAST(row_number() OVER (ORDER BY ProductCategoryName NULL
        ProductCategoryName, CAST(average_lead_time AS VARCHAR), NULL
 FROM lead
 """)
+
+CO_PURCHASED_PRODUCTS_SQL = """
+WITH inc AS (SELECT DISTINCT SalesOrderID, ProductID FROM sales_order_detail),
+pairs AS (
+  SELECT a.ProductID AS product_a, b.ProductID AS product_b, count(*) AS orders_together
+  FROM inc a JOIN inc b ON a.SalesOrderID = b.SalesOrderID AND a.ProductID < b.ProductID
+  GROUP BY 1, 2
+)
+SELECT * FROM (
+  SELECT CAST(row_number() OVER (ORDER BY orders_together DESC, product_a, product_b) AS INTEGER) AS rank,
+         product_a, product_b, orders_together
+  FROM pairs
+) WHERE rank <= 100
+"""

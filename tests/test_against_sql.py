@@ -69,6 +69,7 @@ CASES = {
     "order_date_formats": (jobs.order_date_formats, sql.ORDER_DATE_FORMATS_SQL),
     "duplicate_keys": (jobs.duplicate_keys, sql.DUPLICATE_KEYS_SQL),
     "orphan_lines": (jobs.orphan_lines, sql.ORPHAN_LINES_SQL),
+    "co_purchased_products": (jobs.co_purchased_products, sql.CO_PURCHASED_PRODUCTS_SQL),
 }
 
 FLAGSHIP = ("top_colour_by_year", "avg_lead_time_by_category", "publish_orders", "revenue_cube")
