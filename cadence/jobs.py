@@ -408,3 +408,26 @@ def co_purchased_products(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def approx_top_products(spark: SparkSession, source_dir: str) -> DataFrame:
     return product_reports.approx_top_products(_tables(spark, source_dir).store_sales_order_detail)
+
+
+# ------------------------------------------------------------ models ----
+
+
+def customer_segments(spark: SparkSession, source_dir: str) -> DataFrame:
+    from cadence.plans import models
+
+    t = _tables(spark, source_dir)
+    return models.customer_segments(t.publish_orders, t.header_latest_version)
+
+
+def category_classifier(spark: SparkSession, source_dir: str) -> DataFrame:
+    from cadence.plans import models
+
+    return models.category_classifier(_tables(spark, source_dir).store_products).predictions
+
+
+def lead_time_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    from cadence.plans import models
+
+    t = _tables(spark, source_dir)
+    return models.lead_time_model(t.publish_orders, t.product_latest_version).predictions
