@@ -63,16 +63,30 @@ def raw_ingest(
     return table_counts(spark, stored)
 
 
-def store_typed(store: TableStore, raw_stored: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+# Typed tables bucketed on their join key: the header and line tables share
+# ``SalesOrderID`` buckets, so publishing joins them without a shuffle.
+ORDER_KEYED = ("sales_order_header", "sales_order_detail")
+
+
+def order_buckets(spark: SparkSession, count: int | None = None) -> tuple[int, list[str]]:
+    """Bucketing of the order-keyed tables; by default one bucket per shuffle partition."""
+    return (count or int(spark.conf.get("spark.sql.shuffle.partitions")), ["SalesOrderID"])
+
+
+def store_typed(
+    store: TableStore, raw_stored: Mapping[str, DataFrame], buckets: int | None = None
+) -> dict[str, DataFrame]:
     """Type the stored raw tables and store them as ``store_<name>``.
 
     A strict-cast violation fails the write of its table, so nothing after it
-    (in particular nothing published) is written.
+    (in particular nothing published) is written.  The header and line tables
+    are bucketed by ``SalesOrderID`` (``buckets`` of them).
     """
     out = {}
     for name in files.SALES_FILES:
         typed = sales.store_table(raw_stored[f"raw_{name}"], sales.SPECS[name])
-        out[f"store_{name}"] = store.write(typed, f"store_{name}", "replace")
+        spec = order_buckets(store.spark, buckets) if name in ORDER_KEYED else None
+        out[f"store_{name}"] = store.write(typed, f"store_{name}", "replace", buckets=spec)
     return out
 
 

@@ -1,8 +1,9 @@
 """Stored tables: named Parquet tables under one root location.
 
 A ``TableStore`` maps a logical table name to ``<root>/<name>`` and registers
-it in the session catalog, so both ``spark.table(name)`` and later jobs can
-read it.  Three write modes are offered, matching what a batch refresh needs:
+it in the session catalog, in a database of its own (so two stores never
+shadow each other's tables).  Three write modes are offered, matching what a
+batch refresh needs:
 
 * ``replace``: the new rows replace the whole table (an older one included);
 * ``append``: rows are added, matched to the table's columns by name; columns
@@ -10,18 +11,27 @@ read it.  Three write modes are offered, matching what a batch refresh needs:
 * ``fail``: the table is written only if the name is not in use yet, and an
   existing table is left untouched.
 
+A table can be bucketed (hash-partitioned into a fixed number of sorted
+buckets) on a key: two tables bucketed the same way on their join key are
+then joined without shuffling either side.
+
 The root should be a shared location every executor can reach, such as the
 session's warehouse directory.
 """
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Sequence
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 MODES = ("replace", "append", "fail")
 
+Buckets = tuple[int, Sequence[str]]
+
 
 class TableExistsError(RuntimeError):
     """Raised when a table is written in ``fail`` mode under a name already in use."""
@@ -31,50 +41,61 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str, database: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.database = database
-        if database:
-            spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+        self.database = database or "store_" + hashlib.sha1(self.root.encode()).hexdigest()[:16]
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}`")
 
     def location(self, name: str) -> str:
         return f"{self.root}/{name}"
 
     def qualified(self, name: str) -> str:
-        return f"`{self.database}`.`{name}`" if self.database else f"`{name}`"
+        return f"`{self.database}`.`{name}`"
 
-    def exists(self, name: str) -> bool:
-        """True when a readable table is stored under ``name``."""
+    def _catalogued(self, name: str) -> bool:
+        return self.spark.catalog.tableExists(self.qualified(name))
+
+    def _on_disk(self, name: str) -> bool:
         try:
             self.spark.read.parquet(self.location(name)).schema
             return True
         except AnalysisException:
             return False
 
+    def exists(self, name: str) -> bool:
+        """True when a readable table is stored under ``name``."""
+        return self._catalogued(name) or self._on_disk(name)
+
     def read(self, name: str) -> DataFrame:
-        """The whole stored table, with the types it was stored with."""
+        """The whole stored table, with the types (and bucketing) it was stored with."""
+        if self._catalogued(name):
+            self.spark.catalog.refreshTable(self.qualified(name))
+            return self.spark.table(self.qualified(name))
         return self.spark.read.parquet(self.location(name))
 
-    def _register(self, name: str) -> None:
-        q = self.qualified(name)
-        self.spark.sql(f"DROP TABLE IF EXISTS {q}")
-        self.spark.sql(
-            f"CREATE TABLE {q} USING parquet LOCATION '{self.location(name)}'"
-        )
+    def _writer(self, df: DataFrame, name: str, buckets: Buckets | None):
+        writer = df.write.format("parquet").option("path", self.location(name))
+        if buckets:
+            count, cols = buckets
+            writer = writer.bucketBy(count, *cols).sortBy(*cols)
+        return writer
 
-    def write(self, df: DataFrame, name: str, mode: str = "replace") -> DataFrame:
+    def write(
+        self, df: DataFrame, name: str, mode: str = "replace", buckets: Buckets | None = None
+    ) -> DataFrame:
         """Store ``df`` under ``name`` and return the stored table read back."""
         if mode not in MODES:
             raise ValueError(f"unknown write mode {mode!r}; expected one of {MODES}")
-        loc = self.location(name)
+        q = self.qualified(name)
         if mode == "fail":
             if self.exists(name):
                 raise TableExistsError(f"table {name} already exists")
-            df.write.mode("errorifexists").parquet(loc)
+            self._writer(df, name, buckets).mode("errorifexists").saveAsTable(q)
         elif mode == "append" and self.exists(name):
-            df.select(*self._aligned(df, name)).write.mode("append").parquet(loc)
+            if not self._catalogued(name):
+                self.spark.sql(f"CREATE TABLE {q} USING parquet LOCATION '{self.location(name)}'")
+            aligned = df.select(*self._aligned(df, name))
+            self._writer(aligned, name, buckets).mode("append").saveAsTable(q)
         else:
-            df.write.mode("overwrite").parquet(loc)
-        self._register(name)
-        self.spark.catalog.refreshByPath(loc)
+            self._writer(df, name, buckets).mode("overwrite").saveAsTable(q)
         return self.read(name)
 
     def _aligned(self, df: DataFrame, name: str) -> list:

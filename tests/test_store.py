@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
 import tempfile
 
 import pytest
@@ -45,4 +47,24 @@ def test_fail_mode_leaves_table_unchanged(spark, store):
 
 def test_tables_are_registered_in_the_catalog(spark, store):
     store.write(spark.range(2), "catalogued", "replace")
-    assert spark.table("catalogued").count() == 2
+    assert spark.table(store.qualified("catalogued")).count() == 2
+
+
+def test_stores_do_not_shadow_each_other(spark, store):
+    other = TableStore(spark, tempfile.mkdtemp(prefix="cadence-store-"))
+    store.write(spark.range(2), "same_name", "replace")
+    other.write(spark.range(7), "same_name", "replace")
+    assert store.read("same_name").count() == 2
+
+
+def test_bucketed_tables_join_without_shuffle(spark, store):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        a = store.write(spark.range(1000).selectExpr("id % 97 AS k", "id AS v"), "a", buckets=(4, ["k"]))
+        b = store.write(spark.range(500).selectExpr("id AS k", "id AS w"), "b", buckets=(4, ["k"]))
+        out = io.StringIO()
+        with contextlib.redirect_stdout(out):
+            a.join(b, "k").explain()
+        assert "Exchange" not in out.getvalue()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
