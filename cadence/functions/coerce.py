@@ -54,10 +54,14 @@ def is_number_sql(x: str) -> str:
 
 
 def int_strict_sql(x: str, name: str = "value", typed: bool = False) -> str:
-    # coalesce evaluates the value once and only reaches the error when it is NULL.
+    # coalesce evaluates the value once and only reaches the error when it is
+    # NULL.  Plain integers, the common case, skip the decimal parse.
     value = (
         f"cast({x} AS bigint)" if typed
-        else f"CASE WHEN {is_number_sql(x)} THEN try_cast(try_cast({x} AS {_EXACT}) AS bigint) END"
+        else (
+            f"CASE WHEN {x} RLIKE {text(INTEGER_PATTERN)} THEN try_cast({x} AS bigint) "
+            f"WHEN {is_number_sql(x)} THEN try_cast(try_cast({x} AS {_EXACT}) AS bigint) END"
+        )
     )
     fail = _fail_sql(f"strict integer cast failed for {name}: ", x)
     return f"coalesce({value}, {fail})"
@@ -175,14 +179,23 @@ def _gate_pattern(formats: tuple[DateFormat, ...]) -> str:
 
 
 def date_lenient_sql(x: str, formats: tuple[DateFormat, ...] = SALES_DATE_FORMATS) -> str:
-    # Each rewrite only changes texts in its own layout, so chaining them
-    # references the input once; the gate references it once more.
-    rewritten = x
-    for f in formats:
-        if f.rewrite is not None:
+    # Layouts the cast reads as they are come first (the common case: one
+    # pattern test and the cast).  The others are rewritten; each rewrite
+    # only changes texts in its own layout, so chaining them references the
+    # input once.
+    direct = tuple(f for f in formats if f.rewrite is None)
+    rewritten_formats = tuple(f for f in formats if f.rewrite is not None)
+    branches = []
+    if direct:
+        gate = f"({x} RLIKE {text(_gate_pattern(direct))})"
+        branches.append(f"WHEN {gate} THEN try_cast({x} AS timestamp_ntz)")
+    if rewritten_formats:
+        rewritten = x
+        for f in rewritten_formats:
             rewritten = f"regexp_replace({rewritten}, {text(f.pattern)}, {text(f.rewrite)})"
-    gate = f"({x} RLIKE {text(_gate_pattern(formats))})"
-    return f"CASE WHEN {gate} THEN try_cast({rewritten} AS timestamp_ntz) END"
+        gate = f"({x} RLIKE {text(_gate_pattern(rewritten_formats))})"
+        branches.append(f"WHEN {gate} THEN try_cast({rewritten} AS timestamp_ntz)")
+    return f"CASE {' '.join(branches)} END"
 
 
 def date_mixed_sql(
