@@ -340,14 +340,25 @@ def publish_orders_merge(spark: SparkSession, source_dir: str) -> DataFrame:
 # stream (here one file, so one micro-batch), headers and products whole.
 
 
+class _StaticSides:
+    """Headers and products for stream-static joins, each typed once."""
+
+    def __init__(self, tables: SalesTables):
+        from cadence.streaming.lines import static_side
+
+        self.store_sales_order_header = static_side(tables.store_sales_order_header)
+        self.publish_product = static_side(tables.publish_product)
+
+
 def _line_stream_setup(spark: SparkSession, source_dir: str, prefix: str):
     from cadence.session import checkpoint_root
     from cadence.streaming.lines import StreamSource, read_line_stream
 
+    ensure_checkpoint_dir(spark)
     out = new_run_folder(warehouse_root(spark), prefix)
     checkpoint = new_run_folder(checkpoint_root(spark), prefix)
     lines = read_line_stream(spark, StreamSource(source_dir, "sales_order_detail.parquet", 1))
-    return _tables(spark, source_dir), lines, out, checkpoint
+    return _StaticSides(_tables(spark, source_dir)), lines, out, checkpoint
 
 
 def stream_publish_orders(spark: SparkSession, source_dir: str) -> DataFrame:

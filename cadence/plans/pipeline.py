@@ -122,6 +122,7 @@ def sales_refresh(
     store: TableStore,
     report_dir: str,
     fmt: str = "parquet",
+    buckets: int | None = None,
 ) -> DataFrame:
     """Full refresh: raw, typed and published tables, then both report files.
 
@@ -132,7 +133,7 @@ def sales_refresh(
     """
     raw = read_inputs(spark, source_dir, fmt)
     stored = ingest_raw(store, raw)
-    stored.update(store_typed(store, stored))
+    stored.update(store_typed(store, stored, buckets))
     stored.update(publish(store, stored))
     export_reports(stored["publish_orders"], stored["publish_product"], report_dir)
     return table_counts(spark, {n: stored[n] for n in REFRESH_TABLES})

@@ -62,6 +62,16 @@ def read_line_stream(spark: SparkSession, source: StreamSource) -> DataFrame:
     return sales.store_sales_order_detail(raw)
 
 
+def static_side(df: DataFrame) -> DataFrame:
+    """A static input of a stream-static join, typed once and checkpointed.
+
+    Spark re-evaluates the static side of a stream-static join in every
+    micro-batch; checkpointing it to the shared checkpoint folder means each
+    batch scans stored typed rows instead of parsing the raw file again.
+    """
+    return df.checkpoint(eager=True)
+
+
 def _run(query_builder: Callable[[], StreamingQuery]) -> None:
     query = query_builder()
     query.awaitTermination()

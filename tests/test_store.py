@@ -68,3 +68,25 @@ def test_bucketed_tables_join_without_shuffle(spark, store):
         assert "Exchange" not in out.getvalue()
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_csv_scan_infers_types_from_all_values(spark):
+    import os
+
+    from cadence.sources.files import csv_scan
+
+    folder = tempfile.mkdtemp(prefix="cadence-csv-")
+    path = os.path.join(folder, "t.csv")
+    # Made-up rows: the last row turns the integer column into a decimal one,
+    # a quoted field holds a comma and a doubled quote, and NA is missing.
+    with open(path, "w", encoding="utf-8") as f:
+        f.write('id,amount,flag,note,code\n1,10,True,"a, ""b""",007\n2,NA,false,x,008\n3,2.5,TRUE,,009\n')
+    df = csv_scan(spark, path, keep_text=["code"])
+    assert dict(df.dtypes) == {
+        "id": "bigint", "amount": "double", "flag": "boolean", "note": "string", "code": "string",
+    }
+    rows = sorted(df.collect(), key=lambda r: r.id)
+    assert [r.amount for r in rows] == [10.0, None, 2.5]
+    assert [r.flag for r in rows] == [True, False, True]
+    assert rows[0].note == 'a, "b"' and rows[2].note is None
+    assert [r.code for r in rows] == ["007", "008", "009"]
