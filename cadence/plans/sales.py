@@ -174,8 +174,11 @@ def publish_orders(detail: DataFrame, header: DataFrame) -> DataFrame:
     """
     lead = "LeadTimeInBusinessDays"
     joined = relational.join_with_suffix(
-        detail, with_lead_time(header, lead), "SalesOrderID", how="left", suffix="_header",
-        renames=HEADER_RENAMES,
+        detail, with_lead_time(header, lead), "SalesOrderID", how="left", suffix="_header"
+    )
+    # The key appears once; a header copy of it is dropped if one exists.
+    joined = relational.project_columns(
+        joined, renames=HEADER_RENAMES, drop=["SalesOrderID_header"]
     )
     out = [c for c in joined.columns if c != lead]
     return joined.select(
