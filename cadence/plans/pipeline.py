@@ -9,7 +9,10 @@ simply running it again.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
+from typing import TypeVar
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -30,10 +33,27 @@ REPORT_FILES = {"colour_revenue": "top_colour_by_year", "average_lead": "avg_lea
 
 COUNTS_SCHEMA = "table_name string, row_count bigint"
 
+T = TypeVar("T")
+
+
+def concurrently(tasks: Mapping[str, Callable[[], T]]) -> dict[str, T]:
+    """Run independent Spark actions as concurrent jobs and return their results by name.
+
+    Writes of unrelated tables do not depend on each other; submitting them
+    together lets the scheduler fill the cluster with all their tasks instead
+    of waiting for the narrowest one to finish.
+    """
+    if len(tasks) <= 1:
+        return {name: fn() for name, fn in tasks.items()}
+    with ThreadPoolExecutor(max_workers=len(tasks)) as pool:
+        futures = {name: pool.submit(fn) for name, fn in tasks.items()}
+        return {name: f.result() for name, f in futures.items()}
+
 
 def table_counts(spark: SparkSession, stored: Mapping[str, DataFrame]) -> DataFrame:
     # One small row per stored table; Parquet answers counts from file footers.
-    rows = [(name, int(df.count())) for name, df in stored.items()]
+    counts = concurrently({name: df.count for name, df in stored.items()})
+    rows = [(name, int(counts[name])) for name in stored]
     return spark.createDataFrame(rows, COUNTS_SCHEMA)
 
 
@@ -52,7 +72,9 @@ def read_inputs(
 
 def ingest_raw(store: TableStore, raw: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     """Store each raw file as ``raw_<name>``, replacing older tables; returns them read back."""
-    return {f"raw_{n}": store.write(df, f"raw_{n}", "replace") for n, df in raw.items()}
+    return concurrently(
+        {f"raw_{n}": partial(store.write, df, f"raw_{n}", "replace") for n, df in raw.items()}
+    )
 
 
 def raw_ingest(
@@ -82,12 +104,12 @@ def store_typed(
     (in particular nothing published) is written.  The header and line tables
     are bucketed by ``SalesOrderID`` (``buckets`` of them).
     """
-    out = {}
+    writes = {}
     for name in files.SALES_FILES:
         typed = sales.store_table(raw_stored[f"raw_{name}"], sales.SPECS[name])
         spec = order_buckets(store.spark, buckets) if name in ORDER_KEYED else None
-        out[f"store_{name}"] = store.write(typed, f"store_{name}", "replace", buckets=spec)
-    return out
+        writes[f"store_{name}"] = partial(store.write, typed, f"store_{name}", "replace", buckets=spec)
+    return concurrently(writes)
 
 
 def publish(store: TableStore, typed: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
@@ -96,10 +118,10 @@ def publish(store: TableStore, typed: Mapping[str, DataFrame]) -> dict[str, Data
     orders = sales.publish_orders(
         typed["store_sales_order_detail"], typed["store_sales_order_header"]
     )
-    return {
-        "publish_product": store.write(product, "publish_product", "replace"),
-        "publish_orders": store.write(orders, "publish_orders", "replace"),
-    }
+    return concurrently({
+        "publish_product": partial(store.write, product, "publish_product", "replace"),
+        "publish_orders": partial(store.write, orders, "publish_orders", "replace"),
+    })
 
 
 def export_reports(orders: DataFrame, products: DataFrame, report_dir: str) -> dict[str, str]:
@@ -108,11 +130,8 @@ def export_reports(orders: DataFrame, products: DataFrame, report_dir: str) -> d
         "colour_revenue": reports.top_colour_by_year(orders, products),
         "average_lead": reports.avg_lead_time_by_category(orders, products),
     }
-    paths = {}
-    for name, df in built.items():
-        path = f"{report_dir.rstrip('/')}/{name}"
-        files.csv_export(df, path)
-        paths[name] = path
+    paths = {name: f"{report_dir.rstrip('/')}/{name}" for name in built}
+    concurrently({name: partial(files.csv_export, df, paths[name]) for name, df in built.items()})
     return paths
 
 
