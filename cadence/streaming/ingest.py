@@ -37,7 +37,11 @@ def ingest_landed_batches(
     checkpoint_dir: str,
     files_per_batch: int | None = None,
 ) -> None:
-    """Append every newly landed batch of each raw file to its ``raw_`` and ``store_`` tables."""
+    """Append every newly landed batch of each raw file to its ``raw_`` and ``store_`` tables.
+
+    The three files are independent streams and run side by side.
+    """
+    queries: list[tuple[str, StreamingQuery]] = []
     for name in SALES_FILES:
         folder = f"{landing_dir.rstrip('/')}/{name}"
         schema = spark.read.option("recursiveFileLookup", True).parquet(folder).schema
@@ -55,15 +59,23 @@ def ingest_landed_batches(
             typed = sales.store_table(raw, spec)
             typed.write.mode("overwrite").parquet(f"{typed_loc}/{BATCH_COLUMN}={batch_id}")
 
-        query: StreamingQuery = (
+        queries.append((name, (
             stream.writeStream.foreachBatch(write_batch)
             .option("checkpointLocation", f"{checkpoint_dir.rstrip('/')}/{name}")
             .trigger(availableNow=True)
             .start()
-        )
-        query.awaitTermination()
+        )))
+    failures = []
+    for name, query in queries:
+        try:
+            query.awaitTermination()
+        except Exception as error:
+            failures.append(f"{name}: {error}")
+            continue
         if query.exception() is not None:
-            raise RuntimeError(f"ingest of {name} failed: {query.exception()}")
+            failures.append(f"{name}: {query.exception()}")
+    if failures:
+        raise RuntimeError("ingest failed: " + "; ".join(failures))
 
 
 def incremental_refresh(
