@@ -42,7 +42,7 @@ def colour_variants(raw_products: DataFrame) -> DataFrame:
         raw_products.where(q("Color").isNotNull())
         .groupBy("Color")
         .agg(F.count(F.lit(1)).alias("product_rows"))
-        .withColumn("colour_form", F.lower(F.regexp_replace("Color", r"^\s+|\s+$", "")))
+        .withColumn("colour_form", F.lower(F.regexp_replace("Color", r"(?U)^\s+|\s+$", "")))
     )
     multi = (
         spellings.groupBy("colour_form")
