@@ -98,11 +98,6 @@ def _column(sql: str) -> Column:
     return F.expr(sql)
 
 
-def is_number(name: str) -> Column:
-    """True when the text is a plain decimal number literal."""
-    return _column(is_number_sql(ident(name)))
-
-
 def cast_int_strict(name: str, label: str | None = None, typed: bool = False) -> Column:
     """Integer the text denotes, truncated toward zero; NULL or junk fails the job.
 

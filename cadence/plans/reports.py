@@ -406,12 +406,8 @@ def revenue_by_salesperson_year(orders: DataFrame) -> DataFrame:
 
 def top_product_by_year(orders: DataFrame) -> DataFrame:
     """The product with the highest line revenue in each year; ties to the smallest id."""
-    agg = (
-        _with_year(orders)
-        .where(q("year").isNotNull())
-        .groupBy("year", "ProductID")
-        .agg(sum_or_zero(PRICE).cast(MONEY).alias("revenue"))
-    )
+    dated = _with_year(orders).where(q("year").isNotNull())
+    agg = relational.group_sum(dated, ["year", "ProductID"], PRICE)
     top = relational.top_per_group(
         agg, ["year"], [q("revenue").desc(), q("ProductID").asc()]
     )
@@ -420,12 +416,8 @@ def top_product_by_year(orders: DataFrame) -> DataFrame:
 
 def top_customers_by_year(orders: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` customers with the highest line revenue in each order year."""
-    agg = (
-        _with_year(orders)
-        .where(q("year").isNotNull() & q("CustomerID").isNotNull())
-        .groupBy("year", "CustomerID")
-        .agg(sum_or_zero(PRICE).cast(MONEY).alias("revenue"))
-    )
+    dated = _with_year(orders).where(q("year").isNotNull() & q("CustomerID").isNotNull())
+    agg = relational.group_sum(dated, ["year", "CustomerID"], PRICE)
     top = relational.top_per_group(
         agg, ["year"], [q("revenue").desc(), q("CustomerID").asc()], n=n, rank_col="rank"
     )

@@ -25,11 +25,6 @@ MISSING_TOKENS: tuple[str, ...] = (
 SALES_FILES: tuple[str, ...] = ("products", "sales_order_header", "sales_order_detail")
 
 
-def is_missing_token(c: Column, tokens: Iterable[str] = MISSING_TOKENS) -> Column:
-    """True for a text exactly equal to one of the missing-value tokens."""
-    return c.isin(*tuple(tokens))
-
-
 def _sql_text(value: str) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
