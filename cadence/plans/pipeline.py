@@ -85,29 +85,27 @@ def raw_ingest(
     return table_counts(spark, stored)
 
 
-# Typed tables bucketed on their join key: the header and line tables share
-# ``SalesOrderID`` buckets, so publishing joins them without a shuffle.
+# Tables that can be bucketed on their join key: with the header and line
+# tables in matching ``SalesOrderID`` buckets, publishing joins them without a
+# shuffle.  Bucketing is opt-in: a shuffle join lets adaptive execution split
+# a skewed partition, but a bucket holding one very large order stays one task.
 ORDER_KEYED = ("sales_order_header", "sales_order_detail")
 
 
-def order_buckets(spark: SparkSession, count: int | None = None) -> tuple[int, list[str]]:
-    """Bucketing of the order-keyed tables; by default one bucket per shuffle partition."""
-    return (count or int(spark.conf.get("spark.sql.shuffle.partitions")), ["SalesOrderID"])
-
-
 def store_typed(
     store: TableStore, raw_stored: Mapping[str, DataFrame], buckets: int | None = None
 ) -> dict[str, DataFrame]:
     """Type the stored raw tables and store them as ``store_<name>``.
 
     A strict-cast violation fails the write of its table, so nothing after it
-    (in particular nothing published) is written.  The header and line tables
-    are bucketed by ``SalesOrderID`` (``buckets`` of them).
+    (in particular nothing published) is written.  With ``buckets``, the
+    header and line tables are bucketed by ``SalesOrderID`` into that many
+    buckets.
     """
     writes = {}
     for name in files.SALES_FILES:
         typed = sales.store_table(raw_stored[f"raw_{name}"], sales.SPECS[name])
-        spec = order_buckets(store.spark, buckets) if name in ORDER_KEYED else None
+        spec = (buckets, ["SalesOrderID"]) if buckets and name in ORDER_KEYED else None
         writes[f"store_{name}"] = partial(store.write, typed, f"store_{name}", "replace", buckets=spec)
     return concurrently(writes)
 

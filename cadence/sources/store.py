@@ -72,9 +72,14 @@ class TableStore:
         return self.spark.read.parquet(self.location(name))
 
     def _writer(self, df: DataFrame, name: str, buckets: Buckets | None):
-        writer = df.write.format("parquet").option("path", self.location(name))
         if buckets:
             count, cols = buckets
+            # Hash-partitioning on the bucket key into exactly ``count``
+            # partitions puts each bucket in one task, so every bucket is one
+            # file instead of one file per task and bucket.
+            df = df.repartition(count, *cols)
+        writer = df.write.format("parquet").option("path", self.location(name))
+        if buckets:
             writer = writer.bucketBy(count, *cols).sortBy(*cols)
         return writer
 

@@ -125,3 +125,13 @@ def test_strict_cast_failure_publishes_nothing(spark):
         pipeline.sales_refresh(spark, source, store, os.path.join(root, "r"), fmt="csv")
     assert not store.exists("publish_product")
     assert not store.exists("publish_orders")
+
+
+def test_bucketed_refresh_gives_the_same_tables(spark, refreshed):
+    store, _, source, counts = refreshed
+    root = tempfile.mkdtemp(prefix="cadence-bucketed-")
+    bucketed = TableStore(spark, os.path.join(root, "tables"))
+    again = pipeline.sales_refresh(spark, source, bucketed, os.path.join(root, "r"), fmt="csv", buckets=4).collect()
+    assert again == counts
+    same = sorted(map(tuple, bucketed.read("publish_orders").collect()), key=str)
+    assert same == sorted(map(tuple, store.read("publish_orders").collect()), key=str)
