@@ -169,6 +169,8 @@ def report_lines(spark: SparkSession, report_dir: str) -> DataFrame:
             .option("escape", '"')
             .option("inferSchema", False)
             .option("nullValue", "")
+            .option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False)
             .csv(f"{report_dir.rstrip('/')}/{name}")
         )
         cols = raw.columns + [None] * (3 - len(raw.columns))

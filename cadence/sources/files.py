@@ -67,6 +67,8 @@ def csv_scan(
         .option("escape", '"')
         .option("multiLine", multiline)
         .option("inferSchema", False)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
     df = null_missing_tokens(df, tokens)
@@ -123,14 +125,12 @@ def read_raw_tables(
 
 
 def _plain_decimal(c: Column, dtype: T.DataType) -> Column:
-    # Doubles print in exponent form past 10^7; export them as plain decimals.
+    # Doubles print in exponent form past 10^7; export them as plain decimals
+    # with at least one fractional digit (20.0, 14005242.9752, 0.0000001).
     if isinstance(dtype, (T.DoubleType, T.FloatType)):
+        digits = F.regexp_replace(c.try_cast("decimal(38,18)").cast("string"), r"0+$", "")
         return F.when(F.isnan(c), F.lit("NaN")).otherwise(
-            F.regexp_replace(
-                F.regexp_replace(c.try_cast("decimal(38,18)").cast("string"), r"0+$", ""),
-                r"\.$",
-                "",
-            )
+            F.coalesce(F.regexp_replace(digits, r"\.$", ".0"), c.cast("string"))
         )
     return c
 
@@ -155,5 +155,8 @@ def csv_export(df: DataFrame, path: str, single_file: bool = True) -> None:
         .option("encoding", "UTF-8")
         .option("nullValue", "")
         .option("emptyValue", '""')
+        # The writer trims blanks by default; text must round-trip exactly.
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )

@@ -135,3 +135,27 @@ def test_bucketed_refresh_gives_the_same_tables(spark, refreshed):
     assert again == counts
     same = sorted(map(tuple, bucketed.read("publish_orders").collect()), key=str)
     assert same == sorted(map(tuple, store.read("publish_orders").collect()), key=str)
+
+
+def test_report_text_keeps_blanks_and_quotes(spark):
+    from cadence.plans.pipeline import report_lines
+    from cadence.sources.files import csv_export
+
+    root = tempfile.mkdtemp(prefix="cadence-export-")
+    # Made-up report rows: colours with surrounding blanks, a comma and a quote.
+    colours = spark.createDataFrame(
+        [(2021, " Red", 1.5), (2022, 'Black, "matte" ', 14005242.9752), (2023, None, 0.0)],
+        "year int, Color string, revenue double",
+    )
+    leads = spark.createDataFrame([("Bikes ", 5.5), (None, 1e-7)], "ProductCategoryName string, average_lead_time double")
+    csv_export(colours, os.path.join(root, "colour_revenue"))
+    csv_export(leads, os.path.join(root, "average_lead"))
+    lines = report_lines(spark, root).orderBy("report", "line_no").collect()
+    got = [(r.report, r.line_no, r.field_1, r.field_2, r.field_3) for r in lines]
+    assert got == [
+        ("average_lead", 1, "Bikes ", "5.5", None),
+        ("average_lead", 2, None, "0.0000001", None),
+        ("colour_revenue", 1, "2021", " Red", "1.5"),
+        ("colour_revenue", 2, "2022", 'Black, "matte" ', "14005242.9752"),
+        ("colour_revenue", 3, "2023", None, "0.0"),
+    ]
