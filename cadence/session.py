@@ -39,10 +39,11 @@ def build_session(
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
+    """The shared folder for checkpoints and lineage cuts.
 
-    Streaming checkpoints and lineage cuts go there.  A session without one is
-    a configuration error for these jobs.
+    The folder the cluster names in ``spark.checkpoint.dir`` (or already set on
+    the ``SparkContext``); where neither is set, ``_checkpoints`` under the
+    session's warehouse location, which is shared storage as well.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
@@ -50,13 +51,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
-    raise RuntimeError(
-        "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
-    )
+    return f"{warehouse_root(spark)}/_checkpoints"
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make sure ``SparkContext`` checkpoints into the configured shared folder."""
+    """Make sure ``SparkContext`` checkpoints into the shared checkpoint folder."""
     root = checkpoint_root(spark)
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
