@@ -106,3 +106,19 @@ def test_daily_revenue_closes_days_and_drops_late_lines(spark, odd, line_table):
     pq.write_table(late, os.path.join(landing, "lines-late.parquet"))
     stream.daily_revenue(read_line_stream(spark, source), "3 days", out, ckpt)
     assert_same_rows(_rows(spark.read.parquet(out)), _rows(first))
+
+
+def test_strict_cast_failure_stops_the_stream(spark, odd, line_table):
+    import pyarrow as pa
+
+    root = tempfile.mkdtemp(prefix="cadence-stream-")
+    landing, out, ckpt = (os.path.join(root, d) for d in ("landing", "out", "ckpt"))
+    _land(line_table, landing, 0, 100, 1)
+    # A made-up line whose quantity is not a number.
+    bad = line_table.slice(0, 1).set_column(
+        line_table.schema.get_field_index("OrderQty"), "OrderQty", pa.array(["lots"])
+    )
+    pq.write_table(bad, os.path.join(landing, "lines-zz-bad.parquet"))
+    source = StreamSource(landing, "*.parquet", files_per_batch=1)
+    with pytest.raises(Exception):
+        stream.publish_order_lines(read_line_stream(spark, source), odd.store_sales_order_header, out, ckpt)
