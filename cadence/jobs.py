@@ -227,6 +227,11 @@ def customer_order_intervals(spark: SparkSession, source_dir: str) -> DataFrame:
     return header_reports.customer_order_intervals(t.header_latest_version)
 
 
+def order_lead_time_by_customer(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _tables(spark, source_dir)
+    return header_reports.order_lead_time_by_customer(t.header_latest_version)
+
+
 def account_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
     return header_reports.account_conflicts(_tables(spark, source_dir).raw_sales_order_header)
 

@@ -138,3 +138,42 @@ def with_presence(left: DataFrame, keys: DataFrame, key: str, flag: str) -> Data
     return left.join(present, on=key, how="left").withColumn(
         flag, F.coalesce(q(flag), F.lit(False))
     )
+
+
+def histogram_median(hist: DataFrame, group: Sequence[str], value: str, weight: str) -> DataFrame:
+    """Exact median of ``value`` per group from a histogram of (group, value, weight) rows.
+
+    With n values sorted (``weight`` copies of each histogram value), the
+    median is the middle value for odd n and the mean of the two middle
+    values for even n; NULL when n is 0.  Rows with a NULL value count
+    nothing.  Returns (group..., median, n).  Only the histogram is sorted, so
+    the cost depends on the number of distinct values, not on n.
+    """
+    w = q(weight)
+    live = hist.select(
+        *[q(g) for g in group], q(value).alias("_v"),
+        F.when(q(value).isNotNull(), w).otherwise(F.lit(0)).cast("bigint").alias("_w"),
+    )
+    by_group = Window.partitionBy(*[q(g) for g in group])
+    running = by_group.orderBy(q("_v").asc_nulls_first()).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    h = live.select(
+        *[q(g) for g in group], "_v", "_w",
+        F.sum("_w").over(running).alias("_upto"),
+        F.sum("_w").over(by_group).alias("_n"),
+    )
+
+    def covers(rank: Column) -> Column:
+        # The histogram row whose run of sorted values holds the given rank.
+        return (q("_w") > 0) & (q("_upto") - q("_w") < rank) & (q("_upto") >= rank)
+
+    lo, hi = F.floor((q("_n") + 1) / 2), F.floor(q("_n") / 2) + 1
+    picked = h.select(
+        *[q(g) for g in group], "_n",
+        F.when(covers(lo), q("_v")).alias("_lo"), F.when(covers(hi), q("_v")).alias("_hi"),
+    )
+    return picked.groupBy(*[q(g) for g in group]).agg(
+        ((F.max("_lo") + F.max("_hi")) / 2).cast("double").alias("median"),
+        F.max("_n").cast("bigint").alias("n"),
+    )

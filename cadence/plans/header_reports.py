@@ -16,7 +16,7 @@ from cadence.functions.expressions import (
     month_start,
     weekday_name,
 )
-from cadence.operators import sequence
+from cadence.operators import relational, sequence
 from cadence.operators.relational import q
 
 
@@ -207,3 +207,26 @@ def late_line_report(store_detail: DataFrame, current: DataFrame, late_days: int
             F.max("lag_days").cast("int").alias("max_lag_days"),
         )
     )
+
+
+def order_lead_time_by_customer(current: DataFrame) -> DataFrame:
+    """Per customer: orders, orders with a lead time, and the mean and exact median lead time.
+
+    Lead times are counted per current order (order date to ship date, in
+    business days).  The median comes from each customer's histogram of
+    lead times, so a customer with a very large share of the orders costs as
+    many rows as it has distinct lead times.
+    """
+    lead = business_days_between("OrderDate", "ShipDate")
+    per_order = current.select("CustomerID", lead.alias("lead_days"))
+    hist = per_order.groupBy("CustomerID", "lead_days").agg(F.count(F.lit(1)).alias("orders"))
+    totals = hist.groupBy("CustomerID").agg(
+        F.sum("orders").cast("bigint").alias("orders"),
+        (F.sum(q("lead_days") * q("orders")) / F.sum(F.when(q("lead_days").isNotNull(), q("orders"))))
+        .cast("double").alias("average_lead_days"),
+    )
+    med = relational.histogram_median(hist, ["CustomerID"], "lead_days", "orders")
+    return totals.join(med, "CustomerID").select(
+        "CustomerID", "orders", q("n").alias("lead_orders"), "average_lead_days",
+        q("median").alias("median_lead_days"),
+    )

@@ -240,40 +240,14 @@ def median_lead_time_by_category(orders: DataFrame, products: DataFrame) -> Data
     Lead times are whole days within a bounded span, so the histogram has few
     rows per category however many lines there are.  The median is read off
     its running counts: no group of lines is ever sorted or held in one task.
+    NULL lead times stay in the histogram with no weight (filtering them out
+    would be pushed below the aggregate onto every line), so every category
+    among the lines gets a row.
     """
-    # NULL lead times stay in the histogram with a weight of zero: filtering
-    # them out would be pushed below the aggregate onto every line.
-    hist = lead_time_histogram(orders, products).select(
-        "ProductCategoryName", "lead_days",
-        F.when(q("lead_days").isNotNull(), q("line_rows")).otherwise(F.lit(0)).alias("line_rows"),
-    )
-    w = Window.partitionBy("ProductCategoryName")
-    ordered = w.orderBy(q("lead_days").asc_nulls_first()).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    h = hist.select(
-        "ProductCategoryName", "lead_days", "line_rows",
-        F.sum("line_rows").over(ordered).alias("upto"),
-        F.sum("line_rows").over(w).alias("n"),
-    )
-    # 1-based ranks of the two middle values (equal for odd n).
-    lo_rank = F.floor((q("n") + 1) / 2)
-    hi_rank = F.floor(q("n") / 2) + 1
-
-    def covers(rank: Column) -> Column:
-        # The histogram row whose run of sorted values holds the given rank.
-        return (q("line_rows") > 0) & (q("upto") - q("line_rows") < rank) & (q("upto") >= rank)
-
-    picked = h.select(
-        "ProductCategoryName", "n",
-        F.when(covers(lo_rank), q("lead_days")).alias("lo"),
-        F.when(covers(hi_rank), q("lead_days")).alias("hi"),
-    )
-    # Every category among the lines has histogram rows (NULL lead times
-    # included), so each gets a row; with no lead time its median is NULL.
-    return picked.groupBy("ProductCategoryName").agg(
-        ((F.max("lo") + F.max("hi")) / 2).cast("double").alias("median_lead_time"),
-        F.max("n").cast("bigint").alias("lead_lines"),
+    hist = lead_time_histogram(orders, products)
+    med = relational.histogram_median(hist, ["ProductCategoryName"], "lead_days", "line_rows")
+    return med.select(
+        "ProductCategoryName", q("median").alias("median_lead_time"), q("n").alias("lead_lines")
     )
 
 

@@ -683,3 +683,10 @@ SELECT * FROM (
   FROM pairs
 ) WHERE rank <= 100
 """
+
+ORDER_LEAD_TIME_BY_CUSTOMER_SQL = _with(f"""
+, o AS (SELECT CustomerID, {_busdays('OrderDate', 'ShipDate')} AS lead_days FROM header_latest)
+SELECT CustomerID, count(*) AS orders, count(lead_days) AS lead_orders,
+       avg(lead_days) AS average_lead_days, CAST(median(lead_days) AS DOUBLE) AS median_lead_days
+FROM o GROUP BY CustomerID
+""")

@@ -58,6 +58,7 @@ CASES = {
     "new_customers_by_month": (jobs.new_customers_by_month, sql.NEW_CUSTOMERS_BY_MONTH_SQL),
     "customer_order_intervals": (jobs.customer_order_intervals, sql.CUSTOMER_ORDER_INTERVALS_SQL),
     "account_conflicts": (jobs.account_conflicts, sql.ACCOUNT_CONFLICTS_SQL),
+    "order_lead_time_by_customer": (jobs.order_lead_time_by_customer, sql.ORDER_LEAD_TIME_BY_CUSTOMER_SQL),
     "order_line_profile": (jobs.order_line_profile, sql.ORDER_LINE_PROFILE_SQL),
     "late_line_report": (jobs.late_line_report, sql.LATE_LINE_REPORT_SQL),
     "category_fill_audit": (jobs.category_fill_audit, sql.CATEGORY_FILL_AUDIT_SQL),
