@@ -39,17 +39,20 @@ def _raw_as_given(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
 
 
 def store_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Types the product master (strict ids and stock levels, lenient money and weight, truthy flag) and stores it."""
     store, _ = _run_store(spark, "store-products")
     return store.write(_tables(spark, source_dir).store_products, "store_products", "replace")
 
 
 def store_sales_order_header(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Types the order headers (strict ids, mixed-format order dates, lenient ship dates and freight) and stores them."""
     store, _ = _run_store(spark, "store-header")
     t = _tables(spark, source_dir)
     return store.write(t.store_sales_order_header, "store_sales_order_header", "replace")
 
 
 def store_sales_order_detail(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Types the order lines (strict ids and quantity, lenient prices) and stores them."""
     store, _ = _run_store(spark, "store-detail")
     t = _tables(spark, source_dir)
     return store.write(t.store_sales_order_detail, "store_sales_order_detail", "replace")
@@ -64,22 +67,26 @@ def store_tables(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def publish_product(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stores the product master with missing colours set to N/A and categories derived."""
     store, _ = _run_store(spark, "publish-product")
     return store.write(_tables(spark, source_dir).publish_product, "publish_product", "replace")
 
 
 def publish_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stores the order-line fact table with header columns, lead time and extended price."""
     store, _ = _run_store(spark, "publish-orders")
     return store.write(_tables(spark, source_dir).publish_orders, "publish_orders", "replace")
 
 
 def header_latest_version(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stores one current header row per order, the latest modification."""
     store, _ = _run_store(spark, "header-latest")
     t = _tables(spark, source_dir)
     return store.write(t.header_latest_version, "header_latest_version", "replace")
 
 
 def product_latest_version(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stores one current product row per product, the latest modification, published."""
     store, _ = _run_store(spark, "product-latest")
     t = _tables(spark, source_dir)
     return store.write(t.product_latest_version, "product_latest_version", "replace")
@@ -89,103 +96,125 @@ def product_latest_version(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def top_colour_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The colour with the highest line revenue in each order year."""
     t = _tables(spark, source_dir)
     return reports.top_colour_by_year(t.publish_orders, t.publish_product)
 
 
 def avg_lead_time_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean business-day lead time of the lines of each product category."""
     t = _tables(spark, source_dir)
     return reports.avg_lead_time_by_category(t.publish_orders, t.publish_product)
 
 
 def revenue_by_year_colour(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue and lines per (order year, colour), the table behind the top-colour report."""
     t = _tables(spark, source_dir)
     return reports.revenue_by_year_colour(t.publish_orders, t.publish_product)
 
 
 def revenue_by_year_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue, units and lines per (order year, category)."""
     t = _tables(spark, source_dir)
     return reports.revenue_by_year_category(t.publish_orders, t.publish_product)
 
 
 def colour_revenue_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each colour's share of its order year's revenue."""
     t = _tables(spark, source_dir)
     return reports.colour_revenue_share(t.publish_orders, t.publish_product)
 
 
 def colour_revenue_yoy(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue of each colour against the same colour the year before."""
     t = _tables(spark, source_dir)
     return reports.colour_revenue_yoy(t.publish_orders, t.publish_product)
 
 
 def discount_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Discount granted, discounted lines and revenue per (order year, category)."""
     t = _tables(spark, source_dir)
     return reports.discount_by_category(t.publish_orders, t.publish_product)
 
 
 def margin_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue, standard cost and margin per category."""
     t = _tables(spark, source_dir)
     return reports.margin_by_category(t.publish_orders, t.publish_product)
 
 
 def lead_time_by_year_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean lead time and line counts per (order year, category)."""
     t = _tables(spark, source_dir)
     return reports.lead_time_by_year_category(t.publish_orders, t.publish_product)
 
 
 def lead_time_histogram(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lines per (category, business-day lead time)."""
     t = _tables(spark, source_dir)
     return reports.lead_time_histogram(t.publish_orders, t.publish_product)
 
 
 def median_lead_time_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Exact median lead time per category."""
     t = _tables(spark, source_dir)
     return reports.median_lead_time_by_category(t.publish_orders, t.publish_product)
 
 
 def approx_lead_time_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate 50th, 90th and 99th percentile lead time per category."""
     t = _tables(spark, source_dir)
     return reports.approx_lead_time_quantiles(t.publish_orders, t.publish_product)
 
 
 def revenue_cube(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue over every combination of year, category and colour, with subtotals."""
     t = _tables(spark, source_dir)
     return reports.revenue_cube(t.publish_orders, t.publish_product)
 
 
 def product_sales_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lines, units, revenue, orders and first/last order date per product."""
     return reports.product_sales_summary(_tables(spark, source_dir).publish_orders)
 
 
 def order_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lines, units, revenue and freight (counted once) per order."""
     return reports.order_totals(_tables(spark, source_dir).publish_orders)
 
 
 def revenue_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue, lines and orders per order month."""
     return reports.revenue_by_month(_tables(spark, source_dir).publish_orders)
 
 
 def monthly_running_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly revenue with its year-to-date running total."""
     return reports.monthly_running_revenue(_tables(spark, source_dir).publish_orders)
 
 
 def online_revenue_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue, orders and lines of online and offline orders per year."""
     return reports.online_revenue_by_year(_tables(spark, source_dir).publish_orders)
 
 
 def revenue_by_salesperson_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue and orders per (sales person, order year)."""
     return reports.revenue_by_salesperson_year(_tables(spark, source_dir).publish_orders)
 
 
 def top_product_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The product with the highest revenue in each order year."""
     return reports.top_product_by_year(_tables(spark, source_dir).publish_orders)
 
 
 def top_customers_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten customers with the highest revenue in each order year."""
     return reports.top_customers_by_year(_tables(spark, source_dir).publish_orders)
 
 
 def sample_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A reproducible 1% sample of the published lines."""
     return reports.sample_order_lines(_tables(spark, source_dir).publish_orders)
 
 
@@ -193,55 +222,67 @@ def sample_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def order_lead_times(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Business-day lead time of every header row."""
     return header_reports.order_lead_times(_tables(spark, source_dir).store_sales_order_header)
 
 
 def distinct_customers_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct customers and orders per order year."""
     t = _tables(spark, source_dir)
     return header_reports.distinct_customers_by_year(t.header_latest_version)
 
 
 def approx_distinct_customers_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated distinct customers (HyperLogLog) and exact orders per order year."""
     t = _tables(spark, source_dir)
     return header_reports.approx_distinct_customers_by_year(t.header_latest_version)
 
 
 def freight_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders, total and mean freight per order year."""
     return header_reports.freight_by_year(_tables(spark, source_dir).header_latest_version)
 
 
 def reversed_shipments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders shipped before ordered, same day, or without a ship date, per year."""
     return header_reports.reversed_shipments(_tables(spark, source_dir).header_latest_version)
 
 
 def ship_weekday_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders by the weekday of their ship date."""
     return header_reports.ship_weekday_counts(_tables(spark, source_dir).header_latest_version)
 
 
 def new_customers_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers by the month of their first order."""
     return header_reports.new_customers_by_month(_tables(spark, source_dir).header_latest_version)
 
 
 def customer_order_intervals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Business days between each order and the same customer's previous order."""
     t = _tables(spark, source_dir)
     return header_reports.customer_order_intervals(t.header_latest_version)
 
 
 def order_lead_time_by_customer(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders and the mean and median lead time per customer."""
     t = _tables(spark, source_dir)
     return header_reports.order_lead_time_by_customer(t.header_latest_version)
 
 
 def account_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers whose orders carry more than one account number."""
     return header_reports.account_conflicts(_tables(spark, source_dir).raw_sales_order_header)
 
 
 def order_line_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders by number of distinct lines, online and offline."""
     t = _tables(spark, source_dir)
     return header_reports.order_line_profile(t.header_latest_version, t.store_sales_order_detail)
 
 
 def late_line_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many days after the order date lines are written, per order month."""
     t = _tables(spark, source_dir)
     return header_reports.late_line_report(t.store_sales_order_detail, t.header_latest_version)
 
@@ -250,14 +291,17 @@ def late_line_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def category_fill_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Product rows by how their category was settled: given, rule or missing."""
     return product_reports.category_fill_audit(_tables(spark, source_dir).raw_products)
 
 
 def colour_variants(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Colour spellings that differ only in case or surrounding blanks."""
     return product_reports.colour_variants(_tables(spark, source_dir).raw_products)
 
 
 def list_price_exceptions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lines sold above the current list price of their product."""
     t = _tables(spark, source_dir)
     return product_reports.list_price_exceptions(t.store_sales_order_detail, t.product_latest_version)
 
@@ -266,26 +310,32 @@ def list_price_exceptions(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def missing_token_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """NULLs, missing-value tokens and values per raw column."""
     return profiling.missing_token_counts(_raw_as_given(spark, source_dir))
 
 
 def raw_column_types(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Type each raw column would be inferred as from all its values."""
     return profiling.raw_column_types(files.read_raw_tables(spark, source_dir))
 
 
 def cast_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw values the typing step rejects or turns into NULL."""
     return profiling.cast_rejects(files.read_raw_tables(spark, source_dir))
 
 
 def order_date_formats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Header rows by the layout of their order and ship dates."""
     return profiling.order_date_formats(_tables(spark, source_dir).raw_sales_order_header)
 
 
 def duplicate_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ids on several rows of a raw file, exact repeats told from versions."""
     return profiling.duplicate_keys(_raw_as_given(spark, source_dir))
 
 
 def orphan_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lines whose order or product is missing from the other files."""
     t = _tables(spark, source_dir)
     return profiling.orphan_lines(
         t.raw_sales_order_detail, t.raw_sales_order_header, t.raw_products
@@ -296,16 +346,19 @@ def orphan_lines(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def raw_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stores the three raw files as raw_ tables; returns row counts."""
     store, _ = _run_store(spark, "raw-ingest")
     return pipeline.raw_ingest(spark, source_dir, store)
 
 
 def sales_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Full refresh of the eight tables and both report files; returns row counts."""
     store, report_dir = _run_store(spark, "sales-refresh")
     return pipeline.sales_refresh(spark, source_dir, store, report_dir)
 
 
 def report_csv_export(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Writes both reports as CSV and returns their lines read back."""
     _, report_dir = _run_store(spark, "report-export")
     t = _tables(spark, source_dir)
     return pipeline.report_csv_export(spark, t.publish_orders, t.publish_product, report_dir)
@@ -319,18 +372,21 @@ def stored_table_read(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def table_append_padded(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stores early headers, then appends the rest without Comment (padded with NULL)."""
     store, _ = _run_store(spark, "append-padded")
     t = _tables(spark, source_dir)
     return pipeline.table_append_padded(store, t.store_sales_order_header, "header_appended")
 
 
 def table_write_no_clobber(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Writes a table in fail-if-exists mode and shows a second write fails."""
     store, _ = _run_store(spark, "no-clobber")
     t = _tables(spark, source_dir)
     return pipeline.table_write_no_clobber(store, t.store_products, t.publish_product, "products_once")
 
 
 def publish_orders_merge(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publishes early lines and headers, then merges later ones by line id."""
     ensure_checkpoint_dir(spark)
     store, _ = _run_store(spark, "orders-merge")
     t = _tables(spark, source_dir)
@@ -367,6 +423,7 @@ def _line_stream_setup(spark: SparkSession, source_dir: str, prefix: str):
 
 
 def stream_publish_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publishes the line file as a stream, joined and extended as publish_orders."""
     from cadence.streaming import lines as stream
 
     t, lines, out, checkpoint = _line_stream_setup(spark, source_dir, "stream-publish")
@@ -375,6 +432,7 @@ def stream_publish_orders(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def stream_revenue_by_year_colour(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Keeps revenue per (year, colour) current as lines stream in."""
     from cadence.streaming import lines as stream
 
     t, lines, out, checkpoint = _line_stream_setup(spark, source_dir, "stream-colour")
@@ -384,6 +442,7 @@ def stream_revenue_by_year_colour(spark: SparkSession, source_dir: str) -> DataF
 
 
 def stream_top_colour_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Keeps each year's top colour current as lines stream in."""
     from cadence.streaming import lines as stream
 
     t, lines, out, checkpoint = _line_stream_setup(spark, source_dir, "stream-top-colour")
@@ -393,6 +452,7 @@ def stream_top_colour_by_year(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 def stream_lead_time_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Keeps mean lead time per category current as lines stream in."""
     from cadence.streaming import lines as stream
 
     t, lines, out, checkpoint = _line_stream_setup(spark, source_dir, "stream-lead")
@@ -402,6 +462,7 @@ def stream_lead_time_by_category(spark: SparkSession, source_dir: str) -> DataFr
 
 
 def stream_daily_revenue_watermark(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily revenue by line write time, each day closed after a week's lateness."""
     from cadence.streaming import lines as stream
 
     _, lines, out, checkpoint = _line_stream_setup(spark, source_dir, "stream-daily")
@@ -413,16 +474,19 @@ def stream_daily_revenue_watermark(spark: SparkSession, source_dir: str) -> Data
 
 
 def product_bundle_components(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Products connected through shared orders, with bundle id and size."""
     ensure_checkpoint_dir(spark)
     return product_reports.product_bundle_components(_tables(spark, source_dir).store_sales_order_detail)
 
 
 def co_purchased_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 100 product pairs found together in the most orders."""
     ensure_checkpoint_dir(spark)
     return product_reports.co_purchased_products(_tables(spark, source_dir).store_sales_order_detail)
 
 
 def approx_top_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Products on at least 1% of the lines, with estimated counts, in one pass."""
     return product_reports.approx_top_products(_tables(spark, source_dir).store_sales_order_detail)
 
 
@@ -430,6 +494,7 @@ def approx_top_products(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def customer_segments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers clustered by recency, frequency and revenue."""
     from cadence.plans import models
 
     t = _tables(spark, source_dir)
@@ -437,12 +502,14 @@ def customer_segments(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def category_classifier(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Predicted categories where the rules leave them missing, and for held-out rows."""
     from cadence.plans import models
 
     return models.category_classifier(_tables(spark, source_dir).store_products).predictions
 
 
 def lead_time_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Predicted lead time of held-out lines from order-time attributes."""
     from cadence.plans import models
 
     t = _tables(spark, source_dir)
