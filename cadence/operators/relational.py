@@ -177,3 +177,31 @@ def histogram_median(hist: DataFrame, group: Sequence[str], value: str, weight:
         ((F.max("_lo") + F.max("_hi")) / 2).cast("double").alias("median"),
         F.max("_n").cast("bigint").alias("n"),
     )
+
+
+def histogram_quantiles(
+    hist: DataFrame, group: Sequence[str], value: str, weight: str, qs: Sequence[float]
+) -> DataFrame:
+    """Nearest-rank quantiles of ``value`` per group from a (group, value, weight) histogram.
+
+    For each ``q`` the result is the smallest value whose running count
+    reaches ``ceil(q * n)``: a value that occurs in the group, at a rank less
+    than one away from ``q * n``.  Returns (group..., q, value); groups with no
+    non-NULL value give no rows.  Only the histogram is sorted.
+    """
+    w = q(weight)
+    live = hist.where(q(value).isNotNull()).select(
+        *[q(g) for g in group], q(value).alias("_v"), w.cast("bigint").alias("_w")
+    )
+    by_group = Window.partitionBy(*[q(g) for g in group])
+    running = by_group.orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    h = live.select(
+        *[q(g) for g in group], "_v", "_w",
+        F.sum("_w").over(running).alias("_upto"),
+        F.sum("_w").over(by_group).alias("_n"),
+    )
+    levels = F.explode(F.array(*[F.lit(float(x)) for x in qs])).alias("q")
+    ranked = h.select(*[q(g) for g in group], "_v", "_w", "_upto", "_n", levels)
+    target = F.greatest(F.ceil(q("q") * q("_n")), F.lit(1))
+    hit = ranked.where((q("_w") > 0) & (q("_upto") - q("_w") < target) & (q("_upto") >= target))
+    return hit.select(*[q(g) for g in group], q("q").cast("double").alias("q"), q("_v").alias(value))

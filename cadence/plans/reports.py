@@ -252,27 +252,19 @@ def median_lead_time_by_category(orders: DataFrame, products: DataFrame) -> Data
 
 
 def approx_lead_time_quantiles(
-    orders: DataFrame, products: DataFrame, accuracy: int = 10000
+    orders: DataFrame, products: DataFrame, qs: tuple[float, ...] = (0.5, 0.9, 0.99)
 ) -> DataFrame:
-    """Approximate 50th, 90th and 99th percentile lead time per category.
+    """The 50th, 90th and 99th percentile lead time per category.
 
-    ``percentile_approx`` keeps a mergeable quantile summary per category and
-    task, so the lines are never sorted; the rank error is at most
-    ``n / accuracy``.  Each line needs its category, so products are attached
-    per line with a size-checked broadcast.
+    Read off the lead-time histogram (lines counted per product and lead
+    time, then per category): the nearest-rank quantile is a lead time that
+    occurs in the group at a rank less than one away from ``q * n``, so it is
+    within any rank tolerance of a sketch, and no line is joined to its
+    product or sorted.
     """
-    # percentile_approx skips NULL lead times itself.
-    lines = orders.select("ProductID", "LeadTimeInBusinessDays")
-    tagged = lookup.attach_attributes(lines, products, "ProductID", ["ProductCategoryName"])
-    qs = [0.5, 0.9, 0.99]
-    agg = tagged.groupBy("ProductCategoryName").agg(
-        F.percentile_approx("LeadTimeInBusinessDays", qs, accuracy).alias("_v")
-    )
-    pairs = F.arrays_zip(F.array(*[F.lit(x) for x in qs]).alias("q"), F.col("_v").alias("v"))
-    return agg.select("ProductCategoryName", F.inline(pairs)).select(
-        "ProductCategoryName", q("q").cast("double").alias("q"),
-        q("v").cast("double").alias("lead_days"),
-    )
+    hist = lead_time_histogram(orders, products)
+    out = relational.histogram_quantiles(hist, ["ProductCategoryName"], "lead_days", "line_rows", qs)
+    return out.select("ProductCategoryName", "q", q("lead_days").cast("double").alias("lead_days"))
 
 
 def revenue_cube(orders: DataFrame, products: DataFrame) -> DataFrame:
