@@ -112,3 +112,36 @@ def test_bounded_broadcast_only_below_the_limit(spark):
     small = spark.range(5)
     assert "strategy=broadcast" in _logical_plan(lookup.bounded_broadcast(small, 10))
     assert "strategy=broadcast" not in _logical_plan(lookup.bounded_broadcast(small, 3))
+
+
+def test_histogram_median_and_quantiles_match_sorting(spark):
+    import math
+
+    rng = random.Random(9)
+    values = defaultdict(list)
+    rows = []
+    for group in ("a", "b", None):
+        for _ in range(rng.randint(150, 400)):
+            v = rng.choice([None, -2.0, 0.0, 1.0, 1.0, 3.0, 5.0, 8.0])   # NULLs and repeats
+            rows.append((group, v))
+            if v is not None:
+                values[group].append(v)
+    rows.append(("empty", None))                                          # a group with no value
+    df = spark.createDataFrame(rows, "g string, v double")
+    hist = df.groupBy("g", "v").agg(F.count(F.lit(1)).alias("w"))
+
+    med = {r.g: (r.median, r.n) for r in relational.histogram_median(hist, ["g"], "v", "w").collect()}
+    for g, vs in values.items():
+        s = sorted(vs)
+        n = len(s)
+        want = s[n // 2] if n % 2 else (s[n // 2 - 1] + s[n // 2]) / 2
+        assert med[g] == (want, n)
+    assert med["empty"] == (None, 0)
+
+    qs = (0.5, 0.9, 0.99)
+    got = {(r.g, r.q): r.v for r in relational.histogram_quantiles(hist, ["g"], "v", "w", qs).collect()}
+    assert {g for g, _ in got} == set(values)
+    for g, vs in values.items():
+        s = sorted(vs)
+        for q in qs:
+            assert got[(g, q)] == s[max(1, math.ceil(q * len(s))) - 1]
