@@ -12,10 +12,12 @@ of a set are taken in ascending order, and
   hold therefore makes no large groups of candidates.
 
 Documents with equal sets are one class from the start.  In each group of
-candidates every class is first compared with the smallest one; only classes that
-are still in different components are then compared with each other, so a group
-of near copies costs as many comparisons as it has members, and no link between
-components is missed.
+candidates every class is first compared with the one that shares most with the
+others; only classes that are still in different components are then compared with
+each other, so a group of near copies costs about as many comparisons as it has
+members, and no link between components is missed.  Pairs are left out early only
+where their prefixes, or the n-grams that no other compared set has, prove that they
+differ too much.
 
 Texts without words have an empty set and link with nothing.  Null ids are allowed
 and rank last.  Extra columns are ignored.
@@ -35,9 +37,9 @@ from cadence.llm.words import mix, windows, word_hashes
 from cadence.operators.graph import connected_components
 
 # An n-gram is frequent if more than this many documents index it.  With more
-# data the bound rises so that at most FREQUENT_MOST n-grams are frequent.
-FREQUENT_LEAST = 64
-FREQUENT_MOST = 1 << 18
+# data the bound rises so that at most FREQUENT_MOST n-grams (32 MB) are frequent.
+FREQUENT_LEAST = 4
+FREQUENT_MOST = 1 << 22
 
 
 def missing(size, percent: int):
@@ -52,17 +54,18 @@ def shingle_sets(texts: pa.Array, n: int) -> Iterator[np.ndarray]:
         ends = np.cumsum(counts)
         for start, end in zip(ends - counts, ends):
             if end - start >= n:
-                yield np.unique(grams[start : end - n + 1])
+                yield np.unique(grams[start : end - n + 1].view(np.int64))
             elif end > start:  # too short: the whole sequence is the only member
-                yield mix(windows(hashes[start:end], int(end - start)) + np.uint64(end - start))
+                short = windows(hashes[start:end], int(end - start)) + np.uint64(end - start)
+                yield mix(short).view(np.int64)
             else:
-                yield np.zeros(0, np.uint64)
+                yield np.zeros(0, np.int64)
 
 
 def _lists(values: list[np.ndarray]) -> pa.Array:
     ends = np.concatenate([[0], np.cumsum([len(v) for v in values])]).astype(np.int32)
-    flat = np.concatenate(values) if values else np.zeros(0, np.uint64)
-    return pa.ListArray.from_arrays(pa.array(ends), pa.array(flat.view(np.int64)))
+    flat = np.concatenate(values) if values else np.zeros(0, np.int64)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(flat))
 
 
 def fingerprints(docs: DataFrame, n: int, percent: int, whole: bool = False) -> DataFrame:
@@ -77,7 +80,7 @@ def fingerprints(docs: DataFrame, n: int, percent: int, whole: bool = False) ->
                 part = batch.slice(at, 1000)
                 sets = list(shingle_sets(part.column(1), n))
                 size = np.array([len(s) for s in sets], np.int64)
-                mark = np.array([mix(s + np.uint64(1)).sum(dtype=np.uint64) for s in sets], np.uint64)
+                mark = np.array([mix(s.view(np.uint64) + np.uint64(1)).sum(dtype=np.uint64) for s in sets], np.uint64)
                 if not whole:
                     # A set that may lack no member has only equal ones as partners.
                     spare = missing(size, percent)
@@ -102,7 +105,7 @@ def frequent_grams(marks: DataFrame, percent: int) -> np.ndarray:
         .where(F.col("count") > max(FREQUENT_LEAST, total // FREQUENT_MOST))
         .select("gram").toPandas()
     )
-    return np.sort(rows["gram"].to_numpy(np.int64).view(np.uint64))
+    return np.sort(rows["gram"].to_numpy(np.int64))
 
 
 def signatures(marks: DataFrame, frequent: np.ndarray, percent: int) -> DataFrame:
@@ -119,7 +122,7 @@ def signatures(marks: DataFrame, frequent: np.ndarray, percent: int) -> DataFram
         hot = common.value
         for batch in batches:
             sizes, grams = batch.column(1).to_numpy(), batch.column(3)
-            flat = grams.flatten().to_numpy().view(np.uint64)
+            flat = grams.flatten().to_numpy()
             ends = np.cumsum(grams.value_lengths().to_numpy())
             found = np.searchsorted(hot, flat)
             is_hot = np.zeros(len(flat), bool)
@@ -139,13 +142,13 @@ def signatures(marks: DataFrame, frequent: np.ndarray, percent: int) -> DataFram
                 made = own[rare]
                 pairs = own[often]
                 if len(pairs) > (100 - percent) * percent * int(size) // 10000:
-                    made = np.concatenate([made, windows(pairs, 2)])
+                    made = np.concatenate([made, windows(pairs.view(np.uint64), 2).view(np.int64)])
                 out.append(made)
                 rows.append(np.full(len(made), row))
             if out:
                 at = np.concatenate(rows)
                 yield pa.RecordBatch.from_arrays([
-                    pa.array(np.concatenate(out).view(np.int64)),
+                    pa.array(np.concatenate(out)),
                     pa.array(sizes[at]), pa.array(batch.column(2).to_numpy()[at]),
                 ], ["signature", "size", "mark"])
 
@@ -154,19 +157,47 @@ def signatures(marks: DataFrame, frequent: np.ndarray, percent: int) -> DataFram
     ).select("signature", F.struct("size", "mark").alias("node"))
 
 
-def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``(a, b)`` whose sets are similar, by exact comparison."""
+def _with_grams(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     left = sets.select(F.col("node").alias("a"), F.col("grams").alias("a_grams"))
     right = sets.select(F.col("node").alias("b"), F.col("grams").alias("b_grams"))
+    return pairs.join(left, "a").join(right, "b")
+
+
+def _plausible(pairs: DataFrame, prefixes: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose prefixes do not rule out that the whole sets are similar.
+
+    Up to the smaller of their last members, both prefixes are complete, so what
+    one has there and the other has not is missing from the other set.
+    """
+    end = "least(element_at(a_grams, -1), element_at(b_grams, -1))"
+    lacks = "size(array_except(filter({0}_grams, g -> g <= end), {1}_grams))".format
+    return (
+        _with_grams(pairs, prefixes).withColumn("end", F.expr(end))
+        .where(F.expr(f"100 * {lacks('a', 'b')} + {percent} * {lacks('b', 'a')} <= {100 - percent} * a.size"))
+        .select("a", "b")
+    )
+
+
+def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``(a, b)`` whose sets are similar, by exact comparison."""
     shared = F.size(F.array_intersect("a_grams", "b_grams"))
     return (
-        pairs.join(left, "a").join(right, "b")
-        .select("a", "b", shared.alias("shared"))
+        _with_grams(pairs, sets).select("a", "b", shared.alias("shared"))
         .where(F.expr(f"100 * shared >= {percent} * (a.size + b.size - shared)"))
         .select("a", "b")
     )
 
 
+def _own_grams(sets: DataFrame) -> DataFrame:
+    """``(node, own)``: how many n-grams of each set no other of ``sets`` has."""
+    single = (
+        sets.select("node", F.explode("grams").alias("gram"))
+        .groupBy("gram").agg(F.min("node").alias("node"), F.count(F.lit(1)).alias("n")).where("n = 1")
+    )
+    counts = single.groupBy("node").agg(F.count(F.lit(1)).alias("own"))
+    return sets.select("node").join(counts, "node", "left").select("node", F.coalesce("own", F.lit(0)).alias("own"))
+
+
 def _could_match(percent: int) -> str:
     return f"100 * least(a.size, b.size) >= {percent} * greatest(a.size, b.size)"
 
@@ -180,46 +211,93 @@ def jaccard_components(
     """
     marks = stored(fingerprints(docs, n, percent), f"{folder}/marks")
     keyed = signatures(marks, frequent_grams(marks, percent), percent)
-    leads = (
-        keyed.groupBy("signature").agg(F.min("node").alias("lead"), F.max("node").alias("last"))
-        .where("lead < last").select("signature", "lead")
+    groups = (
+        keyed.groupBy("signature").agg(
+            F.min("node").alias("low"), F.max("node").alias("high"), F.count(F.lit(1)).alias("members")
+        ).where("low < high").select("signature", "members")
     )
-    members = stored(
-        keyed.join(leads, "signature").distinct(), f"{folder}/members"
+    shared = stored(keyed.join(groups, "signature").distinct(), f"{folder}/shared")
+    weights = stored(shared.groupBy("node").agg(F.sum("members").alias("weight")), f"{folder}/weights")
+    weighted = shared.join(weights, "node")
+    leads = stored(
+        weighted.groupBy("signature").agg(F.max(F.struct("weight", "node")).alias("most"))
+        .select("signature", F.col("most.node").alias("lead")),
+        f"{folder}/leads",
     )
-    nodes = members.select("node").distinct()
-    owners = (
-        marks.select("doc_id", F.struct("size", "mark").alias("node")).join(nodes, "node", "left_semi")
-        .groupBy("node").agg(F.min("doc_id").alias("doc_id"))
+    members = stored(shared.join(leads, "signature").drop("members"), f"{folder}/members")
+    prefixes = stored(
+        marks.select(F.struct("size", "mark").alias("node"), "doc_id", "grams")
+        .join(weights, "node", "left_semi")
+        .groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("grams").alias("grams")),
+        f"{folder}/prefixes",
+    )
+
+    def compare(pairs: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
+        """The links among ``pairs``, and the whole sets of the plausible ones."""
+        left = stored(_plausible(pairs, prefixes, percent), f"{folder}/{name}-pairs")
+        nodes = left.select(F.col("a").alias("node")).union(left.select("b")).distinct()
+        owners = prefixes.join(nodes, "node", "left_semi").select("doc_id").distinct()
+        texts = docs.select("doc_id", "text").join(
+            owners.withColumnRenamed("doc_id", "owner"), F.expr("doc_id <=> owner"), "left_semi"
+        )
+        sets = stored(
+            fingerprints(texts, n, percent, whole=True)
+            .select(F.struct("size", "mark").alias("node"), "grams")
+            .join(nodes, "node", "left_semi")
+            .groupBy("node").agg(F.first("grams").alias("grams")),
+            f"{folder}/{name}-sets",
+        )
+        return stored(_similar(left, sets, percent), f"{folder}/{name}-links"), sets
+
+    ordered = F.least("node", "lead").alias("a"), F.greatest("node", "lead").alias("b")
+    first = members.where("node != lead").select(*ordered).where(_could_match(percent)).distinct()
+    links, sets = compare(first, "lead")
+    labels = _components(links)
+
+    own = stored(_own_grams(sets), f"{folder}/own-grams")
+
+    def unsettled(labels: DataFrame, name: str) -> DataFrame:
+        """Members of candidate groups that still hold several components."""
+        placed = members.join(labels, "node", "left").select(
+            "signature", "node", "lead", F.coalesce("component", "node").alias("component")
+        )
+        split = placed.groupBy("signature").agg(
+            F.min("component").alias("low"), F.max("component").alias("high")
+        ).where("low < high").select("signature")
+        return stored(
+            placed.join(split, "signature", "left_semi").join(own, "node", "left"), f"{folder}/{name}"
+        )
+
+    # The member with the fewest n-grams of its own is closest to all near copies.
+    apart = unsettled(labels, "apart")
+    central = apart.where("own is not null").groupBy("signature").agg(
+        F.min(F.struct("own", "node", "component")).alias("core")
     )
-    texts = docs.select("doc_id", "text").join(owners.select("doc_id").distinct(), "doc_id", "left_semi")
-    sets = stored(
-        fingerprints(texts, n, percent, whole=True)
-        .select(F.struct("size", "mark").alias("node"), "grams")
-        .groupBy("node").agg(F.first("grams").alias("grams")),
-        f"{folder}/sets",
+    second = (
+        apart.join(central, "signature").where("component != core.component and node != lead")
+        .select(F.least("node", "core.node").alias("a"), F.greatest("node", "core.node").alias("b"))
+        .where(_could_match(percent)).distinct()
     )
-    first = members.where("node != lead").select(
-        F.col("lead").alias("a"), F.col("node").alias("b")
-    ).where(_could_match(percent)).distinct()
-    links = stored(_similar(first, sets, percent), f"{folder}/links")
+    links = links.unionByName(compare(second, "core")[0])
     labels = _components(links)
 
-    # Classes that share a signature but no component are compared with each other.
-    placed = members.join(labels, "node", "left").select(
-        "signature", "node", "lead", F.coalesce("component", "node").alias("component")
+    # What is still apart is compared with each other, unless it is proven to differ.
+    apart = unsettled(labels, "still-apart")
+    a = apart.select(
+        "signature", "lead", F.col("node").alias("a"), F.col("component").alias("a_in"), F.col("own").alias("a_own")
+    )
+    b = apart.select(
+        "signature", F.col("node").alias("b"), F.col("component").alias("b_in"), F.col("own").alias("b_own")
     )
-    split = placed.groupBy("signature").agg(
-        F.min("component").alias("low"), F.max("component").alias("high")
-    ).where("low < high").select("signature")
-    open_ = stored(placed.join(split, "signature", "left_semi"), f"{folder}/open")
-    a = open_.select("signature", "lead", F.col("node").alias("a"), F.col("component").alias("a_in"))
-    b = open_.select("signature", F.col("node").alias("b"), F.col("component").alias("b_in"))
+    # b lacks what only a has, and so much more as a is larger; likewise the other way.
+    apart_by = "coalesce(greatest(a_own, b_own + a.size - b.size), 0)"
     rest = (
-        a.join(b, "signature").where("a < b and a_in != b_in and a != lead")
-        .where(_could_match(percent)).select("a", "b").distinct()
+        a.join(b, "signature").where("a < b and a_in != b_in and a != lead and b != lead")
+        .where(_could_match(percent))
+        .where(f"100 * (a.size - {apart_by}) >= {percent} * (b.size + {apart_by})")
+        .select("a", "b").distinct()
     )
-    more = stored(_similar(rest, sets, percent), f"{folder}/more-links")
+    more, _ = compare(rest, "other")
     if not more.isEmpty():
         labels = _components(links.unionByName(more))
 

@@ -19,6 +19,8 @@ import re
 import uuid
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -30,16 +32,15 @@ from cadence.llm.huffman import Codebook, code_lengths
 
 END_ID = 2
 BLOCK_TOKENS = 1 << 18
-CACHED_WORDS = 400_000
+CACHED_WORDS = 600_000
 
 # A single space between two other characters always starts a new piece for a
 # byte-level tokenizer, so the text on both sides can be tokenized apart.
 _BREAK = re.compile(r"(?<=\S) (?=\S)")
-_WIDE_GAP = re.compile(r"\s | \s|^ | $")
 
 
 class Encoder:
-    """Token ids of texts; each distinct word of a batch is tokenized once."""
+    """Token ids of texts; a byte-level tokenizer sees each distinct word once."""
 
     def __init__(self, tokenizer_json: str) -> None:
         from tokenizers import Tokenizer
@@ -54,28 +55,55 @@ class Encoder:
             and not settings.get("normalizer")
             and not any(" " in t["content"] or t["lstrip"] or t["rstrip"] for t in settings.get("added_tokens", []))
         )
+        # Ids whose token begins with a space: where words begin in a joined text.
+        self.opens = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        for token, number in self.tokenizer.get_vocab().items():
+            self.opens[number] = token[:1] == "\u0120"
         self.known: dict[str, bytes] = {}
 
-    def _encode(self, pieces: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
+    def _encode(self, texts: list[str]) -> list[bytes]:
+        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(e.ids, "<u4").tobytes() for e in found]
 
+    def _learn(self, words: list[str]) -> None:
+        """Ids of words after a space, from many words joined into one text."""
+        for at in range(0, len(words), 2000):
+            part = words[at : at + 2000]
+            ids = self._encode([" " + " ".join(part)])[0]
+            starts = np.flatnonzero(self.opens[np.frombuffer(ids, "<u4")]) * 4
+            if len(starts) == len(part):
+                ends = [*starts[1:].tolist(), len(ids)]
+                self.known.update(zip(part, [ids[i:j] for i, j in zip(starts.tolist(), ends)]))
+            else:
+                self.known.update(zip(part, self._encode([f" {w}" for w in part])))
+
     def __call__(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian 32-bit integers."""
         if not self.by_word:
             return self._encode(texts)
-        # The first word has no space before it; it is kept apart under a NUL mark.
-        split = [_BREAK.split(t) if _WIDE_GAP.search(t) else t.split(" ") for t in texts]
-        for words in split:
-            words[0] = f"\0{words[0]}"
-        new = list({w for words in split for w in words}.difference(self.known))
+        split = [t.split(" ") for t in texts]
+        used = set(chain.from_iterable(split))
+        new = list(used.difference(self.known))
+        # Wide gaps stay inside a piece; an empty word or one after a white space tells of one.
+        wide = {w for w in new if not w or w[0].isspace()}
+        if wide:
+            split = [words if wide.isdisjoint(words) else _BREAK.split(t) for t, words in zip(texts, split)]
+            used = set(chain.from_iterable(split))
+            new = list(used.difference(self.known))
+        # The first word of a text has no space before it.
+        heads = self._encode([words.pop(0) for words in split])
         if len(self.known) + len(new) > CACHED_WORDS:
             self.known.clear()
-            new = list({w for words in split for w in words})
-        pieces = [w[1:] if w[:1] == "\0" else f" {w}" for w in new]
-        self.known.update(zip(new, self._encode(pieces)))
+            new = list(used)
+        self._learn(new)
         get = self.known.__getitem__
-        return [b"".join(map(get, words)) for words in split]
+        return [head + b"".join(map(get, words)) for head, words in zip(heads, split)]
+
+
+@lru_cache(1)
+def encoder(tokenizer_json: str) -> Encoder:
+    """The encoder of this process, so that tasks share what it has learnt."""
+    return Encoder(tokenizer_json)
 
 
 def tokenize(docs: DataFrame, tokenizer_json: str, end_id: int = END_ID) -> DataFrame:
@@ -93,11 +121,11 @@ def tokenize(docs: DataFrame, tokenizer_json: str, end_id: int = END_ID) -> Data
     end = np.array([end_id], "<u4").tobytes()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(tokenizer_json)
+        own = encoder(tokenizer_json)
         for whole in batches:
             for at in range(0, whole.num_rows, 500):
                 batch = whole.slice(at, 500)
-                ids = [x + end for x in encoder(batch.column(2).to_pylist())]
+                ids = [x + end for x in own(batch.column(2).to_pylist())]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0), batch.column(1), pa.array(ids, pa.binary())],
                     ["doc_id", "place", "ids"],
