@@ -15,8 +15,8 @@ import pyarrow as pa
 # Texts are hashed in slices of about this many bytes; longer ones are cut between words.
 SLICE_BYTES = 1 << 20
 
-_SPACE = np.zeros(256, bool)
-_SPACE[[9, 10, 11, 12, 13, 32]] = True
+SPACE = np.zeros(256, bool)
+SPACE[[9, 10, 11, 12, 13, 32]] = True
 _BASE = 0x9E3779B97F4A7C13  # odd, so that it has an inverse modulo 2**64
 
 
@@ -41,9 +41,14 @@ def _power_tables(size: int) -> list[np.ndarray]:
     return _powers
 
 
-def _hash(data: np.ndarray, breaks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Start and hash of every word; a word also ends at each of ``breaks``."""
-    word = ~_SPACE[data]
+def hash_runs(
+    data: np.ndarray, breaks: np.ndarray, between: np.ndarray = SPACE
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start, end and hash of every run of bytes that are not ``between`` words.
+
+    A run also ends at each of ``breaks``.
+    """
+    word = ~between[data]
     first, last = word.copy(), word.copy()
     first[1:] &= ~word[:-1]
     last[:-1] &= ~word[1:]
@@ -54,7 +59,29 @@ def _hash(data: np.ndarray, breaks: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     up, down = _power_tables(len(data) + 1)
     total = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_VALUE[data] * up[: len(data)], out=total[1:])
-    return start, mix((total[end] - total[start]) * down[start] + (end - start).astype(np.uint64))
+    return start, end, mix((total[end] - total[start]) * down[start] + (end - start).astype(np.uint64))
+
+
+def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Where each text begins and ends, and the bytes of all; nulls are empty."""
+    wide = pa.types.is_large_string(texts.type) or pa.types.is_large_binary(texts.type)
+    _, offsets, values = texts.buffers()
+    bounds = np.frombuffer(offsets, np.int64 if wide else np.int32)
+    bounds = bounds[texts.offset : texts.offset + len(texts) + 1].astype(np.int64)
+    data = np.frombuffer(values, np.uint8) if values is not None and values.size else np.zeros(0, np.uint8)
+    return bounds, data
+
+
+def word_counts(texts: pa.Array) -> np.ndarray:
+    """The number of words in each text."""
+    counts = np.zeros(len(texts), np.int64)
+    if len(texts):
+        bounds, data = text_bytes(texts)
+        for row, (start, end) in enumerate(zip(bounds[:-1].tolist(), bounds[1:].tolist())):
+            gap = SPACE[data[start:end]]
+            if end > start:
+                counts[row] = np.count_nonzero(gap[:-1] & ~gap[1:]) + (not gap[0])
+    return counts
 
 
 def word_hashes(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -62,13 +89,9 @@ def word_hashes(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 
     A null text has no words.
     """
-    wide = pa.types.is_large_string(texts.type) or pa.types.is_large_binary(texts.type)
-    kind = np.int64 if wide else np.int32
-    _, offsets, values = texts.buffers()
     if not len(texts):
         return
-    bounds = np.frombuffer(offsets, kind)[texts.offset : texts.offset + len(texts) + 1].astype(np.int64)
-    data = np.frombuffer(values, np.uint8) if values is not None and values.size else np.zeros(0, np.uint8)
+    bounds, data = text_bytes(texts)
     row = 0
     while row < len(texts):
         until = max(row + 1, int(np.searchsorted(bounds, bounds[row] + SLICE_BYTES, "right")) - 1)
@@ -79,12 +102,12 @@ def word_hashes(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
             if stop - at > 2 * SLICE_BYTES:  # one long text: cut it after a white space
                 stop = at + SLICE_BYTES
                 while stop < own[-1]:
-                    gaps = np.flatnonzero(_SPACE[data[max(at, stop - SLICE_BYTES) : stop]])
+                    gaps = np.flatnonzero(SPACE[data[max(at, stop - SLICE_BYTES) : stop]])
                     if len(gaps):
                         stop = max(at, stop - SLICE_BYTES) + int(gaps[-1]) + 1
                         break
                     stop = min(stop + SLICE_BYTES, int(own[-1]))
-            start, found = _hash(data[at:stop], own - at)
+            start, _, found = hash_runs(data[at:stop], own - at)
             counts += np.bincount(np.searchsorted(own - at, start, "right") - 1, minlength=until - row)
             hashes.append(found)
             at = stop
