@@ -84,7 +84,7 @@ def fingerprints(docs: DataFrame, n: int, percent: int, whole: bool = False) ->
                 if not whole:
                     # A set that may lack no member has only equal ones as partners.
                     spare = missing(size, percent)
-                    sets = [s[: 3 * m + 3] if m else s[:0] for s, m in zip(sets, spare)]
+                    sets = [s[: 5 * m // 2 + 3] if m else s[:0] for s, m in zip(sets, spare)]
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), pa.array(size), pa.array(mark.view(np.int64)), _lists(sets)],
                     ["doc_id", "size", "mark", "grams"],
@@ -141,7 +141,7 @@ def signatures(marks: DataFrame, frequent: np.ndarray, percent: int) -> DataFram
                     own, often, rare = own[:stop], often[:stop], rare[: spare + 1]
                 made = own[rare]
                 pairs = own[often]
-                if len(pairs) > (100 - percent) * percent * int(size) // 10000:
+                if len(pairs) > (100 - percent) * percent * int(size) // 20000:
                     made = np.concatenate([made, windows(pairs.view(np.uint64), 2).view(np.int64)])
                 out.append(made)
                 rows.append(np.full(len(made), row))
