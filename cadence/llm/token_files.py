@@ -29,10 +29,11 @@ from pyspark.sql import functions as F
 
 from cadence.llm.common import filesystem, read_table, remove, stored, work_folder
 from cadence.llm.huffman import Codebook, code_lengths
+from cadence.llm.words import text_bytes
 
 END_ID = 2
 BLOCK_TOKENS = 1 << 18
-CACHED_WORDS = 600_000
+CACHED_WORDS = 1_500_000
 
 # A single space between two other characters always starts a new piece for a
 # byte-level tokenizer, so the text on both sides can be tokenized apart.
@@ -140,13 +141,13 @@ def token_counts(tokens: DataFrame) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, np.int64)
         for batch in batches:
-            for ids in batch.column(0):
-                found = np.bincount(np.frombuffer(ids.as_buffer(), "<u4"))
-                if len(found) > len(total):
-                    found[: len(total)] += total
-                    total = found
-                else:
-                    total[: len(found)] += found
+            bounds, data = text_bytes(batch.column(0))
+            found = np.bincount(data[bounds[0] : bounds[-1]].view("<u4"))
+            if len(found) > len(total):
+                found[: len(total)] += total
+                total = found
+            else:
+                total[: len(found)] += found
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["id", "n"])
 
