@@ -21,11 +21,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadence.llm.common import read_table, stored, work_folder
+from cadence.llm.hash_filter import hash_filter, passes
 from cadence.llm.words import hash_runs, text_bytes, windows
 
 WINDOW = 5
 SHARE = 0.8
-FILTER_BITS = 26
 
 # Units of measure and currency that may change between versions of a question.
 UNITS = """mm cm m km inch inches foot feet yard yards mile miles mg g kg lb lbs pound pounds ounce
@@ -93,8 +93,7 @@ def template_windows(table: DataFrame, key: str, size: int, wanted: np.ndarray |
                 keep = (plain[size:] > plain[: -size])[: len(hashes)] if len(hashes) else np.zeros(0, bool)
                 keep &= owner[: len(hashes)] == owner[size - 1 : size - 1 + len(hashes)]
                 if bits is not None:
-                    low = hashes & np.uint64((1 << FILTER_BITS) - 1)
-                    keep &= (bits[low >> np.uint64(6)] >> (low & np.uint64(63))) & np.uint64(1) > 0
+                    keep &= passes(bits, hashes)
                 at = np.flatnonzero(keep)
                 if len(at):
                     begins = np.concatenate([[0], first[:-1]])[owner[at]]
@@ -112,24 +111,13 @@ def template_windows(table: DataFrame, key: str, size: int, wanted: np.ndarray |
     )
 
 
-def window_filter(items: DataFrame) -> np.ndarray:
-    """A bitmap of fixed size (8 MB) over the low bits of all benchmark windows."""
-    low = F.col("window").bitwiseAND((1 << FILTER_BITS) - 1)
-    rows = items.groupBy(F.shiftright(low, 6).alias("at")).agg(
-        F.bit_or(F.expr("shiftleft(1L, cast(window & 63 as int))")).alias("bits")
-    ).toPandas()
-    bits = np.zeros(1 << (FILTER_BITS - 6), np.uint64)
-    bits[rows["at"].to_numpy(np.int64)] = rows["bits"].to_numpy(np.int64).view(np.uint64)
-    return bits
-
-
 def contaminated(
     docs: DataFrame, benchmark: DataFrame, folder: str, size: int = WINDOW, share: float = SHARE
 ) -> DataFrame:
     """``(doc_id, item_id, matched, item_windows, consistent)`` of each item found."""
     items = stored(template_windows(benchmark, "item_id", size), f"{folder}/items")
     totals = items.groupBy("item_id").agg(F.countDistinct("window").alias("item_windows"))
-    found = template_windows(docs, "doc_id", size, window_filter(items))
+    found = template_windows(docs, "doc_id", size, hash_filter(items, "window"))
     # A window repeated in a document counts once; its first place tells the slot values.
     found = found.groupBy("doc_id", "window").agg(F.min(F.struct("place", "slots")).alias("there"))
     pairs = stored(

@@ -23,10 +23,10 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cadence.llm.common import read_table, stored, work_folder
+from cadence.llm.hash_filter import hash_filter, passes
 from cadence.llm.words import windows, word_hashes
 
-CACHED = 1 << 20
-FILTER_BITS = 27
+CACHED = 1 << 19
 DISCOUNTED = 5  # counts above this are reliable and keep their full weight
 END = np.uint64(0x5851F42D4C957F2D)
 
@@ -50,22 +50,6 @@ def _lookup(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return at, keys[at] == wanted
 
 
-def _in_filter(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    low = hashes & np.uint64((1 << FILTER_BITS) - 1)
-    return (bits[low >> np.uint64(6)] >> (low & np.uint64(63))) & np.uint64(1) > 0
-
-
-def _filter_of(table: DataFrame, key: str) -> np.ndarray:
-    """A bitmap of fixed size (16 MB) over the low bits of a table's hashes."""
-    low = F.col(key).bitwiseAND((1 << FILTER_BITS) - 1)
-    rows = table.groupBy(F.shiftright(low, 6).alias("at")).agg(
-        F.bit_or(F.expr(f"shiftleft(1L, cast({key} & 63 as int))")).alias("bits")
-    ).toPandas()
-    bits = np.zeros(1 << (FILTER_BITS - 6), np.uint64)
-    bits[rows["at"].to_numpy(np.int64)] = rows["bits"].to_numpy(np.int64).view(np.uint64)
-    return bits
-
-
 def gram_counts(texts: DataFrame, pairs: bool) -> DataFrame:
     """``(gram, n)`` of all words, or of all word pairs; counted in each task first."""
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -131,7 +115,7 @@ def pair_parts(texts: DataFrame, kept: np.ndarray) -> DataFrame:
             held = []
             for _, _, tokens, couples in token_slices(batch.column(0)):
                 before = np.concatenate([[END], tokens[:-1]])
-                at = np.flatnonzero(_in_filter(shared.value, couples))
+                at = np.flatnonzero(passes(shared.value, couples))
                 held.append(np.stack([couples[at], before[at], tokens[at]]))
             if held:
                 grams, first, second = np.concatenate(held, 1)
@@ -156,7 +140,7 @@ def train(texts: DataFrame, folder: str) -> tuple[DataFrame, DataFrame, dict]:
     words = counts.withColumn("p", F.expr(f"{_discount(factors, 'n')} / {total}"))
     pairs, seen = _counted(gram_counts(texts, pairs=True), f"{folder}/pair-counts", 2)
     factors = good_turing(_frequencies(seen))
-    parts = pair_parts(texts, _filter_of(pairs, "gram"))
+    parts = pair_parts(texts, hash_filter(pairs, "gram"))
     first = words.select(F.col("gram").alias("first"), F.col("n").alias("first_n"))
     second = words.select(F.col("gram").alias("second"), F.col("p").alias("second_p"))
     follow = stored(
@@ -209,7 +193,7 @@ def score(docs: DataFrame, words: DataFrame, changes: DataFrame, facts: dict, fo
     base_of = np.log10(total + 0.5 * (distinct + 1))
     unseen = facts["unseen"]
     shared = docs.sparkSession.sparkContext.broadcast(
-        (_cached(words, ["n", "log_p", "log_b"]), _cached(changes, ["change"]), _filter_of(changes, "gram"))
+        (_cached(words, ["n", "log_p", "log_b"]), _cached(changes, ["change"]), hash_filter(changes, "gram"))
     )
     numbered = docs.withColumn("row", F.monotonically_increasing_id())
 
@@ -230,7 +214,7 @@ def score(docs: DataFrame, words: DataFrame, changes: DataFrame, facts: dict, fo
                 spot, hit = _lookup(couples, pairs)
                 if hit.any():
                     value += np.bincount(owner[hit], change[spot[hit]], size)
-                far, maybe = np.flatnonzero(~found), np.flatnonzero(~hit & _in_filter(kept, pairs))
+                far, maybe = np.flatnonzero(~found), np.flatnonzero(~hit & passes(kept, pairs))
                 nothing = np.zeros(len(far) + len(maybe))
                 yield pa.RecordBatch.from_arrays([
                     pa.array(rows[start + np.concatenate([np.arange(size), owner[far], owner[maybe]])]),
