@@ -26,7 +26,7 @@ from cadence.llm.common import read_table, stored, work_folder
 from cadence.llm.hash_filter import hash_filter, passes
 from cadence.llm.words import windows, word_hashes
 
-CACHED = 1 << 19
+CACHED = 1 << 18
 DISCOUNTED = 5  # counts above this are reliable and keep their full weight
 END = np.uint64(0x5851F42D4C957F2D)
 
