@@ -12,7 +12,7 @@ from cadence import jobs
 from cadence.plans import sales_sql as sql
 
 from compare import assert_same_rows
-from conftest import data_dir, duck
+from tables import data_dir, duck
 
 CASES = {
     "raw_ingest": (jobs.raw_ingest, sql.RAW_INGEST_SQL),

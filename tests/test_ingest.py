@@ -13,7 +13,7 @@ from cadence.sources.store import TableStore
 from cadence.streaming.ingest import incremental_refresh
 
 from compare import assert_same_rows
-from conftest import data_dir
+from tables import data_dir
 
 NAMES = ("products", "sales_order_header", "sales_order_detail")
 

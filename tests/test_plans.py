@@ -9,7 +9,7 @@ import pytest
 
 from cadence import jobs
 
-from conftest import data_dir
+from tables import data_dir
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
 

@@ -11,7 +11,7 @@ import pytest
 
 from cadence import jobs
 
-from conftest import data_dir
+from tables import data_dir
 
 
 @pytest.fixture(scope="module")

@@ -14,7 +14,7 @@ from cadence.streaming import lines as stream
 from cadence.streaming.lines import StreamSource, read_line_stream
 
 from compare import assert_same_rows
-from conftest import data_dir
+from tables import data_dir
 
 
 def _land(table, folder: str, start: int, stop: int, pieces: int) -> None:
