@@ -22,12 +22,8 @@ from pyspark.sql import functions as F
 
 from cadence.operators.relational import q
 
-MAX_ROUNDS = 200
 
-
-def connected_components(
-    incidence: DataFrame, group: str, item: str, max_rounds: int = MAX_ROUNDS
-) -> DataFrame:
+def connected_components(incidence: DataFrame, group: str, item: str) -> DataFrame:
     """(item, component) where component is the smallest item id reachable from it.
 
     ``incidence`` holds (group, item) rows; repeats are harmless.  Items that
@@ -41,7 +37,8 @@ def connected_components(
         .checkpoint()
     )
     labels = edges.select("v").distinct().withColumn("label", q("v")).checkpoint()
-    for _ in range(max_rounds):
+    # Labels only ever fall, so the rounds end.
+    while True:
         group_min = edges.join(labels, "v").groupBy("g").agg(F.min("label").alias("gl"))
         pulled = (
             edges.join(group_min, "g").groupBy("v").agg(F.min("gl").alias("pulled"))
@@ -63,7 +60,6 @@ def connected_components(
         labels = shortcut
         if changed == 0:
             return labels.select(q("v").alias(item), q("label").alias("component"))
-    raise RuntimeError(f"labels did not settle within {max_rounds} rounds")
 
 
 def component_sizes(components: DataFrame, item: str) -> DataFrame:
