@@ -31,8 +31,11 @@ NUMBER_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
 # An integer literal: optional sign and digits only.
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 
-# Wide enough for any id or count while still carrying a fraction to truncate.
-_EXACT = "decimal(38,10)"
+# A plain decimal number without a fraction other than zeros.
+WHOLE_PATTERN = r"^[+-]?([0-9]+[.]?0*|[.]0+)$"
+
+# For numbers with an exponent: holds every 64-bit integer and a long fraction.
+_EXACT = "decimal(38,18)"
 
 
 def ident(name: str) -> str:
@@ -53,28 +56,41 @@ def is_number_sql(x: str) -> str:
     return f"({x} RLIKE {text(NUMBER_PATTERN)})"
 
 
+def whole_part_sql(x: str) -> str:
+    """The number in the text without its fraction; NULL for junk or beyond 64 bits.
+
+    The fraction is cut off as text, so no rounding can carry into the whole part.
+    """
+    return (
+        f"CASE WHEN {x} RLIKE {text(INTEGER_PATTERN)} THEN try_cast({x} AS bigint) "
+        f"WHEN {x} RLIKE '^[+-]?[.][0-9]+$' THEN 0L "
+        f"WHEN {x} RLIKE '^[+-]?[0-9]+[.][0-9]*$' THEN try_cast(substring_index({x}, '.', 1) AS bigint) "
+        f"WHEN {is_number_sql(x)} THEN try_cast(try_cast({x} AS {_EXACT}) AS bigint) END"
+    )
+
+
+def whole_number_sql(x: str) -> str:
+    """The number in the text if it has no fraction and fits 64 bits, else NULL."""
+    exact = f"try_cast({x} AS {_EXACT})"
+    return (
+        f"CASE WHEN {x} RLIKE {text(WHOLE_PATTERN)} THEN {whole_part_sql(x)} "
+        f"WHEN {x} RLIKE '[eE]' AND {is_number_sql(x)} AND {exact} = floor({exact}) "
+        f"THEN try_cast({exact} AS bigint) END"
+    )
+
+
 def int_strict_sql(x: str, name: str = "value", typed: bool = False) -> str:
     # coalesce evaluates the value once and only reaches the error when it is
-    # NULL.  Plain integers, the common case, skip the decimal parse.
-    value = (
-        f"cast({x} AS bigint)" if typed
-        else (
-            f"CASE WHEN {x} RLIKE {text(INTEGER_PATTERN)} THEN try_cast({x} AS bigint) "
-            f"WHEN {is_number_sql(x)} THEN try_cast(try_cast({x} AS {_EXACT}) AS bigint) END"
-        )
-    )
+    # NULL.
+    value = f"cast({x} AS bigint)" if typed else whole_part_sql(x)
     fail = _fail_sql(f"strict integer cast failed for {name}: ", x)
     return f"coalesce({value}, {fail})"
 
 
 def int_nullable_sql(x: str, name: str = "value") -> str:
-    exact = f"try_cast({x} AS {_EXACT})"
     fail = _fail_sql(f"nullable integer cast failed for {name}: ", x)
-    return (
-        f"CASE WHEN {x} IS NULL THEN CAST(NULL AS bigint) "
-        f"WHEN {is_number_sql(x)} AND {exact} = floor({exact}) THEN try_cast({exact} AS bigint) "
-        f"ELSE {fail} END"
-    )
+    text_of = f"cast({x} AS string)"
+    return f"CASE WHEN {x} IS NOT NULL THEN coalesce({whole_number_sql(text_of)}, {fail}) END"
 
 
 def decimal_lenient_sql(x: str, precision: int = 19, scale: int = 4) -> str:
@@ -101,8 +117,8 @@ def _column(sql: str) -> Column:
 def cast_int_strict(name: str, label: str | None = None, typed: bool = False) -> Column:
     """Integer the text denotes, truncated toward zero; NULL or junk fails the job.
 
-    ``7.0`` gives 7 and ``-1.9`` gives -1.  Going through a wide decimal keeps
-    every digit of large ids, which a cast through double would not.  With
+    ``7.0`` gives 7 and ``-1.9`` gives -1.  Every digit of large ids is kept,
+    which a cast through double would not do.  With
     ``typed`` the input is already an integer column and is only checked for
     NULL.
     """
@@ -110,7 +126,7 @@ def cast_int_strict(name: str, label: str | None = None, typed: bool = False) ->
 
 
 def cast_int_nullable(name: str, label: str | None = None) -> Column:
-    """Integer that keeps NULL; ``274.0`` gives 274, a fraction or junk fails the job."""
+    """Integer that keeps NULL; ``274.0`` gives 274; a fraction, junk or a number beyond 64 bits fails the job."""
     return _column(int_nullable_sql(ident(name), label or name))
 
 

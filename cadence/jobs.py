@@ -5,9 +5,9 @@ under ``source_dir`` (``products``, ``sales_order_header`` and
 ``sales_order_detail``, Parquet by default), builds the model lazily and returns
 the result as a ``DataFrame``; nothing is collected to the driver.
 
-Jobs that store tables write them under the session's warehouse folder, each
-run into a fresh folder of its own, and cut lineage through the shared folder
-named by ``spark.checkpoint.dir``.
+Jobs that store tables keep them in one store, the database ``cadence`` under the
+session's warehouse folder: each run replaces the tables and report files of the
+last one.  Lineage is cut through the shared folder named by ``spark.checkpoint.dir``.
 """
 
 from __future__ import annotations
@@ -25,10 +25,10 @@ def _tables(spark: SparkSession, source_dir: str) -> SalesTables:
     return SalesTables.read(spark, source_dir)
 
 
-def _run_store(spark: SparkSession, prefix: str) -> tuple[TableStore, str]:
-    """A store and a report folder for one run, under the warehouse."""
-    root = new_run_folder(warehouse_root(spark), prefix)
-    return TableStore(spark, f"{root}/tables"), f"{root}/reports"
+def _store(spark: SparkSession) -> tuple[TableStore, str]:
+    """The store of all jobs and their report folder."""
+    root = f"{warehouse_root(spark)}/cadence"
+    return TableStore(spark, f"{root}/tables", "cadence"), f"{root}/reports"
 
 
 def _raw_as_given(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
@@ -40,27 +40,27 @@ def _raw_as_given(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
 
 def store_products(spark: SparkSession, source_dir: str) -> DataFrame:
     """Types the product master (strict ids and stock levels, lenient money and weight, truthy flag) and stores it."""
-    store, _ = _run_store(spark, "store-products")
+    store, _ = _store(spark)
     return store.write(_tables(spark, source_dir).store_products, "store_products", "replace")
 
 
 def store_sales_order_header(spark: SparkSession, source_dir: str) -> DataFrame:
     """Types the order headers (strict ids, mixed-format order dates, lenient ship dates and freight) and stores them."""
-    store, _ = _run_store(spark, "store-header")
+    store, _ = _store(spark)
     t = _tables(spark, source_dir)
     return store.write(t.store_sales_order_header, "store_sales_order_header", "replace")
 
 
 def store_sales_order_detail(spark: SparkSession, source_dir: str) -> DataFrame:
     """Types the order lines (strict ids and quantity, lenient prices) and stores them."""
-    store, _ = _run_store(spark, "store-detail")
+    store, _ = _store(spark)
     t = _tables(spark, source_dir)
     return store.write(t.store_sales_order_detail, "store_sales_order_detail", "replace")
 
 
 def store_tables(spark: SparkSession, source_dir: str) -> DataFrame:
     """Type all three raw files and store them; (table_name, row_count)."""
-    store, _ = _run_store(spark, "store")
+    store, _ = _store(spark)
     raw = pipeline.read_inputs(spark, source_dir)
     stored = pipeline.store_typed(store, {f"raw_{n}": df for n, df in raw.items()})
     return pipeline.table_counts(spark, stored)
@@ -68,26 +68,26 @@ def store_tables(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def publish_product(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stores the product master with missing colours set to N/A and categories derived."""
-    store, _ = _run_store(spark, "publish-product")
+    store, _ = _store(spark)
     return store.write(_tables(spark, source_dir).publish_product, "publish_product", "replace")
 
 
 def publish_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stores the order-line fact table with header columns, lead time and extended price."""
-    store, _ = _run_store(spark, "publish-orders")
+    store, _ = _store(spark)
     return store.write(_tables(spark, source_dir).publish_orders, "publish_orders", "replace")
 
 
 def header_latest_version(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stores one current header row per order, the latest modification."""
-    store, _ = _run_store(spark, "header-latest")
+    store, _ = _store(spark)
     t = _tables(spark, source_dir)
     return store.write(t.header_latest_version, "header_latest_version", "replace")
 
 
 def product_latest_version(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stores one current product row per product, the latest modification, published."""
-    store, _ = _run_store(spark, "product-latest")
+    store, _ = _store(spark)
     t = _tables(spark, source_dir)
     return store.write(t.product_latest_version, "product_latest_version", "replace")
 
@@ -229,45 +229,45 @@ def order_lead_times(spark: SparkSession, source_dir: str) -> DataFrame:
 def distinct_customers_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
     """Distinct customers and orders per order year."""
     t = _tables(spark, source_dir)
-    return header_reports.distinct_customers_by_year(t.header_latest_version)
+    return header_reports.distinct_customers_by_year(t.current_headers("OrderDate", "CustomerID"))
 
 
 def approx_distinct_customers_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
     """Estimated distinct customers (HyperLogLog) and exact orders per order year."""
     t = _tables(spark, source_dir)
-    return header_reports.approx_distinct_customers_by_year(t.header_latest_version)
+    return header_reports.approx_distinct_customers_by_year(t.current_headers("OrderDate", "CustomerID"))
 
 
 def freight_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
     """Orders, total and mean freight per order year."""
-    return header_reports.freight_by_year(_tables(spark, source_dir).header_latest_version)
+    return header_reports.freight_by_year(_tables(spark, source_dir).current_headers("OrderDate", "Freight"))
 
 
 def reversed_shipments(spark: SparkSession, source_dir: str) -> DataFrame:
     """Orders shipped before ordered, same day, or without a ship date, per year."""
-    return header_reports.reversed_shipments(_tables(spark, source_dir).header_latest_version)
+    return header_reports.reversed_shipments(_tables(spark, source_dir).current_headers("OrderDate", "ShipDate"))
 
 
 def ship_weekday_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Orders by the weekday of their ship date."""
-    return header_reports.ship_weekday_counts(_tables(spark, source_dir).header_latest_version)
+    return header_reports.ship_weekday_counts(_tables(spark, source_dir).current_headers("ShipDate"))
 
 
 def new_customers_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customers by the month of their first order."""
-    return header_reports.new_customers_by_month(_tables(spark, source_dir).header_latest_version)
+    return header_reports.new_customers_by_month(_tables(spark, source_dir).current_headers("OrderDate", "CustomerID"))
 
 
 def customer_order_intervals(spark: SparkSession, source_dir: str) -> DataFrame:
     """Business days between each order and the same customer's previous order."""
     t = _tables(spark, source_dir)
-    return header_reports.customer_order_intervals(t.header_latest_version)
+    return header_reports.customer_order_intervals(t.current_headers("OrderDate", "CustomerID"))
 
 
 def order_lead_time_by_customer(spark: SparkSession, source_dir: str) -> DataFrame:
     """Orders and the mean and median lead time per customer."""
     t = _tables(spark, source_dir)
-    return header_reports.order_lead_time_by_customer(t.header_latest_version)
+    return header_reports.order_lead_time_by_customer(t.current_headers("OrderDate", "ShipDate", "CustomerID"))
 
 
 def account_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -278,13 +278,13 @@ def account_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
 def order_line_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Orders by number of distinct lines, online and offline."""
     t = _tables(spark, source_dir)
-    return header_reports.order_line_profile(t.header_latest_version, t.store_sales_order_detail)
+    return header_reports.order_line_profile(t.current_headers("OnlineOrderFlag"), t.store_sales_order_detail)
 
 
 def late_line_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """How many days after the order date lines are written, per order month."""
     t = _tables(spark, source_dir)
-    return header_reports.late_line_report(t.store_sales_order_detail, t.header_latest_version)
+    return header_reports.late_line_report(t.store_sales_order_detail, t.current_headers("OrderDate"))
 
 
 # -------------------------------------------------- product reports ----
@@ -303,7 +303,7 @@ def colour_variants(spark: SparkSession, source_dir: str) -> DataFrame:
 def list_price_exceptions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Lines sold above the current list price of their product."""
     t = _tables(spark, source_dir)
-    return product_reports.list_price_exceptions(t.store_sales_order_detail, t.product_latest_version)
+    return product_reports.list_price_exceptions(t.store_sales_order_detail, t.current_products("ListPrice"))
 
 
 # -------------------------------------------------------- profiling ----
@@ -347,40 +347,41 @@ def orphan_lines(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def raw_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stores the three raw files as raw_ tables; returns row counts."""
-    store, _ = _run_store(spark, "raw-ingest")
+    store, _ = _store(spark)
     return pipeline.raw_ingest(spark, source_dir, store)
 
 
 def sales_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     """Full refresh of the eight tables and both report files; returns row counts."""
-    store, report_dir = _run_store(spark, "sales-refresh")
+    store, report_dir = _store(spark)
     return pipeline.sales_refresh(spark, source_dir, store, report_dir)
 
 
 def report_csv_export(spark: SparkSession, source_dir: str) -> DataFrame:
     """Writes both reports as CSV and returns their lines read back."""
-    _, report_dir = _run_store(spark, "report-export")
+    _, report_dir = _store(spark)
     t = _tables(spark, source_dir)
     return pipeline.report_csv_export(spark, t.publish_orders, t.publish_product, report_dir)
 
 
 def stored_table_read(spark: SparkSession, source_dir: str) -> DataFrame:
     """Refresh, then read the stored ``publish_orders`` back whole."""
-    store, report_dir = _run_store(spark, "stored-read")
+    store, report_dir = _store(spark)
     pipeline.sales_refresh(spark, source_dir, store, report_dir)
     return store.read("publish_orders")
 
 
 def table_append_padded(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stores early headers, then appends the rest without Comment (padded with NULL)."""
-    store, _ = _run_store(spark, "append-padded")
+    store, _ = _store(spark)
     t = _tables(spark, source_dir)
     return pipeline.table_append_padded(store, t.store_sales_order_header, "header_appended")
 
 
 def table_write_no_clobber(spark: SparkSession, source_dir: str) -> DataFrame:
     """Writes a table in fail-if-exists mode and shows a second write fails."""
-    store, _ = _run_store(spark, "no-clobber")
+    # The name must be free, so each run shows this in a store of its own.
+    store = TableStore(spark, new_run_folder(warehouse_root(spark), "no-clobber"))
     t = _tables(spark, source_dir)
     return pipeline.table_write_no_clobber(store, t.store_products, t.publish_product, "products_once")
 
@@ -388,7 +389,7 @@ def table_write_no_clobber(spark: SparkSession, source_dir: str) -> DataFrame:
 def publish_orders_merge(spark: SparkSession, source_dir: str) -> DataFrame:
     """Publishes early lines and headers, then merges later ones by line id."""
     ensure_checkpoint_dir(spark)
-    store, _ = _run_store(spark, "orders-merge")
+    store, _ = _store(spark)
     t = _tables(spark, source_dir)
     return pipeline.publish_orders_merge(
         store, t.store_sales_order_detail, t.store_sales_order_header
@@ -498,7 +499,7 @@ def customer_segments(spark: SparkSession, source_dir: str) -> DataFrame:
     from cadence.plans import models
 
     t = _tables(spark, source_dir)
-    return models.customer_segments(t.publish_orders, t.header_latest_version)
+    return models.customer_segments(t.publish_orders, t.current_headers("OrderDate", "CustomerID"))
 
 
 def category_classifier(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -513,4 +514,4 @@ def lead_time_model(spark: SparkSession, source_dir: str) -> DataFrame:
     from cadence.plans import models
 
     t = _tables(spark, source_dir)
-    return models.lead_time_model(t.publish_orders, t.product_latest_version).predictions
+    return models.lead_time_model(t.publish_orders, t.current_products("ProductCategoryName")).predictions

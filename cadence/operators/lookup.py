@@ -10,10 +10,9 @@ most of the data through one task:
   one row per (group, key), and the result is re-aggregated by the attributes.
   Because sums distribute over the join, this equals joining every line first,
   including the multiplication of a line by repeated lookup rows.
-* ``attach_attributes``: when each fact row is needed (quantiles, samples), the
-  lookup side is broadcast only after its row count has been measured against
-  a limit; beyond the limit the join shuffles and adaptive execution splits
-  skewed partitions.
+* ``attach_attributes``: when each fact row is needed (quantiles, samples), a plain
+  join; adaptive execution broadcasts a lookup side measured to be small and splits
+  skewed partitions otherwise.
 """
 
 from __future__ import annotations
@@ -25,11 +24,6 @@ from pyspark.sql import functions as F
 
 from cadence.operators.relational import q
 
-# Largest lookup side, in rows, that is broadcast to every task.  A lookup of a
-# few columns at this size stays in the low hundreds of megabytes.
-BROADCAST_ROW_LIMIT = 2_000_000
-
-
 def rollup_via_lookup(
     facts: DataFrame,
     group_keys: Sequence[str],
@@ -56,25 +50,13 @@ def rollup_via_lookup(
     )
 
 
-def bounded_broadcast(df: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``df`` marked for broadcast if it has at most ``row_limit`` rows, else unchanged.
-
-    The count is an exact, cheap pass over the (small) side, so the decision is
-    proven rather than guessed from file sizes.
-    """
-    if df.limit(row_limit + 1).count() <= row_limit:
-        return F.broadcast(df)
-    return df
-
-
 def attach_attributes(
     facts: DataFrame,
     lookup: DataFrame,
     on: str,
     attrs: Sequence[str],
     how: str = "left",
-    row_limit: int = BROADCAST_ROW_LIMIT,
 ) -> DataFrame:
     """Every fact row with the lookup attributes of each lookup row sharing its key."""
     dim = lookup.select(q(on), *[q(a) for a in attrs])
-    return facts.join(bounded_broadcast(dim, row_limit), on=on, how=how)
+    return facts.join(dim, on=on, how=how)

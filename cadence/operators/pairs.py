@@ -6,9 +6,9 @@ A pair (a, b) can be together in at most ``min(n(a), n(b))`` groups, where
 known to be reached by at least ``top`` pairs, only items with ``n >= L`` can
 appear in the answer, and pairs are formed among those candidates alone.
 
-``L`` comes from a seed: the pairs among the ``seed_items`` most frequent
-items (a bounded set, broadcast by construction), whose ``top``-th best count
-is a lower bound of the overall ``top``-th best.  The final count over the
+``L`` comes from a seed: the pairs among the most frequent items, whose
+``top``-th best count is a lower bound of the overall ``top``-th best.  The seed
+starts with ``seed_items`` items and doubles until it has ``top`` pairs.  The final count over the
 candidates is exact, so the result is the exact ranking, ties included.
 """
 
@@ -48,13 +48,17 @@ def top_pairs(
     )
     freq = inc.groupBy("v").agg(F.count(F.lit(1)).alias("n")).checkpoint()
 
-    seed = freq.orderBy(q("n").desc(), q("v")).limit(seed_items).select("v")
-    seed_counts = _pair_counts(inc.join(F.broadcast(seed), "v", "left_semi"))
-    best = (
-        seed_counts.orderBy(q("together").desc()).limit(top).agg(
-            F.count(F.lit(1)).alias("k"), F.min("together").alias("floor")
-        ).first()
-    )
+    items = freq.count()
+    while True:
+        seed = freq.orderBy(q("n").desc(), q("v")).limit(seed_items).select("v")
+        best = (
+            _pair_counts(inc.join(seed, "v", "left_semi")).orderBy(q("together").desc()).limit(top)
+            .agg(F.count(F.lit(1)).alias("k"), F.min("together").alias("floor")).first()
+        )
+        if best["k"] >= top or seed_items >= items:
+            break
+        seed_items *= 2
+    # With fewer than ``top`` pairs in all, every pair is in the answer.
     threshold = int(best["floor"]) if best["k"] >= top else 1
 
     candidates = freq.where(q("n") >= threshold).select("v")

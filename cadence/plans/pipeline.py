@@ -23,6 +23,7 @@ from cadence.operators.relational import q
 from cadence.plans import reports, sales
 from cadence.sources import files
 from cadence.sources.store import TableExistsError, TableStore
+from cadence.sources.versions import current_version
 
 RAW_TABLES = tuple(f"raw_{n}" for n in files.SALES_FILES)
 STORE_TABLES = tuple(f"store_{n}" for n in files.SALES_FILES)
@@ -164,6 +165,7 @@ def report_lines(spark: SparkSession, report_dir: str) -> DataFrame:
     """
     frames = []
     for name in REPORT_FILES:
+        folder = f"{report_dir.rstrip('/')}/{name}"
         raw = (
             spark.read.option("header", True)
             .option("escape", '"')
@@ -171,7 +173,7 @@ def report_lines(spark: SparkSession, report_dir: str) -> DataFrame:
             .option("nullValue", "")
             .option("ignoreLeadingWhiteSpace", False)
             .option("ignoreTrailingWhiteSpace", False)
-            .csv(f"{report_dir.rstrip('/')}/{name}")
+            .csv(f"{folder}/{current_version(spark, folder)}")
         )
         cols = raw.columns + [None] * (3 - len(raw.columns))
         fields = [
@@ -245,9 +247,8 @@ def merge_order_lines(
 
     A line id seen again replaces its row; every line of an order that got a
     newer header version is re-joined to that version.  Rows of untouched
-    orders are carried over as stored.  The merged result is checkpointed to
-    the shared checkpoint folder before the table is replaced, so the write
-    never reads the files it overwrites.
+    orders are carried over as stored.  The merged table is a new version, so the
+    write never touches the files it reads.
     """
     current = store.read(name)
     line_cols = new_lines.columns
@@ -267,7 +268,7 @@ def merge_order_lines(
         all_headers.join(touched, on="SalesOrderID", how="left_semi")
     )
     relinked = _lines_with_headers(relinked_lines, latest).select(*current.columns)
-    merged = kept.select(*current.columns).unionByName(relinked).checkpoint(eager=True)
+    merged = kept.select(*current.columns).unionByName(relinked)
     return store.write(merged, name, "replace")
 
 

@@ -76,14 +76,11 @@ def _outcome(x: str, rule: str, dtype: T.DataType) -> str:
     if rule == "strict":
         if typed_int:
             return f"CASE WHEN {x} IS NULL THEN 'fail' END"
-        value = f"try_cast(try_cast({t} AS decimal(38,10)) AS bigint)"
-        return f"CASE WHEN {x} IS NULL OR NOT coalesce({coerce.is_number_sql(t)} AND {value} IS NOT NULL, false) THEN 'fail' END"
+        return f"CASE WHEN ({coerce.whole_part_sql(t)}) IS NULL THEN 'fail' END"
     if rule == "nullable":
         if typed_int:
             return "CAST(NULL AS string)"
-        exact = f"try_cast({t} AS decimal(38,10))"
-        whole = f"coalesce({coerce.is_number_sql(t)} AND {exact} = floor({exact}), false)"
-        return f"CASE WHEN {x} IS NOT NULL AND NOT {whole} THEN 'fail' END"
+        return f"CASE WHEN {x} IS NOT NULL AND ({coerce.whole_number_sql(t)}) IS NULL THEN 'fail' END"
     if rule in ("order_date", "ship_date"):
         outcome = "'fail'" if rule == "order_date" else "'null'"
         return f"CASE WHEN {x} IS NOT NULL AND ({coerce.date_lenient_sql(t)}) IS NULL THEN {outcome} END"

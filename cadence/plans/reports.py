@@ -393,18 +393,17 @@ def top_customers_by_year(orders: DataFrame, n: int = 10) -> DataFrame:
 def sample_order_lines(orders: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
     """A reproducible Bernoulli sample of the lines, each kept with probability ``fraction``.
 
-    The keep decision is a hash of the line's identity and the seed, not a
-    random stream, so it does not depend on partitioning or task order and the
-    same input and seed always give the same sample.  Strata (order years) are
-    sampled independently by construction.
+    The keep decision is a hash of the line's identity, its number among exact
+    repeats and the seed, not a random stream.  So it does not depend on partitioning
+    or task order, the same input and seed always give the same sample, and repeats
+    are drawn independently.
     """
+    keys = ["SalesOrderDetailID", "ModifiedDate", "ModifiedDate_header", "year", PRICE]
+    counted = _with_year(orders).groupBy(*keys).agg(F.count(F.lit(1)).alias("repeats"))
+    numbered = counted.withColumn("repeat", F.explode(F.sequence(F.lit(1), q("repeats"))))
     identity = F.xxhash64(
-        q("SalesOrderDetailID"), q("ModifiedDate"), q("ModifiedDate_header"), F.lit(seed)
+        q("SalesOrderDetailID"), q("ModifiedDate"), q("ModifiedDate_header"), q("repeat"), F.lit(seed)
     )
     # Uniform in [0, 1) from the low 53 bits of the hash.
     u = F.pmod(identity, F.lit(1 << 53)).cast("double") / float(1 << 53)
-    return (
-        _with_year(orders)
-        .where(u < F.lit(fraction))
-        .select("SalesOrderDetailID", "year", PRICE)
-    )
+    return numbered.where(u < F.lit(fraction)).select("SalesOrderDetailID", "year", PRICE)

@@ -243,3 +243,17 @@ class SalesTables:
     @property
     def product_latest_version(self) -> DataFrame:
         return product_latest_version(self.publish_product)
+
+    def current_headers(self, *columns: str) -> DataFrame:
+        """``header_latest_version`` with only the key, its version date and ``columns``.
+
+        Selecting before the versions are compared keeps other columns out of the
+        scan and the shuffle.
+        """
+        return header_latest_version(
+            self.store_sales_order_header.select("SalesOrderID", "ModifiedDate", *columns)
+        )
+
+    def current_products(self, *columns: str) -> DataFrame:
+        """``product_latest_version`` with only the key, its version date and ``columns``."""
+        return product_latest_version(self.publish_product.select("ProductID", "ModifiedDate", *columns))

@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cadence.sources.versions import new_version
+
 # Texts that mean "missing" in any column of a raw file: the empty string and
 # the usual spellings of NA, NULL and NaN.  Matching is exact and case-sensitive.
 MISSING_TOKENS: tuple[str, ...] = (
@@ -136,8 +138,10 @@ def _plain_decimal(c: Column, dtype: T.DataType) -> Column:
 
 
 def csv_export(df: DataFrame, path: str, single_file: bool = True) -> None:
-    """Write a report as CSV with a header row, replacing older files at ``path``.
+    """Write a report as CSV with a header row; it replaces the older report under ``path``.
 
+    Each report is a version of its own (see ``cadence.sources.versions``), so the
+    older one stays current until the new one is complete.
     NULL is an empty field, quotes are doubled and numbers are plain decimals.
     ``single_file`` writes one part file and is meant for small reports only.
     """
@@ -149,8 +153,7 @@ def csv_export(df: DataFrame, path: str, single_file: bool = True) -> None:
     if single_file:
         out = out.coalesce(1)
     (
-        out.write.mode("overwrite")
-        .option("header", True)
+        out.write.option("header", True)
         .option("escape", '"')
         .option("encoding", "UTF-8")
         .option("nullValue", "")
@@ -158,5 +161,5 @@ def csv_export(df: DataFrame, path: str, single_file: bool = True) -> None:
         # The writer trims blanks by default; text must round-trip exactly.
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
-        .csv(path)
+        .csv(f"{path}/{new_version(df.sparkSession, path)}")
     )

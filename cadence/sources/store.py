@@ -1,11 +1,11 @@
 """Stored tables: named Parquet tables under one root location.
 
-A ``TableStore`` maps a logical table name to ``<root>/<name>`` and registers
-it in the session catalog, in a database of its own (so two stores never
-shadow each other's tables).  Three write modes are offered, matching what a
-batch refresh needs:
+A ``TableStore`` keeps each table under ``<root>/<name>``, one folder per version, and
+registers the current version as a view in a database of the session catalog.  Three
+write modes are offered, matching what a batch refresh needs:
 
-* ``replace``: the new rows replace the whole table (an older one included);
+* ``replace``: the new rows become the whole table once they are all written; if the
+  write fails, the older table stays, and its readers are never disturbed;
 * ``append``: rows are added, matched to the table's columns by name; columns
   the new rows lack are padded with NULL and the table keeps its schema;
 * ``fail``: the table is written only if the name is not in use yet, and an
@@ -28,6 +28,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cadence.sources.versions import current_version, new_version
+
 MODES = ("replace", "append", "fail")
 
 Buckets = tuple[int, Sequence[str]]
@@ -50,38 +52,47 @@ class TableStore:
     def qualified(self, name: str) -> str:
         return f"`{self.database}`.`{name}`"
 
-    def _catalogued(self, name: str) -> bool:
-        return self.spark.catalog.tableExists(self.qualified(name))
+    def _version_table(self, name: str, version: str) -> str:
+        return self.qualified(f"{name}_{version}")
 
-    def _on_disk(self, name: str) -> bool:
+    def exists(self, name: str) -> bool:
+        """True when a readable table is stored under ``name``."""
+        if current_version(self.spark, self.location(name)):
+            return True
         try:
             self.spark.read.parquet(self.location(name)).schema
             return True
         except AnalysisException:
             return False
 
-    def exists(self, name: str) -> bool:
-        """True when a readable table is stored under ``name``."""
-        return self._catalogued(name) or self._on_disk(name)
-
     def read(self, name: str) -> DataFrame:
-        """The whole stored table, with the types (and bucketing) it was stored with."""
-        if self._catalogued(name):
-            self.spark.catalog.refreshTable(self.qualified(name))
-            return self.spark.table(self.qualified(name))
-        return self.spark.read.parquet(self.location(name))
-
-    def _writer(self, df: DataFrame, name: str, buckets: Buckets | None):
+        """The whole stored table, with the types (and bucketing) it was stored with.
+
+        A table that other jobs fill folder by folder has no versions and is read
+        from its location.
+        """
+        version = current_version(self.spark, self.location(name))
+        if not version:
+            return self.spark.read.parquet(self.location(name))
+        table = self._version_table(name, version)
+        if not self.spark.catalog.tableExists(table):
+            return self.spark.read.parquet(f"{self.location(name)}/{version}")
+        self.spark.catalog.refreshTable(table)
+        return self.spark.table(table)
+
+    def _save(self, df: DataFrame, name: str, version: str, mode: str, buckets: Buckets | None) -> None:
         if buckets:
             count, cols = buckets
             # Hash-partitioning on the bucket key into exactly ``count``
             # partitions puts each bucket in one task, so every bucket is one
             # file instead of one file per task and bucket.
             df = df.repartition(count, *cols)
-        writer = df.write.format("parquet").option("path", self.location(name))
+        writer = df.write.format("parquet").option("path", f"{self.location(name)}/{version}")
         if buckets:
             writer = writer.bucketBy(count, *cols).sortBy(*cols)
-        return writer
+        table = self._version_table(name, version)
+        writer.mode(mode).saveAsTable(table)
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(name)} AS SELECT * FROM {table}")
 
     def write(
         self, df: DataFrame, name: str, mode: str = "replace", buckets: Buckets | None = None
@@ -89,18 +100,17 @@ class TableStore:
         """Store ``df`` under ``name`` and return the stored table read back."""
         if mode not in MODES:
             raise ValueError(f"unknown write mode {mode!r}; expected one of {MODES}")
-        q = self.qualified(name)
-        if mode == "fail":
-            if self.exists(name):
-                raise TableExistsError(f"table {name} already exists")
-            self._writer(df, name, buckets).mode("errorifexists").saveAsTable(q)
-        elif mode == "append" and self.exists(name):
-            if not self._catalogued(name):
-                self.spark.sql(f"CREATE TABLE {q} USING parquet LOCATION '{self.location(name)}'")
-            aligned = df.select(*self._aligned(df, name))
-            self._writer(aligned, name, buckets).mode("append").saveAsTable(q)
+        folder = self.location(name)
+        if mode == "fail" and self.exists(name):
+            raise TableExistsError(f"table {name} already exists")
+        version = current_version(self.spark, folder) if mode == "append" else None
+        if version:
+            table = self._version_table(name, version)
+            if not self.spark.catalog.tableExists(table):
+                self.spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{folder}/{version}'")
+            self._save(df.select(*self._aligned(df, name)), name, version, "append", buckets)
         else:
-            self._writer(df, name, buckets).mode("overwrite").saveAsTable(q)
+            self._save(df, name, new_version(self.spark, folder), "errorifexists", buckets)
         return self.read(name)
 
     def _aligned(self, df: DataFrame, name: str) -> list:

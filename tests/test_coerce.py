@@ -20,18 +20,23 @@ def test_strict_integer_truncates_toward_zero(spark):
     assert _cast(spark, ["7", "7.0", "-1.9", "1e3", "+5"], coerce.cast_int_strict) == [7, 7, -1, 1000, 5]
 
 
-@pytest.mark.parametrize("bad", [None, "x", "1,234", "12.5.0", " 7"])
+def test_integers_are_cut_not_rounded(spark):
+    values = ["-1.99999999999999999999", "0.99999999999999999999", ".9", "-.5", "9223372036854775807.9", "3."]
+    assert _cast(spark, values, coerce.cast_int_strict) == [-1, 0, 0, 0, 9223372036854775807, 3]
+
+
+@pytest.mark.parametrize("bad", [None, "x", "100000000000000000000", "1,234", "12.5.0", " 7"])
 def test_strict_integer_fails_on_missing_or_junk(spark, bad):
     with pytest.raises(PySparkException):
         _cast(spark, ["1", bad], coerce.cast_int_strict)
 
 
 def test_nullable_integer_keeps_null_and_whole_numbers(spark):
-    assert _cast(spark, ["274.0", None, "290"], coerce.cast_int_nullable) == [274, None, 290]
+    assert _cast(spark, ["274.0", None, "290", "2.9e2"], coerce.cast_int_nullable) == [274, None, 290, 290]
 
 
-@pytest.mark.parametrize("bad", ["274.5", "x"])
-def test_nullable_integer_fails_on_fraction_or_junk(spark, bad):
+@pytest.mark.parametrize("bad", ["274.5", "274.00000000000000000001", "x", "100000000000000000000"])
+def test_nullable_integer_fails_on_fraction_junk_or_excess(spark, bad):
     with pytest.raises(PySparkException):
         _cast(spark, [bad], coerce.cast_int_nullable)
 

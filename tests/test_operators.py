@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import contextlib
-import io
 import itertools
 import random
 from collections import Counter, defaultdict
@@ -101,19 +99,6 @@ def test_top_pairs_match_brute_force(spark):
     assert got == [(i + 1, a, b, n) for i, ((a, b), n) in enumerate(ranked)]
 
 
-def _logical_plan(df) -> str:
-    out = io.StringIO()
-    with contextlib.redirect_stdout(out):
-        df.explain(True)
-    return out.getvalue()
-
-
-def test_bounded_broadcast_only_below_the_limit(spark):
-    small = spark.range(5)
-    assert "strategy=broadcast" in _logical_plan(lookup.bounded_broadcast(small, 10))
-    assert "strategy=broadcast" not in _logical_plan(lookup.bounded_broadcast(small, 3))
-
-
 def test_histogram_median_and_quantiles_match_sorting(spark):
     import math
 

@@ -68,3 +68,8 @@ def test_header_join_is_not_forced_to_broadcast(spark):
     with contextlib.redirect_stdout(out):
         SalesTables.read(spark, data_dir("odd")).publish_orders.explain(True)
     assert "strategy=broadcast" not in out.getvalue()
+
+
+def test_current_header_reports_read_only_their_columns(spark):
+    plan = _plan(jobs.freight_by_year(spark, data_dir("odd")))
+    assert "Freight" in plan and "Comment" not in plan

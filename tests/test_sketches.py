@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from cadence import jobs
+from cadence.plans import reports
 
 from tables import data_dir
 
@@ -96,3 +97,12 @@ def test_bundles_match_union_find(spark):
     expected = {p: (min(ms), len(ms)) for ms in members.values() for p in ms}
     got = {r.ProductID: (r.component_id, r.component_size) for r in jobs.product_bundle_components(spark, folder).collect()}
     assert got == expected
+
+
+def test_exact_repeats_are_sampled_independently(spark):
+    line = spark.range(20_000).selectExpr(
+        "1L AS SalesOrderDetailID", "timestamp_ntz'2021-05-01' AS ModifiedDate",
+        "timestamp_ntz'2021-05-01' AS ModifiedDate_header", "timestamp_ntz'2021-05-01' AS OrderDate",
+        "cast(5 AS decimal(19,4)) AS TotalLineExtendedPrice",
+    )
+    assert 130 < reports.sample_order_lines(line).count() < 270

@@ -22,6 +22,25 @@ def test_replace_replaces(spark, store):
     assert store.write(spark.range(3), "t", "replace").count() == 3
 
 
+def test_failed_replace_leaves_the_older_table(spark, store):
+    store.write(spark.range(5), "t", "replace")
+    with pytest.raises(Exception, match="made-up failure"):
+        store.write(spark.range(3).select(F.raise_error(F.lit("made-up failure")).alias("id")), "t", "replace")
+    assert store.read("t").count() == 5
+    assert spark.table(store.qualified("t")).count() == 5
+
+
+def test_older_contents_can_be_read_after_a_replace(spark, store):
+    older = store.write(spark.range(5), "t", "replace")
+    store.write(spark.range(3).selectExpr("id AS other"), "t", "replace")
+    assert older.count() == 5 and spark.table(store.qualified("t")).columns == ["other"]
+
+
+def test_a_new_session_finds_stored_tables(spark, store):
+    store.write(spark.range(5), "t", "replace")
+    assert TableStore(spark, store.root, "another_catalog").read("t").count() == 5
+
+
 def test_append_pads_missing_columns_and_keeps_schema(spark, store):
     first = spark.createDataFrame([(1, "a", "x")], "id bigint, name string, note string")
     store.write(first, "t", "replace")
