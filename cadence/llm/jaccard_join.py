@@ -13,10 +13,13 @@ of a set are taken in ascending order, and
 
 Documents with equal sets are one class from the start.  In each group of
 candidates every class is first compared with the one that shares most with the
-others; only classes that are still in different components are then compared with
-each other, so a group of near copies costs about as many comparisons as it has
+others.  Groups that still hold several components after that are searched by
+differences: two sets that are similar, but not both similar to a third, must differ
+from the third in the same n-grams to about one half.  So every member is compared
+with one centre, and only members whose rarest differences from it agree are compared
+with each other.  A group of near copies costs about as many comparisons as it has
 members, and no link between components is missed.  Pairs are left out early only
-where their prefixes, or the n-grams that no other compared set has, prove that they
+where their prefixes, or n-grams that no other compared set has, prove that they
 differ too much.
 
 Texts without words have an empty set and link with nothing.  Null ids are allowed
@@ -33,6 +36,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadence.llm.common import read_table, stored, work_folder
+from cadence.llm.hash_filter import hash_filter, passes
 from cadence.llm.words import mix, windows, word_hashes
 from cadence.operators.graph import connected_components
 
@@ -40,6 +44,8 @@ from cadence.operators.graph import connected_components
 # data the bound rises so that at most FREQUENT_MOST n-grams (32 MB) are frequent.
 FREQUENT_LEAST = 4
 FREQUENT_MOST = 1 << 22
+# Unsettled groups of up to this many members compare all pairs at once, without a centre.
+PAIRED = 4
 
 
 def missing(size, percent: int):
@@ -188,20 +194,112 @@ def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def _own_grams(sets: DataFrame) -> DataFrame:
-    """``(node, own)``: how many n-grams of each set no other of ``sets`` has."""
+def _alone(sets: DataFrame, percent: int) -> DataFrame:
+    """The sets with so many n-grams that no other of ``sets`` has that none is similar."""
     single = (
-        sets.select("node", F.explode("grams").alias("gram"))
-        .groupBy("gram").agg(F.min("node").alias("node"), F.count(F.lit(1)).alias("n")).where("n = 1")
+        sets.select("node.mark", F.explode("grams").alias("gram"))
+        .groupBy("gram").agg(F.min("mark").alias("mark"), F.count(F.lit(1)).alias("n")).where("n = 1")
+    )
+    own = single.groupBy("mark").agg(F.count(F.lit(1)).alias("own"))
+    return (
+        sets.select("node", "node.mark").join(own, "mark")
+        .where(f"own > node.size * {100 - percent} div 100").select("node")
     )
-    counts = single.groupBy("node").agg(F.count(F.lit(1)).alias("own"))
-    return sets.select("node").join(counts, "node", "left").select("node", F.coalesce("own", F.lit(0)).alias("own"))
 
 
 def _could_match(percent: int) -> str:
     return f"100 * least(a.size, b.size) >= {percent} * greatest(a.size, b.size)"
 
 
+def _centres(apart: DataFrame, links: DataFrame) -> DataFrame:
+    """``(node, component, centre)``: members of groups, each with its group's centre.
+
+    The centre stands for the group's largest component, the one of the smallest sets
+    among equals: it is the set there with the most links.  Groups with the same
+    largest component share it.
+    """
+    linked = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(
+        F.count(F.lit(1)).alias("links")
+    )
+    hearts = apart.select("component", "node").distinct().join(linked, "node", "left").groupBy("component").agg(
+        F.min(F.struct(-F.coalesce("links", F.lit(0)), "node")).getField("node").alias("centre")
+    )
+    largest = (
+        apart.groupBy("signature", "component").count()
+        .groupBy("signature").agg(F.min(F.struct(-F.col("count"), "component")).getField("component").alias("component"))
+    )
+    centres = largest.join(hearts, "component").select("signature", "centre")
+    return apart.join(centres, "signature").select("node", "component", "centre").distinct()
+
+
+def _differences(centred: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Adds to ``centred`` the n-grams in which each set and its centre differ.
+
+    ``far`` tells that the two are not similar.
+    """
+    centres = sets.select(F.col("node").alias("centre"), F.col("grams").alias("centre_grams"))
+    return centred.join(sets, "node").join(centres, "centre").select(
+        "node", "component", "centre",
+        F.concat(F.array_except("grams", "centre_grams"), F.array_except("centre_grams", "grams")).alias("differs"),
+    ).withColumn(
+        "far", F.expr(f"{100 + percent} * size(differs) > {100 - percent} * (node.size + centre.size)")
+    )
+
+
+def _agreeing(differences: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``(a, b)`` of different components that may be similar, by their differences.
+
+    Similar sets ``x`` and ``y`` differ in at most ``(100 - p) / (100 + p)`` of their
+    joint size, and that is what their differences from the centre do not share.  If
+    ``y`` is far from the centre, more than ``p / (100 + p)`` of the differences of
+    ``x`` are shared.  Both lists are put in the same order, rarest first, so the
+    shared ones cannot all come after the first few of either list.
+    """
+    each = differences.select("centre", "node", F.explode("differs").alias("gram"))
+    often = each.groupBy("centre", "gram").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    known = each.join(often, ["centre", "gram"]).groupBy("centre", "node").agg(
+        F.sort_array(F.collect_list(F.struct("n", "gram"))).alias("known")
+    )
+    most = f"node.size * {100 - percent} div {percent}"  # by which a similar set can differ
+    half = f"total - total * {percent} div {100 + percent}"
+    sides = differences.select("centre", "node", "component", "far", F.size("differs").alias("total")).join(
+        known, ["centre", "node"]
+    ).withColumn("common", F.size("known"))
+
+    def first(length: str, side: str) -> DataFrame:
+        # Differences that nobody shares come before the known ones.
+        reach = f"cast(greatest(0, {length} - (total - common)) as int)"
+        return sides.select(
+            "centre", F.expr(f"explode(slice(known, 1, {reach}).gram)").alias("gram"),
+            F.struct("node", "component", "far", "total", "common").alias(side),
+        )
+
+    x = first(f"if(far, least({half}, {most} div 2 + 1), {half})", "x")
+    y = first(f"{most} + 1", "y").where("y.far")
+    unshared = "(x.total + y.total - 2 * least(x.common, y.common))"
+    return (
+        x.join(y, ["centre", "gram"]).where("x.component != y.component")
+        .where("not x.far or struct(x.total, x.node) < struct(y.total, y.node)")
+        .where(f"{100 + percent} * {unshared} <= {100 - percent} * (x.node.size + y.node.size)")
+        .select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b"))
+        .where(_could_match(percent)).distinct()
+    )
+
+
+def _texts_of(docs: DataFrame, owners: DataFrame) -> DataFrame:
+    """``(doc_id, text)`` of at least the documents in ``owners``, picked where they are read."""
+    wanted = docs.sparkSession.sparkContext.broadcast(
+        hash_filter(owners.select(F.xxhash64("doc_id").alias("id")), "id")
+    )
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            kept = passes(wanted.value, batch.column(2).to_numpy().view(np.uint64))
+            yield batch.select([0, 1]).filter(pa.array(kept))
+
+    return docs.select("doc_id", "text", F.xxhash64("doc_id")).mapInArrow(pick, "doc_id long, text string")
+
+
 def jaccard_components(
     docs: DataFrame, folder: str, n: int = 3, percent: int = 90
 ) -> DataFrame:
@@ -232,72 +330,56 @@ def jaccard_components(
         f"{folder}/prefixes",
     )
 
-    def compare(pairs: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
-        """The links among ``pairs``, and the whole sets of the plausible ones."""
-        left = stored(_plausible(pairs, prefixes, percent), f"{folder}/{name}-pairs")
-        nodes = left.select(F.col("a").alias("node")).union(left.select("b")).distinct()
-        owners = prefixes.join(nodes, "node", "left_semi").select("doc_id").distinct()
-        texts = docs.select("doc_id", "text").join(
-            owners.withColumnRenamed("doc_id", "owner"), F.expr("doc_id <=> owner"), "left_semi"
-        )
-        sets = stored(
-            fingerprints(texts, n, percent, whole=True)
+    def whole_sets(nodes: DataFrame, name: str) -> DataFrame:
+        owners = prefixes.select("node", "doc_id").join(nodes, "node", "left_semi")
+        return stored(
+            fingerprints(_texts_of(docs, owners), n, percent, whole=True)
             .select(F.struct("size", "mark").alias("node"), "grams")
             .join(nodes, "node", "left_semi")
             .groupBy("node").agg(F.first("grams").alias("grams")),
-            f"{folder}/{name}-sets",
+            f"{folder}/{name}",
         )
-        return stored(_similar(left, sets, percent), f"{folder}/{name}-links"), sets
-
-    ordered = F.least("node", "lead").alias("a"), F.greatest("node", "lead").alias("b")
-    first = members.where("node != lead").select(*ordered).where(_could_match(percent)).distinct()
-    links, sets = compare(first, "lead")
-    labels = _components(links)
-
-    own = stored(_own_grams(sets), f"{folder}/own-grams")
 
-    def unsettled(labels: DataFrame, name: str) -> DataFrame:
-        """Members of candidate groups that still hold several components."""
-        placed = members.join(labels, "node", "left").select(
-            "signature", "node", "lead", F.coalesce("component", "node").alias("component")
-        )
-        split = placed.groupBy("signature").agg(
-            F.min("component").alias("low"), F.max("component").alias("high")
-        ).where("low < high").select("signature")
-        return stored(
-            placed.join(split, "signature", "left_semi").join(own, "node", "left"), f"{folder}/{name}"
-        )
-
-    # The member with the fewest n-grams of its own is closest to all near copies.
-    apart = unsettled(labels, "apart")
-    central = apart.where("own is not null").groupBy("signature").agg(
-        F.min(F.struct("own", "node", "component")).alias("core")
-    )
-    second = (
-        apart.join(central, "signature").where("component != core.component and node != lead")
-        .select(F.least("node", "core.node").alias("a"), F.greatest("node", "core.node").alias("b"))
+    first = (
+        members.where("node != lead").select(F.least("node", "lead").alias("a"), F.greatest("node", "lead").alias("b"))
         .where(_could_match(percent)).distinct()
     )
-    links = links.unionByName(compare(second, "core")[0])
+    pairs = stored(_plausible(first, prefixes, percent), f"{folder}/lead-pairs")
+    sets = whole_sets(_ends(pairs), "lead-sets")
+    links = stored(_similar(pairs, sets, percent), f"{folder}/lead-links")
     labels = _components(links)
 
-    # What is still apart is compared with each other, unless it is proven to differ.
-    apart = unsettled(labels, "still-apart")
-    a = apart.select(
-        "signature", "lead", F.col("node").alias("a"), F.col("component").alias("a_in"), F.col("own").alias("a_own")
-    )
-    b = apart.select(
-        "signature", F.col("node").alias("b"), F.col("component").alias("b_in"), F.col("own").alias("b_own")
+    # Members of candidate groups that still hold several components.
+    placed = members.join(labels, "node", "left").select(
+        "signature", "node", "lead", F.coalesce("component", "node").alias("component")
     )
-    # b lacks what only a has, and so much more as a is larger; likewise the other way.
-    apart_by = "coalesce(greatest(a_own, b_own + a.size - b.size), 0)"
+    split = placed.groupBy("signature").agg(
+        F.min("component").alias("low"), F.max("component").alias("high"), F.count(F.lit(1)).alias("members")
+    ).where("low < high").select("signature", "members")
+    apart = stored(placed.join(split, "signature"), f"{folder}/apart")
+
+    few = apart.where(F.col("members") <= PAIRED)
+    a = few.select("signature", "lead", F.col("node").alias("a"), F.col("component").alias("a_in"))
+    b = few.select("signature", F.col("node").alias("b"), F.col("component").alias("b_in"))
     rest = (
         a.join(b, "signature").where("a < b and a_in != b_in and a != lead and b != lead")
-        .where(_could_match(percent))
-        .where(f"100 * (a.size - {apart_by}) >= {percent} * (b.size + {apart_by})")
-        .select("a", "b").distinct()
+        .where(_could_match(percent)).select("a", "b").distinct()
+    )
+    pairs = stored(_plausible(rest, prefixes, percent), f"{folder}/other-pairs")
+    centred = stored(_centres(apart.where(F.col("members") > PAIRED), links), f"{folder}/centred")
+    nodes = _ends(pairs).union(centred.select("node")).union(centred.select("centre")).distinct()
+    sets = sets.unionByName(whole_sets(nodes.join(sets, "node", "left_anti"), "other-sets"))
+    alone = stored(_alone(sets, percent), f"{folder}/alone")
+    differences = stored(
+        _differences(centred.join(alone, "node", "left_anti"), sets, percent), f"{folder}/differences"
+    )
+    near = differences.where("not far and node != centre").select(
+        F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b")
+    )
+    agreeing = stored(_agreeing(differences, percent), f"{folder}/agreeing")
+    more = stored(
+        _similar(pairs.union(agreeing).distinct(), sets, percent).union(near).distinct(), f"{folder}/other-links"
     )
-    more, _ = compare(rest, "other")
     if not more.isEmpty():
         labels = _components(links.unionByName(more))
 
@@ -320,6 +402,10 @@ def jaccard_components(
     )
 
 
+def _ends(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
+
+
 def _components(links: DataFrame) -> DataFrame:
     """``(node, component)`` for every node that has a link."""
     ends = links.select(F.col("a").alias("hub"), F.col("b").alias("node")).union(

@@ -133,6 +133,34 @@ def test_jaccard_components_match_brute_force(spark, documents, n, percent):
     assert found == {d: (len(s), parent[d]) for d, s in sets.items()}
 
 
+@pytest.mark.parametrize("percent", [70, 90])
+def test_links_within_a_large_group_of_near_copies(spark, percent):
+    """Made-up copies of one text, with edits that some of them share, and unlike its centre."""
+    random = np.random.default_rng(percent)
+    base = [f"w{i}" for i in range(80)]
+    texts = []
+    for _ in range(40):
+        family = list(base)
+        for at in random.choice(80, random.integers(0, 9), replace=False):
+            family[at] = f"x{random.integers(30)}"
+        for _ in range(random.integers(1, 7)):
+            own = list(family)
+            for at in random.choice(80, random.integers(0, 4), replace=False):
+                own[at] = f"y{random.integers(30)}"
+            texts.append(" ".join(own[random.integers(0, 4):]))
+    sets = [{tuple(w[i : i + 3]) for i in range(len(w) - 2)} for w in map(str.split, texts)]
+    parent = list(range(len(sets)))
+    for _ in range(12):
+        for a, one in enumerate(sets):
+            for b in range(a):
+                if 100 * len(one & sets[b]) >= percent * len(one | sets[b]):
+                    parent[a] = parent[b] = min(parent[a], parent[b])
+    docs = stored(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), f"{work_folder(spark, 'near')}/in")
+    found = jaccard_join.jaccard_components(docs, work_folder(spark, "near"), 3, percent).collect()
+    assert {r.doc_id: r.component_id for r in found} == dict(enumerate(parent))
+    assert len(set(parent)) > 1
+
+
 def test_changed_numbers_and_names_still_match(spark):
     """Questions are made up; the second is the first with other values."""
     item = [(1, "Today Anna buys 12 red apples and 7 pears for Tom after she has walked for 3 hours.")]
