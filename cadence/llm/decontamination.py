@@ -5,7 +5,8 @@ placeholders, punctuation and case are dropped.  Windows of template words of th
 documents are hash-joined with those of the benchmark.  A document holds an item if
 it has at least ``share`` of the item's windows and the placeholders are filled
 consistently: the same value of the item always stands for the same value of the
-document.
+document.  Where windows repeat, every place a copy may start from is judged by the
+values found there, and the best one counts.
 
 Items with fewer words than a window can't be told from chance and match nothing;
 null and empty texts hold no windows.  Repeated items are reported under each id.
@@ -111,6 +112,68 @@ def template_windows(table: DataFrame, key: str, size: int, wanted: np.ndarray |
     )
 
 
+def consistency(here: list[list], there: list[list], share: float) -> float:
+    """The best share of an item's values that a copy in one document fills consistently.
+
+    ``here`` and ``there`` hold, for each common window, its ``(place, slots)`` in the item
+    and in the document.  A copy is told by the offset between the two; words added or left
+    out shift its later windows, so each window of the item takes the place nearest to the
+    expected one.  Windows further off than the copy reaches count only where the nearer
+    ones are too few.
+    """
+    item = [(w, place, slots) for w, spots in enumerate(here) for place, slots in spots]
+    found = sorted((w, place, slots) for w, spots in enumerate(there) for place, slots in spots)
+    owner, place = (np.array([x[i] for x in item]) for i in (0, 1))
+    in_window, at = (np.array([x[i] for x in found]) for i in (0, 1))
+    filled = np.array([x[2] for x in found])
+    values = np.array([x[2] for x in item])
+    spot, slot = np.nonzero(values)
+    if not len(spot):
+        return 1.0
+    order = np.argsort(values[spot, slot], kind="stable")
+    spot, slot = spot[order], slot[order]
+    groups = np.flatnonzero(np.diff(values[spot, slot], prepend=values[spot[0], slot[0]] - 1))
+    low, high = np.searchsorted(in_window, owner), np.searchsorted(in_window, owner, "right")
+    # Offsets that more windows agree on come first.  The last one lies before the
+    # document, where every window takes its first place.
+    base, length = int(at.min()), int(place.max()) + 1
+    votes = np.zeros(int(at.max()) - base + length + 1, np.int64)
+    for i, start, end in zip(place, low, high):
+        votes[at[start:end] - base - i + length] += 1
+    offsets = np.flatnonzero(votes)
+    offsets = [*(offsets[np.argsort(-votes[offsets], kind="stable")] + base - length), base - length]
+    step = int(at.max()) + 2 * length + 2
+    keys = in_window * step + at + length
+    best, least, most = 0.0, np.iinfo(np.int64).min, np.iinfo(np.int64).max
+    many = max(1, 1_000_000 // len(spot))
+    for first in range(0, len(offsets), many):
+        want = np.array(offsets[first : first + many])[:, None] + place
+        after = np.searchsorted(keys, owner * step + want + length)
+        left, right = np.clip(after - 1, low, high - 1), np.clip(after, low, high - 1)
+        near = np.where(np.abs(at[left] - want) <= np.abs(at[right] - want), left, right)
+        away = np.abs(at[near] - want)
+        for reach in (0, length // 2, most):
+            inside = away <= reach
+            # The windows of an item are numbered from 0 without gaps.
+            covered = np.zeros((len(want), len(here)), bool)
+            rows, columns = np.nonzero(inside)
+            covered[rows, owner[columns]] = True
+            enough = covered.sum(1) >= share
+            if reach == most:
+                enough[:] = True
+            if not enough.any():
+                continue
+            got, counts = filled[near[enough][:, spot], slot], inside[enough][:, spot]
+            lowest = np.minimum.reduceat(np.where(counts, got, most), groups, axis=1)
+            highest = np.maximum.reduceat(np.where(counts, got, least), groups, axis=1)
+            used = np.logical_or.reduceat(counts, groups, axis=1)
+            same = (used & (lowest == highest)).sum(1) / np.maximum(used.sum(1), 1)
+            best = max(best, float(np.where(used.any(1), same, 1.0).max()))
+            if best == 1:
+                return best
+    return best
+
+
 def contaminated(
     docs: DataFrame, benchmark: DataFrame, folder: str, size: int = WINDOW, share: float = SHARE
 ) -> DataFrame:
@@ -118,33 +181,38 @@ def contaminated(
     items = stored(template_windows(benchmark, "item_id", size), f"{folder}/items")
     totals = items.groupBy("item_id").agg(F.countDistinct("window").alias("item_windows"))
     found = template_windows(docs, "doc_id", size, hash_filter(items, "window"))
-    # A window repeated in a document counts once; its first place tells the slot values.
-    found = found.groupBy("doc_id", "window").agg(F.min(F.struct("place", "slots")).alias("there"))
+    spots = F.collect_list(F.struct("place", "slots"))
     pairs = stored(
-        found.join(items.withColumnRenamed("slots", "item_slots"), "window")
-        .select("doc_id", "item_id", "window", "item_slots", F.col("there.slots").alias("slots")),
+        found.groupBy("doc_id", "window").agg(spots.alias("there"))
+        .join(items.groupBy("item_id", "window").agg(spots.alias("here")), "window")
+        .select("doc_id", "item_id", "here", "there"),
         f"{folder}/pairs",
     )
-    matched = pairs.groupBy("doc_id", "item_id").agg(F.countDistinct("window").alias("matched"))
+    matched = pairs.groupBy("doc_id", "item_id").agg(F.count(F.lit(1)).alias("matched"))
     enough = stored(
         matched.join(totals, "item_id").where(F.col("matched") >= share * F.col("item_windows")),
         f"{folder}/enough",
     )
-    fills = (
-        pairs.join(enough.select("doc_id", "item_id"), ["doc_id", "item_id"], "left_semi")
-        .select("doc_id", "item_id", F.explode(F.arrays_zip("item_slots", "slots")).alias("slot"))
-        .where("slot.item_slots != 0")
-    )
-    consistent = (
-        fills.groupBy("doc_id", "item_id", "slot.item_slots").agg(
-            (F.min("slot.slots") == F.max("slot.slots")).alias("same")
-        ).groupBy("doc_id", "item_id").agg(F.avg(F.col("same").cast("double")).alias("consistent"))
-    )
+
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            best = []
+            for total, spots in zip(batch.column(3).to_pylist(), batch.column(4)):
+                here, there = (
+                    [[(s["place"], s["slots"]) for s in w[side]] for w in spots.as_py()] for side in ("here", "there")
+                )
+                best.append(consistency(here, there, share * total))
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns[:4], pa.array(best, pa.float64())],
+                ["doc_id", "item_id", "matched", "item_windows", "consistent"],
+            )
+
     return (
-        enough.join(consistent, ["doc_id", "item_id"], "left")
-        .withColumn("consistent", F.coalesce("consistent", F.lit(1.0)))
+        pairs.join(enough, ["doc_id", "item_id"])
+        .groupBy("doc_id", "item_id", "matched", "item_windows")
+        .agg(F.collect_list(F.struct("here", "there")).alias("spots"))
+        .mapInArrow(judge, "doc_id long, item_id long, matched long, item_windows long, consistent double")
         .where(F.col("consistent") >= share)
-        .select("doc_id", "item_id", "matched", "item_windows", "consistent")
     )
 
 

@@ -171,6 +171,23 @@ def test_changed_numbers_and_names_still_match(spark):
     assert [r.doc_id for r in found] == [1]
 
 
+def test_each_copy_of_a_question_is_judged_by_its_own_values(spark):
+    """Made-up questions; similar ones with other values stand before, and one repeats its own pattern."""
+    asked = "A farmer sells {} eggs and {} hens at the market and then walks {} miles back to the old farm."
+    weeks = "week 1 sales were 5 units, week 2 sales were 7 units, week 3 sales were 9 units"
+    items = [(1, asked.format(12, 7, 3)), (2, weeks)]
+    copy, changed = asked.format(12, 7, 3), asked.format(5, 8, 9)
+    similar = asked.format(4, 4, 4)
+    docs = [
+        (1, f"{similar} {copy}"), (2, f"{similar} {similar} {changed} {similar}"), (3, f"See: {weeks}."),
+        (4, f"{similar} {copy.replace('the old', 'the very old')}"),
+    ]
+    found = decontamination.contaminated(
+        spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"), work_folder(spark, "leaks")
+    ).collect()
+    assert {(r.doc_id, r.item_id): r.consistent for r in found} == {(1, 1): 1, (2, 1): 1, (3, 2): 1, (4, 1): 1}
+
+
 @given(st.lists(st.integers(0, 300), min_size=1, max_size=500))
 def test_huffman_round_trip(ids):
     ids = np.array(ids)
