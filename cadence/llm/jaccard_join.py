@@ -88,9 +88,9 @@ def fingerprints(docs: DataFrame, n: int, percent: int, whole: bool = False) ->
                 size = np.array([len(s) for s in sets], np.int64)
                 mark = np.array([mix(s.view(np.uint64) + np.uint64(1)).sum(dtype=np.uint64) for s in sets], np.uint64)
                 if not whole:
-                    # A set that may lack no member has only equal ones as partners.
-                    spare = missing(size, percent)
-                    sets = [s[: 5 * m // 2 + 3] if m else s[:0] for s, m in zip(sets, spare)]
+                    # Where even one more member is too much, only equal sets are partners.
+                    reach = np.where(100 * size >= percent * (size + 1), 5 * missing(size, percent) // 2 + 3, 0)
+                    sets = [s[:m] for s, m in zip(sets, reach)]
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), pa.array(size), pa.array(mark.view(np.int64)), _lists(sets)],
                     ["doc_id", "size", "mark", "grams"],

@@ -133,6 +133,15 @@ def test_jaccard_components_match_brute_force(spark, documents, n, percent):
     assert found == {d: (len(s), parent[d]) for d, s in sets.items()}
 
 
+@pytest.mark.parametrize("n, percent, length", [(3, 90, 11), (5, 80, 8), (5, 80, 9)])
+def test_short_text_links_with_its_copy_of_one_word_more(spark, n, percent, length):
+    """Made-up texts of different words, each with a longer copy."""
+    texts = [" ".join(f"{t}w{i}" for i in range(length + more)) for t in range(20) for more in (0, 1)]
+    docs = stored(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), f"{work_folder(spark, 'short')}/in")
+    found = jaccard_join.jaccard_components(docs, work_folder(spark, "short"), n, percent).collect()
+    assert {r.doc_id: r.component_id for r in found} == {i: i - i % 2 for i in range(40)}
+
+
 @pytest.mark.parametrize("percent", [70, 90])
 def test_links_within_a_large_group_of_near_copies(spark, percent):
     """Made-up copies of one text, with edits that some of them share, and unlike its centre."""
