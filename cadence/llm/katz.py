@@ -1,8 +1,8 @@
 """Scores texts with a Katz back-off model of word pairs.
 
 Counts of words and word pairs are gathered from all training texts.  Good-Turing
-discounts take mass from rarely seen pairs; pairs seen once are left to the back-off,
-and each word's back-off weight makes its follow-up probabilities sum to one exactly.
+discounts take mass from rarely seen pairs, also from those seen once, and each word's
+back-off weight makes its follow-up probabilities sum to one exactly.
 
 The model is kept in two stored tables: words with ``log10`` probability and back-off
 weight, and pairs with what they change about the backed-off value.  Scoring adds up
@@ -22,8 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from cadence.llm.common import read_table, stored, work_folder
-from cadence.llm.hash_filter import hash_filter, passes
+from cadence.llm.common import read_table, remove, stored, work_folder
 from cadence.llm.words import windows, word_hashes
 
 CACHED = 1 << 18
@@ -51,12 +50,14 @@ def _lookup(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 
 def gram_counts(texts: DataFrame, pairs: bool) -> DataFrame:
-    """``(gram, n)`` of all words, or of all word pairs; counted in each task first."""
+    """``(gram, n)`` of all words, or ``(first, second, n)`` of all word pairs; counted in each task first."""
+    keys = ["first", "second"] if pairs else ["gram"]
+
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             held, size = [], 0
             for _, _, tokens, couples in token_slices(batch.column(0)):
-                held.append(couples if pairs else tokens)
+                held.append((couples, np.concatenate([[END], tokens[:-1]]), tokens) if pairs else (tokens, tokens))
                 size += len(tokens)
                 if size > 2_000_000:
                     yield tally(held)
@@ -64,11 +65,14 @@ def gram_counts(texts: DataFrame, pairs: bool) -> DataFrame:
             if held:
                 yield tally(held)
 
-    def tally(held: list[np.ndarray]) -> pa.RecordBatch:
-        grams, n = np.unique(np.concatenate(held), return_counts=True)
-        return pa.RecordBatch.from_arrays([pa.array(grams.view(np.int64)), pa.array(n)], ["gram", "n"])
+    def tally(held: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+        grams, *parts = (np.concatenate(x) for x in zip(*held))
+        _, at, n = np.unique(grams, return_index=True, return_counts=True)
+        return pa.RecordBatch.from_arrays([*(pa.array(x[at].view(np.int64)) for x in parts), pa.array(n)], [*keys, "n"])
 
-    return texts.select("text").mapInArrow(scan, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
+    return texts.select("text").mapInArrow(
+        scan, ", ".join(f"{c} long" for c in [*keys, "n"])
+    ).groupBy(*keys).agg(F.sum("n").alias("n"))
 
 
 def good_turing(frequencies: dict[int, int]) -> dict[int, float]:
@@ -97,78 +101,66 @@ def _frequencies(observed: dict) -> dict[int, int]:
     return {r: observed[f"n{r}"] or 0 for r in range(1, DISCOUNTED + 2)}
 
 
-def _counted(counts: DataFrame, path: str, least: int) -> tuple[DataFrame, dict]:
-    """Counts of at least ``least`` as a stored table, and facts about all of them."""
+def _counted(counts: DataFrame, path: str) -> tuple[DataFrame, dict]:
+    """Counts as a stored table, and facts about them."""
     seen = Observation()
     facts = [F.count_if(F.col("n") == r).alias(f"n{r}") for r in range(1, DISCOUNTED + 2)]
     facts += [F.sum("n").alias("total"), F.count(F.lit(1)).alias("distinct")]
-    table = stored(counts.observe(seen, *facts).where(F.col("n") >= least), path)
+    table = stored(counts.observe(seen, *facts), path)
     return table, {k: v or 0 for k, v in seen.get.items()}
 
 
-def pair_parts(texts: DataFrame, kept: np.ndarray) -> DataFrame:
-    """``(gram, first, second)`` of the word pairs that the filter ``kept`` lets through."""
-    shared = texts.sparkSession.sparkContext.broadcast(kept)
-
+def _named(pairs: DataFrame) -> DataFrame:
+    """``(gram, n, change)`` with the hash of each pair for its two words."""
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            held = []
-            for _, _, tokens, couples in token_slices(batch.column(0)):
-                before = np.concatenate([[END], tokens[:-1]])
-                at = np.flatnonzero(passes(shared.value, couples))
-                held.append(np.stack([couples[at], before[at], tokens[at]]))
-            if held:
-                grams, first, second = np.concatenate(held, 1)
-                once = np.unique(grams, return_index=True)[1]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(x[once].view(np.int64)) for x in (grams, first, second)], ["gram", "first", "second"]
-                )
-
-    return texts.select("text").mapInArrow(scan, "gram long, first long, second long").groupBy("gram").agg(
-        F.min("first").alias("first"), F.min("second").alias("second")
-    )
+            both = np.stack([batch.column(i).to_numpy().view(np.uint64) for i in (0, 1)], 1).reshape(-1)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(windows(both, 2)[::2].view(np.int64)), batch.column(2), batch.column(3)], ["gram", "n", "change"]
+            )
+
+    return pairs.select("first", "second", "n", "change").mapInArrow(scan, "gram long, n long, change double")
 
 
 def train(texts: DataFrame, folder: str) -> tuple[DataFrame, DataFrame, dict]:
     """The tables of words ``(gram, n, log_p, log_b)`` and pairs ``(gram, n, change)``, and totals."""
-    counts, facts = _counted(gram_counts(texts, pairs=False), f"{folder}/word-counts", 1)
+    counts, facts = _counted(gram_counts(texts, pairs=False), f"{folder}/word-counts")
     total = max(facts["total"], 1)
     factors = good_turing(_frequencies(facts))
     freed = sum(r * (1 - f) * facts[f"n{r}"] for r, f in factors.items())
     # Where all counts are high, one more than the total leaves mass for unseen words.
     total, freed = (total, freed / total) if freed else (total + 1, 1 / (total + 1))
     words = counts.withColumn("p", F.expr(f"{_discount(factors, 'n')} / {total}"))
-    pairs, seen = _counted(gram_counts(texts, pairs=True), f"{folder}/pair-counts", 2)
-    factors = good_turing(_frequencies(seen))
-    parts = pair_parts(texts, hash_filter(pairs, "gram"))
-    first = words.select(F.col("gram").alias("first"), F.col("n").alias("first_n"))
-    second = words.select(F.col("gram").alias("second"), F.col("p").alias("second_p"))
+    pairs, seen = _counted(gram_counts(texts, pairs=True), f"{folder}/pair-counts")
+    kept = F.expr(_discount(good_turing(_frequencies(seen)), "n"))
     follow = stored(
-        pairs.join(parts, "gram").join(first, "first").join(second, "second")
-        .select("gram", "n", "first", "first_n", "second_p", F.expr(f"{_discount(factors, 'n')} / first_n").alias("p")),
-        f"{folder}/pairs",
+        pairs.join(words.select(F.col("gram").alias("second"), F.col("p").alias("second_p")), "second"), f"{folder}/pairs"
     )
-    # What the kept pairs leave is spread over the words that follow in none of them.
+    remove(texts.sparkSession, f"{folder}/pair-counts")
+    # What the pairs leave is spread over the words that follow in none of them.
     # A word with high counts alone would leave nothing; its pairs give up a share.
-    share = F.when(F.sum("p") > 1 - 1e-9, F.max("first_n") / (F.max("first_n") + 1)).otherwise(1.0)
+    sums = follow.groupBy("first").agg(
+        F.sum("n").alias("first_n"), (F.sum(kept) / F.sum("n")).alias("p"), F.sum("second_p").alias("second_p")
+    ).withColumn("share", F.when(F.col("p") > 1 - 1e-9, F.col("first_n") / (F.col("first_n") + 1)).otherwise(1.0))
     backoff = stored(
-        follow.groupBy("first").agg(
-            F.log10(share).alias("log_share"),
-            F.log10((1 - F.sum("p") * share) / (1 - F.sum("second_p"))).alias("log_b"),
+        sums.select(
+            "first", F.log10(F.col("share") / F.col("first_n")).alias("log_share"),
+            F.log10((1 - F.col("p") * F.col("share")) / (1 - F.col("second_p"))).alias("log_b"),
         ),
         f"{folder}/backoff",
     )
     words = stored(
-        words.join(backoff.withColumnRenamed("first", "gram"), "gram", "left")
+        words.join(backoff.select(F.col("first").alias("gram"), "log_b"), "gram", "left")
         .select("gram", "n", F.log10("p").alias("log_p"), F.coalesce("log_b", F.lit(0.0)).alias("log_b")),
         f"{folder}/words",
     )
     changes = stored(
-        follow.join(backoff, "first").select(
-            "gram", "n", (F.log10("p") + F.col("log_share") - F.log10("second_p") - F.col("log_b")).alias("change")
-        ),
+        _named(follow.join(backoff, "first").withColumn(
+            "change", F.log10(kept) + F.col("log_share") - F.log10("second_p") - F.col("log_b")
+        )),
         f"{folder}/changes",
     )
+    remove(texts.sparkSession, f"{folder}/pairs")
     return words, changes, facts | {"unseen": float(np.log10(freed))}
 
 
@@ -193,12 +185,12 @@ def score(docs: DataFrame, words: DataFrame, changes: DataFrame, facts: dict, fo
     base_of = np.log10(total + 0.5 * (distinct + 1))
     unseen = facts["unseen"]
     shared = docs.sparkSession.sparkContext.broadcast(
-        (_cached(words, ["n", "log_p", "log_b"]), _cached(changes, ["change"]), hash_filter(changes, "gram"))
+        (_cached(words, ["n", "log_p", "log_b"]), _cached(changes, ["change"]))
     )
     numbered = docs.withColumn("row", F.monotonically_increasing_id())
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        (grams, n, log_p, log_b), (couples, change), kept = shared.value
+        (grams, n, log_p, log_b), (couples, change) = shared.value
         log_n = np.log10(n + 0.5)
         for batch in batches:
             rows = batch.column(0).to_numpy()
@@ -214,7 +206,7 @@ def score(docs: DataFrame, words: DataFrame, changes: DataFrame, facts: dict, fo
                 spot, hit = _lookup(couples, pairs)
                 if hit.any():
                     value += np.bincount(owner[hit], change[spot[hit]], size)
-                far, maybe = np.flatnonzero(~found), np.flatnonzero(~hit & passes(kept, pairs))
+                far, maybe = np.flatnonzero(~found), np.flatnonzero(~hit)
                 nothing = np.zeros(len(far) + len(maybe))
                 yield pa.RecordBatch.from_arrays([
                     pa.array(rows[start + np.concatenate([np.arange(size), owner[far], owner[maybe]])]),

@@ -9,6 +9,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -228,3 +229,18 @@ def test_word_pair_probabilities_sum_to_one(spark, documents):
     assert mass == pytest.approx(1) and facts["total"] == sum(len(words(r[1])) + 1 for r in rows)
     scored = katz.score(docs.select("doc_id", "text"), seen, changes, facts, folder).collect()
     assert len(scored) == len(rows) and all(r.score < 0 and r.n_known == r.n_tokens for r in scored)
+
+
+def test_pairs_seen_once_are_in_the_model(spark):
+    """Made-up texts; after every word, the chances of all words add up to one."""
+    texts = ["the river and the stone", "the river and the light", "a stone under the river", "green light", None]
+    docs = stored(spark.createDataFrame([(t,) for t in texts], "text string"), f"{work_folder(spark, 'once')}/in")
+    seen, changes, facts = katz.train(docs, work_folder(spark, "once"))
+    value = {r.gram: r for r in seen.collect()}
+    change = {r.gram: r.change for r in changes.collect()}
+    pairs = np.concatenate([p for *_, p in katz.token_slices(pa.array([t or "" for t in texts]))])
+    assert set(change) == set(pairs.view(np.int64).tolist())
+    for first in value:
+        both = {w: int(katz.windows(np.array([first, w]).view(np.uint64), 2).view(np.int64)[0]) for w in value}
+        chances = [10 ** (value[first].log_b + value[w].log_p + change.get(both[w], 0)) for w in value]
+        assert sum(chances) + 10 ** (value[first].log_b + facts["unseen"]) == pytest.approx(1)
