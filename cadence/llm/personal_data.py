@@ -3,8 +3,9 @@
 Patterns find e-mail and network addresses, card and phone numbers.  Personal data is
 often repeated in a form that no pattern accepts, such as a phone number without its
 country code.  So every word with a digit or an ``@`` is a node of a random field: it has
-features of its shape, is tied to its neighbours, and shares a potential with distant
-nodes that have the same last digits or the same mailbox.  Loopy message passing makes
+features of its shape and is tied to its neighbours.  All nodes of a text with the same
+last digits or the same mailbox are tied to one hub, which is certain if a pattern found
+one of them, so evidence reaches every repeat at once.  Loopy message passing makes
 the labels of a document agree; nodes that it labels with at least ``SURE`` are added to
 what the patterns found.  Pattern matches always stay.
 
@@ -111,7 +112,7 @@ def _shape(word: str, kind: int) -> list[float]:
 
 
 def _key(word: str) -> str | None:
-    """What distant nodes must share to be linked."""
+    """What distant nodes must share to be tied to one hub."""
     if "@" in word:
         return word.strip(".,;:<>()").partition("@")[0].lower() or None
     digits = _OTHER.sub("", word)
@@ -119,10 +120,10 @@ def _key(word: str) -> str | None:
 
 
 def graph(texts: list[tuple[str, list]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Shapes of all nodes, neighbouring pairs and linked distant pairs."""
-    shapes, chain, skip = [], [], []
+    """Shapes of all nodes, neighbouring pairs, and ``(hub, node)`` of all repeats; hubs count from 0."""
+    shapes, chain, skip, hubs = [], [], [], 0
     for text, own in texts:
-        last: dict[str, int] = {}
+        mentions: dict[str, list[int]] = {}
         for i, (start, end, kind) in enumerate(own):
             here, word = len(shapes), text[start:end]
             shapes.append(_shape(word, kind))
@@ -130,9 +131,11 @@ def graph(texts: list[tuple[str, list]]) -> tuple[np.ndarray, np.ndarray, np.nda
                 chain.append((here - 1, here))
             key = _key(word)
             if key is not None:
-                if key in last:
-                    skip.append((last[key], here))
-                last[key] = here
+                mentions.setdefault(key, []).append(here)
+        for repeats in mentions.values():
+            if len(repeats) > 1:
+                skip += [(hubs, node) for node in repeats]
+                hubs += 1
     return (
         np.array(shapes, float).reshape(-1, 15), np.array(chain, int).reshape(-1, 2), np.array(skip, int).reshape(-1, 2)
     )
@@ -150,6 +153,13 @@ class Field:
         matched = shapes[:, 11:].any(1)  # what a pattern found is certain
         own[matched] = 1e-9
         own[matched, shapes[matched, 11:].argmax(1) + 1] = 1
+        # Hubs follow the nodes; one with several kinds of matches takes that of the first.
+        hubs = np.ones((skip[:, 0].max(initial=-1) + 1, own.shape[1]))
+        sure = skip[matched[skip[:, 1]]][::-1]
+        hubs[sure[:, 0]] = own[sure[:, 1]]
+        own, count = np.concatenate([own, hubs]), len(own)
+        certain = np.concatenate([np.flatnonzero(matched), count + sure[:, 0]])
+        skip = skip + [count, 0]
         ends = np.concatenate([chain, skip, chain[:, ::-1], skip[:, ::-1]])
         tie = np.exp(np.stack([self.chain, self.skip]))
         tie = np.concatenate([tie, tie.transpose(0, 2, 1)])
@@ -162,12 +172,13 @@ class Field:
             np.add.at(logs, ends[:, 1], np.log(messages + 1e-30))
             belief = np.exp(logs - logs.max(1, keepdims=True))
             belief /= belief.sum(1, keepdims=True)
+            belief[certain] = own[certain]  # however many others speak against it
             if not len(ends):
                 break
             out = belief[ends[:, 0]] / (messages[back] + 1e-30)
             new = np.einsum("mi,mij->mj", out, tie[sort])
             messages = 0.5 * messages + 0.5 * new / new.sum(1, keepdims=True)
-        return belief
+        return belief[:count]
 
 
 def short_forms(text: str, found: list[tuple[int, int, int]], random: np.random.Generator) -> list[tuple[str, int]]:
@@ -190,7 +201,7 @@ def short_forms(text: str, found: list[tuple[int, int, int]], random: np.random.
 
 
 def fit(texts: list[str], seed: int = 3) -> Field:
-    """Pseudo-likelihood fit: each node given its shape and its neighbours' labels."""
+    """Pseudo-likelihood fit: each node given its shape and the labels of its neighbours and hub."""
     random, own, truths = np.random.default_rng(seed), [], []
     for text in texts:
         found, added = pattern_spans(text), {}
@@ -201,18 +212,22 @@ def fit(texts: list[str], seed: int = 3) -> Field:
         truths += [added.get(start, kind + 1) for start, _, kind in own[-1][1]]
     shapes, chain, skip = graph(own)
     labels = np.array(truths, int)
+    hubs = np.zeros(skip[:, 0].max(initial=-1) + 1, int)
+    np.maximum.at(hubs, skip[:, 0], labels[skip[:, 1]])
     truth, field = np.eye(5)[labels], Field(np.zeros((15, 5)), np.zeros((5, 5)), np.zeros((5, 5)))
     seen = [np.full_like(w, 1e-6) for w in (field.shape, field.chain, field.skip)]
     for _ in range(500 if len(labels) else 0):
         scores = shapes @ field.shape
-        for weights, pairs in ((field.chain, chain), (field.skip, skip)):
-            np.add.at(scores, pairs[:, 1], weights[labels[pairs[:, 0]]])
-            np.add.at(scores, pairs[:, 0], weights[:, labels[pairs[:, 1]]].T)
+        np.add.at(scores, chain[:, 1], field.chain[labels[chain[:, 0]]])
+        np.add.at(scores, chain[:, 0], field.chain[:, labels[chain[:, 1]]].T)
+        np.add.at(scores, skip[:, 1], field.skip[hubs[skip[:, 0]]])
         chance = np.exp(scores - scores.max(1, keepdims=True))
         miss = truth - chance / chance.sum(1, keepdims=True)
-        slopes = [shapes.T @ miss]
-        for pairs in (chain, skip):
-            slopes.append(truth[pairs[:, 0]].T @ miss[pairs[:, 1]] + miss[pairs[:, 0]].T @ truth[pairs[:, 1]])
+        slopes = [
+            shapes.T @ miss,
+            truth[chain[:, 0]].T @ miss[chain[:, 1]] + miss[chain[:, 0]].T @ truth[chain[:, 1]],
+            np.eye(5)[hubs[skip[:, 0]]].T @ miss[skip[:, 1]],
+        ]
         for weights, slope, sums in zip((field.shape, field.chain, field.skip), slopes, seen):
             slope = slope - 0.1 * weights
             sums += slope**2

@@ -102,6 +102,22 @@ def test_repeated_phone_number_is_found():
     assert [int(b.argmax()) for b in belief] == [4, 4, 0]
 
 
+def test_all_repeats_of_a_phone_number_are_found():
+    """The numbers are made up: phone numbers, one in full once and 50 times in short, and repeated part numbers."""
+    samples = [
+        f"room {i % 40} of 2024, call +1 (0{i}) 555-7{i}, part 201-4{i} fits 201-4{i} and 201-4{i} in {i % 12} days"
+        for i in range(100, 400)
+    ]
+    field = personal_data.fit(samples)
+    short = " ".join("in room 12 of 2024 ask 555-7713 for 3 days" for _ in range(50))
+    parts = short.replace("555-7713", "201-4713")
+    for text in (f"Call +1 (017) 555-7713 now, {short} {parts}", f"{parts} {short}, so call +1 (017) 555-7713 now"):
+        found = personal_data.nodes(text, personal_data.pattern_spans(text))
+        belief = field.beliefs(*personal_data.graph([(text, found)]))
+        phones = ["555-7713" in text[start:end] for start, end, _ in found]
+        assert sum(phones) == 51 and [bool(b[4] >= personal_data.SURE) for b in belief] == phones
+
+
 def test_quality_measures_and_binomial_bound(spark, documents):
     docs, rows, _ = documents
     found = {(r.doc_id, r.n_words): r for r in quality.text_measures(docs.select("doc_id", "text")).collect()}
