@@ -3,8 +3,8 @@
 Each job writes through a ``TableStore`` and reads every layer back after
 writing it, so later layers and the reports read the stored Parquet tables
 rather than parsing the raw files again, and no lineage grows across layers.
-Writes replace whole tables, so a job that stopped part way is repaired by
-simply running it again.
+A refresh replaces all its tables and reports together or, if it fails, none of them,
+so a job that stopped part way is repaired by simply running it again.
 """
 
 from __future__ import annotations
@@ -15,19 +15,20 @@ from functools import partial
 from typing import TypeVar
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cadence.operators import relational
 from cadence.operators.relational import q
 from cadence.plans import reports, sales
+from cadence.plans.quarantine import split_rows
 from cadence.sources import files
-from cadence.sources.store import TableExistsError, TableStore
-from cadence.sources.versions import current_version
+from cadence.sources.store import StoreRun, TableExistsError, TableStore, show_finished_reports
 
 RAW_TABLES = tuple(f"raw_{n}" for n in files.SALES_FILES)
 STORE_TABLES = tuple(f"store_{n}" for n in files.SALES_FILES)
 PUBLISH_TABLES = ("publish_product", "publish_orders")
+QUARANTINE_TABLES = tuple(f"quarantine_{n}" for n in files.SALES_FILES)
 REFRESH_TABLES = RAW_TABLES + STORE_TABLES + PUBLISH_TABLES
 
 REPORT_FILES = {"colour_revenue": "top_colour_by_year", "average_lead": "avg_lead_time_by_category"}
@@ -59,7 +60,7 @@ def table_counts(spark: SparkSession, stored: Mapping[str, DataFrame]) -> DataFr
 
 
 def read_inputs(
-    spark: SparkSession, source_dir: str, fmt: str = "parquet"
+    spark: SparkSession, source_dir: str, fmt: str | None = None
 ) -> dict[str, DataFrame]:
     """The raw files, tokens as NULL; fails at once if any input is missing."""
     try:
@@ -71,15 +72,15 @@ def read_inputs(
     return raw
 
 
-def ingest_raw(store: TableStore, raw: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+def ingest_raw(store: TableStore | StoreRun, raw: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     """Store each raw file as ``raw_<name>``, replacing older tables; returns them read back."""
     return concurrently(
-        {f"raw_{n}": partial(store.write, df, f"raw_{n}", "replace") for n, df in raw.items()}
+        {f"raw_{n}": partial(store.write, df, f"raw_{n}") for n, df in raw.items()}
     )
 
 
 def raw_ingest(
-    spark: SparkSession, source_dir: str, store: TableStore, fmt: str = "parquet"
+    spark: SparkSession, source_dir: str, store: TableStore, fmt: str | None = None
 ) -> DataFrame:
     """Load the three raw files unchanged except for missing-value tokens; (table_name, row_count)."""
     stored = ingest_raw(store, read_inputs(spark, source_dir, fmt))
@@ -94,7 +95,7 @@ ORDER_KEYED = ("sales_order_header", "sales_order_detail")
 
 
 def store_typed(
-    store: TableStore, raw_stored: Mapping[str, DataFrame], buckets: int | None = None
+    store: TableStore | StoreRun, raw_stored: Mapping[str, DataFrame], buckets: int | None = None
 ) -> dict[str, DataFrame]:
     """Type the stored raw tables and store them as ``store_<name>``.
 
@@ -107,30 +108,37 @@ def store_typed(
     for name in files.SALES_FILES:
         typed = sales.store_table(raw_stored[f"raw_{name}"], sales.SPECS[name])
         spec = (buckets, ["SalesOrderID"]) if buckets and name in ORDER_KEYED else None
-        writes[f"store_{name}"] = partial(store.write, typed, f"store_{name}", "replace", buckets=spec)
+        writes[f"store_{name}"] = partial(store.write, typed, f"store_{name}", buckets=spec)
     return concurrently(writes)
 
 
-def publish(store: TableStore, typed: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+def publish(store: TableStore | StoreRun, typed: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     """Store ``publish_product`` and ``publish_orders`` from the stored typed tables."""
     product = sales.publish_product(typed["store_products"])
     orders = sales.publish_orders(
         typed["store_sales_order_detail"], typed["store_sales_order_header"]
     )
     return concurrently({
-        "publish_product": partial(store.write, product, "publish_product", "replace"),
-        "publish_orders": partial(store.write, orders, "publish_orders", "replace"),
+        "publish_product": partial(store.write, product, "publish_product"),
+        "publish_orders": partial(store.write, orders, "publish_orders"),
     })
 
 
-def export_reports(orders: DataFrame, products: DataFrame, report_dir: str) -> dict[str, str]:
+def report_paths(report_dir: str) -> dict[str, str]:
+    """The folder of each report; it holds one CSV file, the current report."""
+    return {name: f"{report_dir.rstrip('/')}/{name}" for name in REPORT_FILES}
+
+
+def export_reports(
+    orders: DataFrame, products: DataFrame, report_dir: str, export: Callable[[DataFrame, str], None] = files.csv_export
+) -> dict[str, str]:
     """Write both reports as CSV under ``report_dir``; returns their locations."""
     built = {
         "colour_revenue": reports.top_colour_by_year(orders, products),
         "average_lead": reports.avg_lead_time_by_category(orders, products),
     }
-    paths = {name: f"{report_dir.rstrip('/')}/{name}" for name in built}
-    concurrently({name: partial(files.csv_export, df, paths[name]) for name, df in built.items()})
+    paths = report_paths(report_dir)
+    concurrently({name: partial(export, df, paths[name]) for name, df in built.items()})
     return paths
 
 
@@ -139,22 +147,35 @@ def sales_refresh(
     source_dir: str,
     store: TableStore,
     report_dir: str,
-    fmt: str = "parquet",
+    fmt: str | None = None,
     buckets: int | None = None,
+    quarantine: bool = False,
 ) -> DataFrame:
     """Full refresh: raw, typed and published tables, then both report files.
 
-    Fails before writing anything when the input is missing.  Every table is
-    replaced whole, so rerunning after a stop (or on a clean store) ends with
-    exactly what one clean run writes.  Returns (table_name, row_count) for the
-    eight stored tables.
+    Fails before writing anything when the input is missing.  All tables and reports
+    are replaced together at the end, so a run that fails changes none of them and
+    rerunning after a stop ends with exactly what one clean run writes.  Returns
+    (table_name, row_count) for the eight stored tables.
+
+    With ``quarantine``, rows that a strict cast would stop at are set aside in three
+    more tables (see ``plans.quarantine``) and the refresh goes on without them.
     """
     raw = read_inputs(spark, source_dir, fmt)
-    stored = ingest_raw(store, raw)
-    stored.update(store_typed(store, stored, buckets))
-    stored.update(publish(store, stored))
-    export_reports(stored["publish_orders"], stored["publish_product"], report_dir)
-    return table_counts(spark, {n: stored[n] for n in REFRESH_TABLES})
+    show_finished_reports(store, list(report_paths(report_dir).values()))
+    run = store.run()
+    stored = ingest_raw(run, raw)
+    usable = stored
+    if quarantine:
+        split = {n: split_rows(stored[f"raw_{n}"], n) for n in files.SALES_FILES}
+        aside = {f"quarantine_{n}": partial(run.write, bad, f"quarantine_{n}") for n, (_, bad) in split.items()}
+        usable = {f"raw_{n}": good for n, (good, _) in split.items()}
+        stored.update(concurrently(aside))
+    stored.update(store_typed(run, usable, buckets))
+    stored.update(publish(run, stored))
+    export_reports(stored["publish_orders"], stored["publish_product"], report_dir, run.export)
+    run.finish()
+    return table_counts(spark, {n: stored[n] for n in REFRESH_TABLES + (QUARANTINE_TABLES if quarantine else ())})
 
 
 def report_lines(spark: SparkSession, report_dir: str) -> DataFrame:
@@ -165,7 +186,6 @@ def report_lines(spark: SparkSession, report_dir: str) -> DataFrame:
     """
     frames = []
     for name in REPORT_FILES:
-        folder = f"{report_dir.rstrip('/')}/{name}"
         raw = (
             spark.read.option("header", True)
             .option("escape", '"')
@@ -173,7 +193,7 @@ def report_lines(spark: SparkSession, report_dir: str) -> DataFrame:
             .option("nullValue", "")
             .option("ignoreLeadingWhiteSpace", False)
             .option("ignoreTrailingWhiteSpace", False)
-            .csv(f"{folder}/{current_version(spark, folder)}")
+            .csv(report_paths(report_dir)[name])
         )
         cols = raw.columns + [None] * (3 - len(raw.columns))
         fields = [
@@ -236,40 +256,49 @@ def publish_orders_current(lines: DataFrame, header: DataFrame) -> DataFrame:
     return _lines_with_headers(_one_per_line(lines), sales.header_latest_version(header))
 
 
+# The merged table is stored in parts of so many order ids.  Ids rise with the order date,
+# so a later batch touches the newest parts and a few older ones.
+ORDERS_PER_PART = 10_000
+PART = "order_range"
+
+
+def _part(orders_per_part: int) -> Column:
+    return F.floor(q("SalesOrderID") / orders_per_part).alias(PART)
+
+
 def merge_order_lines(
     store: TableStore,
     name: str,
     new_lines: DataFrame,
     new_headers: DataFrame,
     all_headers: DataFrame,
+    orders_per_part: int = ORDERS_PER_PART,
 ) -> DataFrame:
     """Merge a batch of lines and header versions into the stored table ``name`` by line id.
 
-    A line id seen again replaces its row; every line of an order that got a
-    newer header version is re-joined to that version.  Rows of untouched
-    orders are carried over as stored.  The merged table is a new version, so the
-    write never touches the files it reads.
+    A line id seen again replaces its row, and every line gets its order's newest header
+    version.  Only the parts of the table that hold orders of the batch are read whole and
+    replaced; of the others only the line ids are read, to find lines that changed orders.
     """
     current = store.read(name)
-    line_cols = new_lines.columns
-    touched = (
-        new_lines.select("SalesOrderID").unionByName(new_headers.select("SalesOrderID")).distinct()
+    part = _part(orders_per_part)
+    seen_again = current.select(PART, "SalesOrderDetailID").join(
+        new_lines.select("SalesOrderDetailID").distinct(), on="SalesOrderDetailID", how="left_semi"
     )
-    kept = current.join(touched, on="SalesOrderID", how="left_anti").join(
-        new_lines.select("SalesOrderDetailID").distinct(), on="SalesOrderDetailID", how="left_anti"
-    )
-    old_lines_touched = (
-        current.join(touched, on="SalesOrderID", how="left_semi")
+    touched = new_lines.select(part).unionByName(new_headers.select(part)).unionByName(seen_again.select(PART))
+    # One number for each part, far fewer than orders.
+    changed = sorted(r[0] for r in touched.distinct().collect())
+    if not changed:
+        return current.drop(PART)
+    earlier = (
+        current.where(q(PART).isin(changed))
         .join(new_lines.select("SalesOrderDetailID").distinct(), on="SalesOrderDetailID", how="left_anti")
-        .select(*line_cols)
-    )
-    relinked_lines = old_lines_touched.unionByName(_one_per_line(new_lines))
-    latest = sales.header_latest_version(
-        all_headers.join(touched, on="SalesOrderID", how="left_semi")
+        .select(*new_lines.columns)
     )
-    relinked = _lines_with_headers(relinked_lines, latest).select(*current.columns)
-    merged = kept.select(*current.columns).unionByName(relinked)
-    return store.write(merged, name, "replace")
+    lines = earlier.unionByName(_one_per_line(new_lines))
+    latest = sales.header_latest_version(all_headers.where(part.isin(changed)))
+    merged = _lines_with_headers(lines, latest).withColumn(PART, part)
+    return store.write_parts(merged, name, PART, changed).drop(PART)
 
 
 def publish_orders_merge(
@@ -281,7 +310,6 @@ def publish_orders_merge(
 ) -> DataFrame:
     """Publish lines and headers written before ``cutoff``, then merge the later ones in."""
     before = q("ModifiedDate") < F.lit(cutoff).cast("timestamp_ntz")
-    d1, d2 = detail.where(before), detail.where(~before)
-    h1, h2 = header.where(before), header.where(~before)
-    store.write(publish_orders_current(d1, h1), name, "replace")
-    return merge_order_lines(store, name, d2, h2, header)
+    first = publish_orders_current(detail.where(before), header.where(before))
+    store.write_parts(first.withColumn(PART, _part(ORDERS_PER_PART)), name, PART)
+    return merge_order_lines(store, name, detail.where(~before), header.where(~before), header)

@@ -69,7 +69,7 @@ REJECT_RULES: dict[str, dict[str, str]] = {
 }
 
 
-def _outcome(x: str, rule: str, dtype: T.DataType) -> str:
+def cast_outcome(x: str, rule: str, dtype: T.DataType) -> str:
     """SQL for 'fail', 'null' or NULL (clean) for one value under one rule."""
     t = f"cast({x} AS string)"
     typed_int = isinstance(dtype, (T.LongType, T.IntegerType))
@@ -106,7 +106,7 @@ def cast_rejects(raw: Mapping[str, DataFrame]) -> DataFrame:
             if col_name not in types:
                 continue
             x = coerce.ident(col_name)
-            outcome = _outcome(x, rule, types[col_name])
+            outcome = cast_outcome(x, rule, types[col_name])
             items.append(
                 f"CASE WHEN ({outcome}) IS NOT NULL THEN named_struct('column_name', "
                 f"{coerce.text(col_name)}, 'raw_value', cast({x} AS string), 'outcome', {outcome}) END"

@@ -213,7 +213,7 @@ class SalesTables:
         return cls(raw["products"], raw["sales_order_header"], raw["sales_order_detail"])
 
     @classmethod
-    def read(cls, spark: SparkSession, source_dir: str, fmt: str = "parquet") -> "SalesTables":
+    def read(cls, spark: SparkSession, source_dir: str, fmt: str | None = None) -> "SalesTables":
         return cls.from_raw(files.read_raw_tables(spark, source_dir, files.SALES_FILES, fmt))
 
     @property

@@ -10,11 +10,11 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cadence.sources.versions import new_version
+from cadence.sources.versions import exists, names_in, new_run, remove_folder, replace_file
 
 # Texts that mean "missing" in any column of a raw file: the empty string and
 # the usual spellings of NA, NULL and NaN.  Matching is exact and case-sensitive.
@@ -48,6 +48,18 @@ def null_missing_tokens(df: DataFrame, tokens: Iterable[str] = MISSING_TOKENS) -
     return df.select(*cols)
 
 
+def _csv_as_text(spark: SparkSession, path: str, multiline: bool) -> DataFrame:
+    return (
+        spark.read.option("header", True)
+        .option("escape", '"')
+        .option("multiLine", multiline)
+        .option("inferSchema", False)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(path)
+    )
+
+
 def csv_scan(
     spark: SparkSession,
     path: str,
@@ -64,15 +76,7 @@ def csv_scan(
     in ``keep_text`` stay text.  ``multiline`` allows quoted line breaks, at the
     cost of reading each file in one task.
     """
-    df = (
-        spark.read.option("header", True)
-        .option("escape", '"')
-        .option("multiLine", multiline)
-        .option("inferSchema", False)
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .csv(path)
-    )
+    df = _csv_as_text(spark, path, multiline)
     df = null_missing_tokens(df, tokens)
     if not infer:
         return df
@@ -84,43 +88,53 @@ def csv_scan(
     return apply_inferred_types(df, types)
 
 
-def read_raw(
-    spark: SparkSession,
-    source_dir: str,
-    name: str,
-    fmt: str = "parquet",
-    tokens: Iterable[str] = MISSING_TOKENS,
-) -> DataFrame:
-    """One raw file ``<source_dir>/<name>.<fmt>`` with missing-value tokens turned into NULL.
+# The one column that is a timestamp in every raw file and that typing leaves alone.
+WRITTEN_AT = "ModifiedDate"
+
+
+def source_format(spark: SparkSession, source_dir: str, name: str) -> str:
+    """``csv`` if the raw file ``name`` is there as CSV only, else ``parquet``."""
+    found = [exists(spark, f"{source_dir.rstrip('/')}/{name}.{fmt}") for fmt in ("parquet", "csv")]
+    return "csv" if found == [False, True] else "parquet"
+
 
-    CSV files are read as text (no inference) so that the typing step sees the
-    values exactly as they were exported.
+def read_source(spark: SparkSession, source_dir: str, name: str, fmt: str | None = None) -> DataFrame:
+    """One raw file ``<source_dir>/<name>.<fmt>`` exactly as given, missing-value tokens included.
+
+    Without ``fmt`` it is the format the file is there in.  A CSV file may be a folder of
+    part files.  Its fields may hold line breaks, so each part is read by one task, and
+    they are read as text, but for the time a row was written.
     """
+    fmt = fmt or source_format(spark, source_dir, name)
     path = f"{source_dir.rstrip('/')}/{name}.{fmt}"
     if fmt == "parquet":
-        return null_missing_tokens(spark.read.parquet(path), tokens)
+        return spark.read.parquet(path)
     if fmt == "csv":
-        return csv_scan(spark, path, tokens, infer=False)
+        df = _csv_as_text(spark, path, multiline=True)
+        if WRITTEN_AT not in df.columns:
+            return df
+        fail = F.raise_error(F.concat(F.lit(f"{WRITTEN_AT} is no timestamp: "), F.col(WRITTEN_AT)))
+        parsed = F.coalesce(F.col(WRITTEN_AT).try_cast("timestamp_ntz"), F.when(F.col(WRITTEN_AT).isNotNull(), fail))
+        return df.withColumn(WRITTEN_AT, parsed.cast("timestamp_ntz"))
     raise ValueError(f"unsupported raw file format: {fmt}")
 
 
-def read_source(
-    spark: SparkSession, source_dir: str, name: str, fmt: str = "parquet"
+def read_raw(
+    spark: SparkSession,
+    source_dir: str,
+    name: str,
+    fmt: str | None = None,
+    tokens: Iterable[str] = MISSING_TOKENS,
 ) -> DataFrame:
-    """One raw file exactly as given, missing-value tokens included."""
-    path = f"{source_dir.rstrip('/')}/{name}.{fmt}"
-    if fmt == "parquet":
-        return spark.read.parquet(path)
-    if fmt == "csv":
-        return spark.read.option("header", True).option("escape", '"').csv(path)
-    raise ValueError(f"unsupported raw file format: {fmt}")
+    """One raw file with missing-value tokens turned into NULL; see ``read_source``."""
+    return null_missing_tokens(read_source(spark, source_dir, name, fmt), tokens)
 
 
 def read_raw_tables(
     spark: SparkSession,
     source_dir: str,
     names: Iterable[str] = SALES_FILES,
-    fmt: str = "parquet",
+    fmt: str | None = None,
 ) -> dict[str, DataFrame]:
     """The raw sales files by logical name, tokens turned into NULL."""
     return {n: read_raw(spark, source_dir, n, fmt) for n in names}
@@ -137,23 +151,17 @@ def _plain_decimal(c: Column, dtype: T.DataType) -> Column:
     return c
 
 
-def csv_export(df: DataFrame, path: str, single_file: bool = True) -> None:
-    """Write a report as CSV with a header row; it replaces the older report under ``path``.
+def _csv_text(df: DataFrame) -> DataFrameWriter:
+    """A writer for CSV with a header that keeps every text as it is.
 
-    Each report is a version of its own (see ``cadence.sources.versions``), so the
-    older one stays current until the new one is complete.
     NULL is an empty field, quotes are doubled and numbers are plain decimals.
-    ``single_file`` writes one part file and is meant for small reports only.
     """
     cols = [
         _plain_decimal(F.col(f"`{f.name}`"), f.dataType).alias(f.name)
         for f in df.schema.fields
     ]
-    out = df.select(*cols)
-    if single_file:
-        out = out.coalesce(1)
-    (
-        out.write.option("header", True)
+    return (
+        df.select(*cols).write.option("header", True)
         .option("escape", '"')
         .option("encoding", "UTF-8")
         .option("nullValue", "")
@@ -161,5 +169,47 @@ def csv_export(df: DataFrame, path: str, single_file: bool = True) -> None:
         # The writer trims blanks by default; text must round-trip exactly.
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
-        .csv(f"{path}/{new_version(df.sparkSession, path)}")
     )
+
+
+def csv_dump(df: DataFrame, path: str, files: int) -> None:
+    """Write a table as CSV to the new folder ``path``, in about ``files`` files.
+
+    A file whose fields hold line breaks can only be read by one task, so a large
+    table needs many.
+    """
+    # Timestamps are written with the fraction they have, and none if they have none.
+    texts = {
+        f.name: F.col(f"`{f.name}`").cast("string") for f in df.schema.fields
+        if isinstance(f.dataType, (T.TimestampNTZType, T.TimestampType))
+    }
+    _csv_text(df.withColumns(texts).repartition(files)).csv(path)
+
+
+def stage_report(df: DataFrame, path: str, run: str) -> None:
+    """Write a small report beside the current one under ``path``; ``show_report`` replaces that."""
+    _csv_text(df.coalesce(1)).csv(f"{path}/_next_{run}")
+
+
+def show_report(spark: SparkSession, path: str, run: str) -> None:
+    """Replace the report under ``path`` by the one staged by ``run``, in one step; again changes nothing."""
+    for name in names_in(spark, f"{path}/_next_{run}"):
+        if name.startswith("part-"):
+            replace_file(spark, f"{path}/_next_{run}/{name}", f"{path}/report.csv")
+
+
+def staged_runs(spark: SparkSession, path: str) -> list[str]:
+    """The runs whose report is written beside that under ``path`` but not shown."""
+    staged = (n for n in names_in(spark, path) if n.startswith("_next_"))
+    return [n[6:] for n in staged if any(f.startswith("part-") for f in names_in(spark, f"{path}/{n}"))]
+
+
+def csv_export(df: DataFrame, path: str) -> None:
+    """Write a small report as the only CSV file in the folder ``path``, with a header row.
+
+    The older report stays until the new one is complete and is then replaced.
+    """
+    run = new_run()
+    stage_report(df, path, run)
+    show_report(df.sparkSession, path, run)
+    remove_folder(df.sparkSession, f"{path}/_next_{run}")

@@ -15,6 +15,13 @@ A table can be bucketed (hash-partitioned into a fixed number of sorted
 buckets) on a key: two tables bucketed the same way on their join key are
 then joined without shuffling either side.
 
+``TableStore.run`` starts a run that replaces several tables and reports together: all
+of them when it is finished, none if it fails before.
+
+A table can also be stored in parts by a whole-number column.  ``replace_parts`` then
+rewrites single parts; the others keep their files, and queries on the part column read
+only the parts they need.
+
 The root should be a shared location every executor can reach, such as the
 session's warehouse directory.
 """
@@ -28,7 +35,11 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadence.sources.versions import current_version, new_version
+from cadence.sources import files
+from cadence.sources.versions import (
+    current_version, finish_run, holds_all, make_folder, names_in, new_run, new_version, remove_folder, run_finished,
+    versions,
+)
 
 MODES = ("replace", "append", "fail")
 
@@ -72,11 +83,15 @@ class TableStore:
         from its location.
         """
         version = current_version(self.spark, self.location(name))
-        if not version:
-            return self.spark.read.parquet(self.location(name))
+        return self._read_version(name, version) if version else self.spark.read.parquet(self.location(name))
+
+    def _read_version(self, name: str, version: str) -> DataFrame:
         table = self._version_table(name, version)
         if not self.spark.catalog.tableExists(table):
-            return self.spark.read.parquet(f"{self.location(name)}/{version}")
+            parts = self._parts(name)
+            if not parts:
+                return self.spark.read.parquet(f"{self.location(name)}/{version}")
+            self._register_parts(name, version, parts)
         self.spark.catalog.refreshTable(table)
         return self.spark.table(table)
 
@@ -90,10 +105,40 @@ class TableStore:
         writer = df.write.format("parquet").option("path", f"{self.location(name)}/{version}")
         if buckets:
             writer = writer.bucketBy(count, *cols).sortBy(*cols)
+        writer.mode(mode).saveAsTable(self._version_table(name, version))
+
+    def _show(self, name: str, version: str) -> None:
+        """Let the table's name in the catalog stand for ``version``."""
         table = self._version_table(name, version)
-        writer.mode(mode).saveAsTable(table)
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(name)} AS SELECT * FROM {table}")
 
+    def run(self) -> "StoreRun":
+        """A run whose tables and reports become current together."""
+        return StoreRun(self)
+
+    def _parts(self, name: str) -> dict[str, str]:
+        """The folder of each part of a table stored in parts, from the newest version that wrote it."""
+        found: dict[str, str] = {}
+        for version in reversed(versions(self.spark, self.location(name))):
+            folder = f"{self.location(name)}/{version}"
+            found = {n: f"{folder}/{n}" for n in names_in(self.spark, folder) if "=" in n} | found
+            if holds_all(version):
+                break
+        return found
+
+    def _register_parts(self, name: str, version: str, parts: dict[str, str]) -> None:
+        """Enter a table in the catalog whose parts lie in folders of several versions."""
+        column = next(iter(parts)).split("=")[0]
+        schema = self.spark.read.parquet(*parts.values()).schema
+        fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields if f.name != column)
+        table = self._version_table(name, version)
+        self.spark.sql(
+            f"CREATE TABLE {table} ({fields}, `{column}` bigint) USING parquet PARTITIONED BY (`{column}`) "
+            f"LOCATION '{self.location(name)}/{version}'"
+        )
+        added = (f"PARTITION (`{column}`={part.split('=')[1]}) LOCATION '{folder}'" for part, folder in parts.items())
+        self.spark.sql(f"ALTER TABLE {table} ADD {' '.join(added)}")
+
     def write(
         self, df: DataFrame, name: str, mode: str = "replace", buckets: Buckets | None = None
     ) -> DataFrame:
@@ -110,9 +155,28 @@ class TableStore:
                 self.spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{folder}/{version}'")
             self._save(df.select(*self._aligned(df, name)), name, version, "append", buckets)
         else:
-            self._save(df, name, new_version(self.spark, folder), "errorifexists", buckets)
+            version = new_version(self.spark, folder)
+            self._save(df, name, version, "errorifexists", buckets)
+        self._show(name, version)
         return self.read(name)
 
+    def write_parts(self, df: DataFrame, name: str, column: str, changed: Sequence[int] | None = None) -> DataFrame:
+        """Store ``df`` in parts, one for each value of its whole-number column ``column``.
+
+        With ``changed``, only these parts are replaced by the rows of ``df``, which may
+        leave some of them empty; ``df`` may be made from the table itself.
+        """
+        folder, run = self.location(name), new_run()
+        version = new_version(self.spark, folder, run, changes=changed is not None)
+        # Rebalancing gives each part few files and splits a very large one among tasks.
+        df.hint("rebalance", column).write.partitionBy(column).parquet(f"{folder}/{version}")
+        for part in changed or ():
+            make_folder(self.spark, f"{folder}/{version}/{column}={part}")
+        finish_run(self.spark, self.root, run)
+        stored = self._read_version(name, version)
+        self._show(name, version)
+        return stored
+
     def _aligned(self, df: DataFrame, name: str) -> list:
         """Columns of ``df`` in the stored table's order and types, NULL where absent."""
         target = self.read(name).schema
@@ -126,3 +190,44 @@ class TableStore:
             c = F.col(f"`{src}`") if src else F.lit(None)
             cols.append(c.cast(f.dataType).alias(f.name))
         return cols
+
+
+class StoreRun:
+    """Tables and reports that become current together when ``finish`` is called.
+
+    Until then, and for good if the run fails, readers see what was there before.
+    """
+
+    def __init__(self, store: TableStore):
+        self.store, self.name = store, new_run()
+        self.tables: dict[str, str] = {}
+        self.reports: list[str] = []
+
+    def write(self, df: DataFrame, name: str, buckets: Buckets | None = None) -> DataFrame:
+        """Write the next contents of the table ``name`` and return them read back."""
+        version = new_version(self.store.spark, self.store.location(name), self.name)
+        self.store._save(df, name, version, "errorifexists", buckets)
+        self.tables[name] = version
+        return self.store._read_version(name, version)
+
+    def export(self, df: DataFrame, path: str) -> None:
+        """Write the next contents of the small report under ``path``."""
+        files.stage_report(df, path, self.name)
+        self.reports.append(path)
+
+    def finish(self) -> None:
+        """Make everything written in this run current."""
+        finish_run(self.store.spark, self.store.root, self.name)
+        for path in self.reports:
+            files.show_report(self.store.spark, path, self.name)
+            remove_folder(self.store.spark, f"{path}/_next_{self.name}")
+        for name, version in self.tables.items():
+            self.store._show(name, version)
+
+
+def show_finished_reports(store: TableStore, paths: Sequence[str]) -> None:
+    """Complete the last finished run, should its program have ended before it could show its reports."""
+    for path in paths:
+        for run in files.staged_runs(store.spark, path):
+            if run_finished(store.spark, store.root, run):
+                files.show_report(store.spark, path, run)
