@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cadence.plans import header_reports, pipeline, product_reports, profiling, reports
+from cadence.plans import demand, header_reports, history, overcount, pipeline, product_reports, profiling, reports
 from cadence.plans.sales import SalesTables
 from cadence.session import ensure_checkpoint_dir, new_run_folder, warehouse_root
 from cadence.sources import files
@@ -287,6 +287,41 @@ def late_line_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return header_reports.late_line_report(t.store_sales_order_detail, t.current_headers("OrderDate"))
 
 
+def customer_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of each month's new customers who order again in later months."""
+    return demand.customer_retention(_tables(spark, source_dir).current_headers("OrderDate", "CustomerID"))
+
+
+# ------------------------------------------------ history and demand ----
+
+
+def order_lines_product_version(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every order line with the product version in force on its order date."""
+    t = _tables(spark, source_dir)
+    return history.order_lines_product_version(t.store_sales_order_detail, t.current_headers("OrderDate"), t.publish_product)
+
+
+def revision_log(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What each later version of a product or order changed, column by column."""
+    return history.revision_log(files.read_raw_tables(spark, source_dir, history.VERSIONED))
+
+
+def order_date_estimates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A likely day for each order dated only by year and month, with both lead times."""
+    return history.order_date_estimates(_tables(spark, source_dir).raw_sales_order_header)
+
+
+def units_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly units of each product in the last year and what earlier months foretold."""
+    return demand.units_forecast(_tables(spark, source_dir).publish_orders)
+
+
+def revenue_overcount(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Reported revenue per year by what makes its rows count more than once."""
+    t = _tables(spark, source_dir)
+    return overcount.revenue_overcount(t.store_sales_order_detail, t.store_sales_order_header, t.store_products)
+
+
 # -------------------------------------------------- product reports ----
 
 
