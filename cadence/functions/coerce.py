@@ -34,10 +34,6 @@ INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 # A plain decimal number without a fraction other than zeros.
 WHOLE_PATTERN = r"^[+-]?([0-9]+[.]?0*|[.]0+)$"
 
-# For numbers with an exponent: holds every 64-bit integer and a long fraction.
-_EXACT = "decimal(38,18)"
-
-
 def ident(name: str) -> str:
     """A column name quoted for SQL text."""
     return "`" + name.replace("`", "``") + "`"
@@ -56,26 +52,43 @@ def is_number_sql(x: str) -> str:
     return f"({x} RLIKE {text(NUMBER_PATTERN)})"
 
 
+def _digits_sql(x: str) -> tuple[str, str]:
+    """For a number with an exponent: all its digits, and how many of them stand before the point.
+
+    Both are taken from the text, so no digit is lost to rounding.  Beyond twenty zeros
+    after its digits a number other than zero exceeds 64 bits anyway.
+    """
+    digits = f"regexp_replace({x}, '^[+-]|[.]|[eE].*$', '')"
+    exponent = (
+        f"coalesce(try_cast(regexp_extract({x}, '[eE]([+-]?[0-9]+)$', 1) AS int), "
+        f"CASE WHEN {x} RLIKE '[eE]-' THEN -1000000000 ELSE 1000000000 END)"
+    )
+    whole = f"length(regexp_extract({x}, '^[+-]?([0-9]*)', 1)) + {exponent}"
+    return digits, f"greatest(0, least({whole}, length({digits}) + 20))"
+
+
 def whole_part_sql(x: str) -> str:
     """The number in the text without its fraction; NULL for junk or beyond 64 bits.
 
     The fraction is cut off as text, so no rounding can carry into the whole part.
     """
+    digits, count = _digits_sql(x)
     return (
         f"CASE WHEN {x} RLIKE {text(INTEGER_PATTERN)} THEN try_cast({x} AS bigint) "
         f"WHEN {x} RLIKE '^[+-]?[.][0-9]+$' THEN 0L "
         f"WHEN {x} RLIKE '^[+-]?[0-9]+[.][0-9]*$' THEN try_cast(substring_index({x}, '.', 1) AS bigint) "
-        f"WHEN {is_number_sql(x)} THEN try_cast(try_cast({x} AS {_EXACT}) AS bigint) END"
+        f"WHEN {is_number_sql(x)} THEN "
+        f"try_cast(concat(CASE WHEN {x} LIKE '-%' THEN '-0' ELSE '0' END, rpad({digits}, {count}, '0')) AS bigint) END"
     )
 
 
 def whole_number_sql(x: str) -> str:
     """The number in the text if it has no fraction and fits 64 bits, else NULL."""
-    exact = f"try_cast({x} AS {_EXACT})"
+    digits, count = _digits_sql(x)
     return (
         f"CASE WHEN {x} RLIKE {text(WHOLE_PATTERN)} THEN {whole_part_sql(x)} "
-        f"WHEN {x} RLIKE '[eE]' AND {is_number_sql(x)} AND {exact} = floor({exact}) "
-        f"THEN try_cast({exact} AS bigint) END"
+        f"WHEN {x} RLIKE '[eE]' AND {is_number_sql(x)} AND NOT substring({digits}, {count} + 1) RLIKE '[1-9]' "
+        f"THEN {whole_part_sql(x)} END"
     )
 
 

@@ -12,6 +12,8 @@ last one.  Lineage is cut through the shared folder named by ``spark.checkpoint.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cadence.plans import demand, header_reports, history, overcount, pipeline, product_reports, profiling, reports
@@ -437,72 +439,78 @@ def publish_orders_merge(spark: SparkSession, source_dir: str) -> DataFrame:
 # stream (here one file, so one micro-batch), headers and products whole.
 
 
-class _StaticSides:
-    """Headers and products for stream-static joins, each typed once."""
+HEADER_DATES = ("SalesOrderID", "OrderDate", "ShipDate")
 
-    def __init__(self, tables: SalesTables):
-        from cadence.streaming.lines import static_side
 
-        self.store_sales_order_header = static_side(tables.store_sales_order_header)
-        self.publish_product = static_side(tables.publish_product)
+def _stream_folders(spark: SparkSession, prefix: str) -> tuple[str, str]:
+    """New folders for a stream's output and its checkpoint."""
+    from cadence.session import checkpoint_root
 
+    ensure_checkpoint_dir(spark)
+    return new_run_folder(warehouse_root(spark), prefix), new_run_folder(checkpoint_root(spark), prefix)
 
-def _line_stream_setup(spark: SparkSession, source_dir: str, prefix: str):
-    from cadence.session import checkpoint_root
+
+def _line_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     from cadence.streaming.lines import StreamSource, read_line_stream
 
-    ensure_checkpoint_dir(spark)
-    out = new_run_folder(warehouse_root(spark), prefix)
-    checkpoint = new_run_folder(checkpoint_root(spark), prefix)
-    lines = read_line_stream(spark, StreamSource(source_dir, "sales_order_detail.parquet", 1))
-    return _StaticSides(_tables(spark, source_dir)), lines, out, checkpoint
+    return read_line_stream(spark, StreamSource(source_dir, "sales_order_detail.parquet", 1))
 
 
-def stream_publish_orders(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Publishes the line file as a stream, joined and extended as publish_orders."""
+def _stream_report(
+    spark: SparkSession, source_dir: str, prefix: str, attribute: str, report: Callable[[DataFrame], Callable]
+) -> DataFrame:
+    """Run a report over the line stream; it reads the order dates and one product attribute."""
     from cadence.streaming import lines as stream
 
-    t, lines, out, checkpoint = _line_stream_setup(spark, source_dir, "stream-publish")
-    stream.publish_order_lines(lines, t.store_sales_order_header, out, checkpoint)
+    out, checkpoint = _stream_folders(spark, prefix)
+    t = _tables(spark, source_dir)
+    header = stream.static_side(t.store_sales_order_header.select(*HEADER_DATES))
+    products = stream.static_side(t.publish_product.select("ProductID", attribute))
+    stream.run_report(_line_stream(spark, source_dir), header, report(products), out, checkpoint)
     return spark.read.parquet(out)
 
 
+def stream_publish_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publishes the line file as a stream, joined and extended as publish_orders.
+
+    The lines are appended to a table ``publish_orders`` in a store of their own.
+    """
+    from cadence.streaming import lines as stream
+
+    out, checkpoint = _stream_folders(spark, "stream-publish")
+    header = stream.static_side(_tables(spark, source_dir).store_sales_order_header)
+    store = TableStore(spark, out)
+    stream.publish_order_lines(_line_stream(spark, source_dir), header, store.location("publish_orders"), checkpoint)
+    return store.show_folder("publish_orders")
+
+
 def stream_revenue_by_year_colour(spark: SparkSession, source_dir: str) -> DataFrame:
     """Keeps revenue per (year, colour) current as lines stream in."""
-    from cadence.streaming import lines as stream
+    from cadence.streaming.lines import revenue_by_year_colour_from_totals as report
 
-    t, lines, out, checkpoint = _line_stream_setup(spark, source_dir, "stream-colour")
-    publish = stream.revenue_by_year_colour_from_totals(t.publish_product)
-    stream.run_report(lines, t.store_sales_order_header, publish, out, checkpoint)
-    return spark.read.parquet(out)
+    return _stream_report(spark, source_dir, "stream-colour", "Color", report)
 
 
 def stream_top_colour_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
     """Keeps each year's top colour current as lines stream in."""
-    from cadence.streaming import lines as stream
+    from cadence.streaming.lines import top_colour_by_year_from_totals as report
 
-    t, lines, out, checkpoint = _line_stream_setup(spark, source_dir, "stream-top-colour")
-    publish = stream.top_colour_by_year_from_totals(t.publish_product)
-    stream.run_report(lines, t.store_sales_order_header, publish, out, checkpoint)
-    return spark.read.parquet(out)
+    return _stream_report(spark, source_dir, "stream-top-colour", "Color", report)
 
 
 def stream_lead_time_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
     """Keeps mean lead time per category current as lines stream in."""
-    from cadence.streaming import lines as stream
+    from cadence.streaming.lines import lead_time_by_category_from_totals as report
 
-    t, lines, out, checkpoint = _line_stream_setup(spark, source_dir, "stream-lead")
-    publish = stream.lead_time_by_category_from_totals(t.publish_product)
-    stream.run_report(lines, t.store_sales_order_header, publish, out, checkpoint)
-    return spark.read.parquet(out)
+    return _stream_report(spark, source_dir, "stream-lead", "ProductCategoryName", report)
 
 
 def stream_daily_revenue_watermark(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily revenue by line write time, each day closed after a week's lateness."""
     from cadence.streaming import lines as stream
 
-    _, lines, out, checkpoint = _line_stream_setup(spark, source_dir, "stream-daily")
-    stream.daily_revenue(lines, "7 days", out, checkpoint)
+    out, checkpoint = _stream_folders(spark, "stream-daily")
+    stream.daily_revenue(_line_stream(spark, source_dir), "7 days", out, checkpoint)
     return spark.read.parquet(out)
 
 
@@ -533,20 +541,38 @@ def customer_segments(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customers clustered by recency, frequency and revenue."""
     from cadence.plans import models
 
+    ensure_checkpoint_dir(spark)
     t = _tables(spark, source_dir)
     return models.customer_segments(t.publish_orders, t.current_headers("OrderDate", "CustomerID"))
 
 
+def _with_figures(spark: SparkSession, name: str, figures: dict[str, float]) -> None:
+    """Store a model's held-out figures as ``<name>_figures``, for readers to judge it by."""
+    store, _ = _store(spark)
+    store.write(spark.createDataFrame(list(figures.items()), "figure string, value double").coalesce(1), f"{name}_figures")
+
+
 def category_classifier(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Predicted categories where the rules leave them missing, and for held-out rows."""
+    """Predicted categories where the rules leave them missing, and for held-out rows.
+
+    Stores the held-out accuracy as ``category_classifier_figures``.
+    """
     from cadence.plans import models
 
-    return models.category_classifier(_tables(spark, source_dir).store_products).predictions
+    found = models.category_classifier(_tables(spark, source_dir).store_products)
+    _with_figures(spark, "category_classifier", found.figures())
+    return found.predictions
 
 
 def lead_time_model(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Predicted lead time of held-out lines from order-time attributes."""
+    """Predicted lead time of held-out lines from order-time attributes.
+
+    Stores the held-out error and that of the baseline as ``lead_time_model_figures``.
+    """
     from cadence.plans import models
 
+    ensure_checkpoint_dir(spark)
     t = _tables(spark, source_dir)
-    return models.lead_time_model(t.publish_orders, t.current_products("ProductCategoryName")).predictions
+    found = models.lead_time_model(t.publish_orders, t.current_products("ProductCategoryName"))
+    _with_figures(spark, "lead_time_model", found.figures())
+    return found.predictions

@@ -154,18 +154,19 @@ def order_date_formats(raw_header: DataFrame) -> DataFrame:
 def duplicate_keys(raw_as_given: Mapping[str, DataFrame], keys: Mapping[str, str] = FILE_KEYS) -> DataFrame:
     """Ids on two or more rows of a raw file, with how many different rows they hold.
 
-    Rows are first counted per distinct full row (NULL equal to NULL, as
-    grouping treats it), then per key; both steps aggregate partially on the
-    map side, so a key with very many rows never lands in one task whole.
+    Rows are counted per key first, so that whole rows are shuffled for repeated keys
+    alone.  Those are counted per distinct full row (NULL equal to NULL, as grouping
+    treats it), then per key; all steps aggregate partially on the map side, so a key
+    with very many rows never lands in one task whole.
     """
     frames = []
     for name, df in raw_as_given.items():
         key = keys[name]
-        per_row = df.groupBy(*[q(c) for c in df.columns]).agg(F.count(F.lit(1)).alias("_n"))
+        repeated = df.groupBy(q(key)).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select(key)
+        per_row = df.join(repeated, key, "left_semi").groupBy(*[q(c) for c in df.columns]).agg(F.count(F.lit(1)).alias("_n"))
         frames.append(
             per_row.groupBy(q(key).alias("key_value"))
             .agg(F.sum("_n").alias("row_count"), F.count(F.lit(1)).alias("distinct_rows"))
-            .where(q("row_count") >= 2)
             .select(
                 F.lit(name).alias("table_name"),
                 q("key_value").cast("bigint").alias("key_value"),

@@ -83,7 +83,10 @@ class TableStore:
         from its location.
         """
         version = current_version(self.spark, self.location(name))
-        return self._read_version(name, version) if version else self.spark.read.parquet(self.location(name))
+        if version:
+            return self._read_version(name, version)
+        # The names of such folders are no columns of the table.
+        return self.spark.read.option("recursiveFileLookup", True).parquet(self.location(name))
 
     def _read_version(self, name: str, version: str) -> DataFrame:
         table = self._version_table(name, version)
@@ -112,6 +115,12 @@ class TableStore:
         table = self._version_table(name, version)
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(name)} AS SELECT * FROM {table}")
 
+    def show_folder(self, name: str, hidden: str | None = None) -> DataFrame:
+        """Enter a table that other jobs fill folder by folder in the catalog, without the column ``hidden``."""
+        columns = f"* EXCEPT (`{hidden}`)" if hidden else "*"
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(name)} AS SELECT {columns} FROM parquet.`{self.location(name)}`")
+        return self.read(name)
+
     def run(self) -> "StoreRun":
         """A run whose tables and reports become current together."""
         return StoreRun(self)

@@ -26,10 +26,6 @@ from cadence.sources.store import TableStore
 BATCH_COLUMN = "batch_id"
 
 
-def _stored(store: TableStore, name: str) -> DataFrame:
-    return store.read(name).drop(BATCH_COLUMN)
-
-
 def ingest_landed_batches(
     spark: SparkSession,
     landing_dir: str,
@@ -93,11 +89,8 @@ def incremental_refresh(
     whole files.
     """
     ingest_landed_batches(spark, landing_dir, store, checkpoint_dir, files_per_batch)
-    stored = {}
-    for name in SALES_FILES:
-        stored[f"raw_{name}"] = _stored(store, f"raw_{name}")
-    for name in SALES_FILES:
-        stored[f"store_{name}"] = _stored(store, f"store_{name}")
+    filled = [f"{layer}_{name}" for layer in ("raw", "store") for name in SALES_FILES]
+    stored = {name: store.show_folder(name, BATCH_COLUMN) for name in filled}
     stored.update(pipeline.publish(store, stored))
     pipeline.export_reports(stored["publish_orders"], stored["publish_product"], report_dir)
     return pipeline.table_counts(spark, {n: stored[n] for n in pipeline.REFRESH_TABLES})

@@ -25,6 +25,17 @@ def test_integers_are_cut_not_rounded(spark):
     assert _cast(spark, values, coerce.cast_int_strict) == [-1, 0, 0, 0, 9223372036854775807, 3]
 
 
+def test_integers_with_an_exponent_are_cut_exactly(spark):
+    values = {
+        "1.9999999999999999999e0": 1, "-19.99999999999999999999e-1": -1, "9.223372036854775807E18": 9223372036854775807,
+        "12345e-2": 123, ".9e1": 9, "-.5e0": 0, "0e999999999999": 0, "1e-999999999999": 0, "+0.00000000000000000000000012e26": 12, "3.e2": 300,
+    }
+    assert _cast(spark, list(values), coerce.cast_int_strict) == list(values.values())
+    for bad in ("1e19", "1e999999999999", "9223372036854775808e0"):
+        with pytest.raises(PySparkException):
+            _cast(spark, [bad], coerce.cast_int_strict)
+
+
 @pytest.mark.parametrize("bad", [None, "x", "100000000000000000000", "1,234", "12.5.0", " 7"])
 def test_strict_integer_fails_on_missing_or_junk(spark, bad):
     with pytest.raises(PySparkException):
@@ -32,10 +43,10 @@ def test_strict_integer_fails_on_missing_or_junk(spark, bad):
 
 
 def test_nullable_integer_keeps_null_and_whole_numbers(spark):
-    assert _cast(spark, ["274.0", None, "290", "2.9e2"], coerce.cast_int_nullable) == [274, None, 290, 290]
+    assert _cast(spark, ["274.0", None, "290", "2.9e2", "2740.0e-1"], coerce.cast_int_nullable) == [274, None, 290, 290, 274]
 
 
-@pytest.mark.parametrize("bad", ["274.5", "274.00000000000000000001", "x", "100000000000000000000"])
+@pytest.mark.parametrize("bad", ["274.5", "274.00000000000000000001", "2.7400000000000000000001e2", "2.745e2", "x", "100000000000000000000"])
 def test_nullable_integer_fails_on_fraction_junk_or_excess(spark, bad):
     with pytest.raises(PySparkException):
         _cast(spark, [bad], coerce.cast_int_nullable)

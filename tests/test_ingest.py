@@ -57,3 +57,8 @@ def test_two_waves_equal_a_full_refresh(spark):
     assert counts["raw_sales_order_detail"] == full.raw_sales_order_detail.count()
     published = [tuple(r) for r in store.read("publish_orders").collect()]
     assert_same_rows(published, [tuple(r) for r in full.publish_orders.collect()])
+    # Every table reads by name as a full refresh stores it.
+    for name in ("raw_products", "store_sales_order_header"):
+        table = spark.table(store.qualified(name))
+        assert table.dtypes == getattr(full, name).dtypes and store.read(name).columns == table.columns
+        assert table.count() == getattr(full, name).count()
