@@ -21,6 +21,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from cadence.llm.common import read_table, remove, stored, work_folder
 from cadence.llm.words import windows, word_hashes
@@ -187,7 +188,13 @@ def score(docs: DataFrame, words: DataFrame, changes: DataFrame, facts: dict, fo
     shared = docs.sparkSession.sparkContext.broadcast(
         (_cached(words, ["n", "log_p", "log_b"]), _cached(changes, ["change"]))
     )
-    numbered = docs.withColumn("row", F.monotonically_increasing_id())
+    others = [docs[c].alias(c) for c in docs.columns if c != "text"]
+    # The other columns travel with the counts, so the texts are read and numbered once.
+    numbered = docs.select(
+        F.monotonically_increasing_id().alias("row"), F.coalesce("text", F.lit("")).alias("text"), F.struct(*others).alias("doc")
+    )
+    kind = StructType.fromDDL("row long, kind long, gram long, tokens long, known long, base double, value double")
+    kind = kind.add(StructField("doc", numbered.schema["doc"].dataType))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         (grams, n, log_p, log_b), (couples, change) = shared.value
@@ -208,6 +215,7 @@ def score(docs: DataFrame, words: DataFrame, changes: DataFrame, facts: dict, fo
                     value += np.bincount(owner[hit], change[spot[hit]], size)
                 far, maybe = np.flatnonzero(~found), np.flatnonzero(~hit)
                 nothing = np.zeros(len(far) + len(maybe))
+                place = np.concatenate([start + np.arange(size), np.full(len(nothing), -1)])
                 yield pa.RecordBatch.from_arrays([
                     pa.array(rows[start + np.concatenate([np.arange(size), owner[far], owner[maybe]])]),
                     pa.array(np.repeat([0, 1, 2], [size, len(far), len(maybe)])),
@@ -216,29 +224,23 @@ def score(docs: DataFrame, words: DataFrame, changes: DataFrame, facts: dict, fo
                     pa.array(np.concatenate([known, nothing.astype(np.int64)])),
                     pa.array(np.concatenate([base, nothing])),
                     pa.array(np.concatenate([value, nothing])),
-                ], ["row", "kind", "gram", "tokens", "known", "base", "value"])
+                    batch.column(2).take(pa.array(place, mask=place < 0)),
+                ], kind.names)
 
-    parts = stored(
-        numbered.select("row", F.coalesce("text", F.lit("")).alias("text")).mapInArrow(
-            scan, "row long, kind long, gram long, tokens long, known long, base double, value double"
-        ), f"{folder}/parts",
-    )
+    parts = stored(numbered.mapInArrow(scan, kind), f"{folder}/parts")
     rare = parts.where("kind = 1").select("row", "gram").join(words, "gram", "left").select(
-        "row", F.lit(0).alias("tokens"), F.col("n").isNotNull().cast("long").alias("known"),
+        "row", F.col("n").isNotNull().cast("long").alias("known"),
         F.log10(F.coalesce("n", F.lit(0)) + 0.5).alias("base"),
         F.coalesce(F.col("log_p") + F.col("log_b"), F.lit(unseen)).alias("value"),
     )
     pairs = parts.where("kind = 2").select("row", "gram").join(changes, "gram").select(
-        "row", F.lit(0).alias("tokens"), F.lit(0).alias("known"), F.lit(0.0).alias("base"), F.col("change").alias("value")
-    )
-    sums = (
-        parts.where("kind = 0").select("row", "tokens", "known", "base", "value").union(rare).union(pairs)
-        .groupBy("row").agg(*(F.sum(c).alias(c) for c in ("tokens", "known", "base", "value")))
+        "row", F.lit(0).alias("known"), F.lit(0.0).alias("base"), F.col("change").alias("value")
     )
-    return numbered.drop("text").join(sums, "row").select(
-        *(c for c in docs.columns if c != "text"), F.col("tokens").alias("n_tokens"), F.col("known").alias("n_known"),
-        F.lit(total).alias("train_tokens"),
-        (F.col("base") - F.col("tokens") * float(base_of)).alias("base_score"), F.col("value").alias("score"),
+    more = rare.union(pairs).groupBy("row").agg(*(F.sum(c).alias(f"more_{c}") for c in ("known", "base", "value")))
+    known, base, value = (F.col(c) + F.coalesce(f"more_{c}", F.lit(0)) for c in ("known", "base", "value"))
+    return parts.where("kind = 0").join(more, "row", "left").select(
+        "doc.*", F.col("tokens").alias("n_tokens"), known.alias("n_known"), F.lit(total).alias("train_tokens"),
+        (base - F.col("tokens") * float(base_of)).alias("base_score"), value.alias("score"),
     )
 
 

@@ -17,7 +17,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadence.llm.common import read_table, stored, work_folder
@@ -29,15 +29,15 @@ BUDGET_PERCENT = 150
 REPEATS = 2
 
 
-def document_sizes(docs: DataFrame) -> DataFrame:
-    """``(row, doc_id, source, size, shuffle)``; ``row`` numbers the stored rows."""
+def document_sizes(docs: DataFrame, row: Column | None = None) -> DataFrame:
+    """``(row, doc_id, source, size, shuffle)``; ``row`` numbers the rows unless they have a number."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes = pa.array(word_counts(batch.column(4)))
             yield pa.RecordBatch.from_arrays([*batch.columns[:4], sizes], ["row", "doc_id", "source", "shuffle", "size"])
 
     return docs.select(
-        F.monotonically_increasing_id().alias("row"), "doc_id", "source",
+        (F.monotonically_increasing_id() if row is None else row).alias("row"), "doc_id", "source",
         F.xxhash64("doc_id", "text").alias("shuffle"), "text",
     ).mapInArrow(count, "row long, doc_id long, source string, shuffle long, size long")
 
@@ -75,14 +75,14 @@ def budget_level(sources: DataFrame, budget: float, repeats: int) -> float | Non
 
 def schedule(
     docs: DataFrame, folder: str, weights: tuple[float, ...] = WEIGHTS,
-    budget_percent: int = BUDGET_PERCENT, repeats: int = REPEATS,
+    budget_percent: int = BUDGET_PERCENT, repeats: int = REPEATS, row: Column | None = None,
 ) -> DataFrame:
     """Every document with its source's ``target`` and the words ``taken`` from it.
 
     ``finish`` is its first virtual finish time; a later serving ends one
     ``source_size / weight`` after the one before.
     """
-    sizes = stored(document_sizes(docs), f"{folder}/sizes")
+    sizes = stored(document_sizes(docs, row), f"{folder}/sizes")
     sources = stored(weighted_sources(sizes, weights, folder), f"{folder}/weights")
     total = sources.agg(F.sum("source_size")).first()[0] or 0
     level = budget_level(sources, total * budget_percent / 100, repeats)
@@ -114,11 +114,15 @@ def mix_documents(docs: DataFrame, folder: str, **settings) -> DataFrame:
 
     A document comes once for each time that at least half of it is taken.
     """
-    planned = schedule(docs, folder, **settings).where("taken > 0").select(
+    # Numbers depend on how the files are split on reading, so they are stored with the rows.
+    rows = stored(docs.select(
+        F.struct(*(docs[c] for c in docs.columns)).alias("doc"), F.monotonically_increasing_id().alias("row")
+    ), f"{folder}/rows")
+    texts = rows.select("doc.doc_id", "doc.source", "doc.text", F.col("row").alias("number"))
+    planned = schedule(texts, folder, **settings, row=F.col("number")).where("taken > 0").select(
         "row", F.col("finish").alias("first_finish"), (F.col("source_size") / F.col("weight")).alias("lap"),
         F.round(F.col("taken") / F.col("size")).cast("int").alias("copies"),
     ).where("copies > 0")
-    rows = docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("doc"), F.monotonically_increasing_id().alias("row"))
     return (
         rows.join(planned, "row")
         .withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)))

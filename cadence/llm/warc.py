@@ -44,13 +44,14 @@ def mark_revisits(pages: DataFrame, folder: str) -> DataFrame:
     """``(record, page_id, url, html, first_id, first_record)`` for every page.
 
     ``record`` numbers the rows; ``first_record`` is that of the page that holds
-    the payload.  Groups are found on digests alone and stored, so that the join
+    the payload.  The numbers depend on how Spark splits the files when it reads them,
+    so the numbered rows are stored and read from there.  Groups are found on digests alone and stored, so that the join
     back to the pages can split a payload that very many pages share.
     """
-    rows = pages.select(
+    rows = stored(pages.select(
         F.monotonically_increasing_id().alias("record"), "page_id", "url",
         F.coalesce("html", F.lit("")).alias("html"),
-    ).withColumn("digest", F.unhex(F.sha1("html")))
+    ).withColumn("digest", F.unhex(F.sha1("html"))), f"{folder}/rows")
     order = F.struct(F.col("page_id").isNull().alias("last"), "page_id", "record")
     firsts = stored(
         rows.groupBy("digest").agg(F.min(order).alias("first"), F.count(F.lit(1)).alias("n"))
@@ -169,8 +170,9 @@ def read_archives(archives: DataFrame, range_bytes: int = RANGE_BYTES) -> DataFr
             "refers_to long, url string, intact boolean")
 
     def page(uri: str | None) -> int | None:
-        number = (uri or "::::").split(":")[2]
-        return int(number) if number else None
+        # Other writers name records in their own ways, which hold no page id.
+        found = re.match(r"<urn:page:(-?\d+):", uri or "")
+        return int(found[1]) if found else None
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -180,11 +182,13 @@ def read_archives(archives: DataFrame, range_bytes: int = RANGE_BYTES) -> DataFr
                 with files.open_input_file(inner) as source:
                     stop = min(part["start"] + range_bytes, part["bytes"])
                     for fields, block in records_from(source, part["start"], stop, part["bytes"]):
-                        digest = fields["WARC-Payload-Digest"].removeprefix("sha1:")
                         revisit = fields["WARC-Type"] == "revisit"
-                        payload = block.partition(b"\r\n\r\n")[2]
+                        http = fields.get("Content-Type", "").startswith("application/http")
+                        payload = block.partition(b"\r\n\r\n")[2] if http else block
+                        digest = fields.get("WARC-Payload-Digest", "sha1:" + payload_digest(payload)).removeprefix("sha1:")
+                        length = fields.get("Payload-Length", None if revisit else len(payload))
                         rows.append((
-                            page(fields["WARC-Record-ID"]), int(fields["Payload-Length"]), digest,
+                            page(fields["WARC-Record-ID"]), None if length is None else int(length), digest,
                             fields["WARC-Type"], page(fields.get("WARC-Refers-To")),
                             fields.get("WARC-Target-URI"), revisit or payload_digest(payload) == digest,
                         ))
