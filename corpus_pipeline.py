@@ -22,22 +22,31 @@ from cadence.llm.token_files import encode_documents, tokenizer_settings
 LEAST_LANGUAGE_SCORE = 0.5
 
 
-def _rows(docs: DataFrame) -> DataFrame:
-    """``(row, doc)``: every row of the stored table with a number of its own."""
-    return docs.select(
-        F.monotonically_increasing_id().alias("row"), F.struct(*(docs[c] for c in docs.columns)).alias("doc")
-    )
+def _numbered(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """``(row, doc)``: every document with a number that no two share.
+
+    Such numbers depend on how Spark splits the files when it reads them, so the
+    numbered documents are stored, and each stage reads them from there.
+    """
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*(docs[c] for c in docs.columns)).alias("doc"))
+    return stored(rows, f"{work_folder(spark, 'numbered')}/rows")
 
 
-def _texts(docs: DataFrame) -> DataFrame:
-    """``(doc_id, text)`` with row numbers as ids, which no two rows share."""
-    return docs.select(F.monotonically_increasing_id().alias("doc_id"), "text")
+def _texts(rows: DataFrame) -> DataFrame:
+    """``(doc_id, text)`` with the row numbers as ids."""
+    return rows.select(F.col("row").alias("doc_id"), "doc.text")
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Drops texts without words or without one prevailing language."""
+    """Drops texts without words or without one prevailing language.
+
+    Without any labelled text there is nothing to judge by, and the stage fails.
+    """
     whole = docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("doc"), "text")
-    labelled = predict(whole, learn(docs))
+    model = learn(docs)
+    if model is None and not docs.isEmpty():
+        raise ValueError("no document has a known language to learn from")
+    labelled = predict(whole, model)
     return labelled.where(
         (F.col("lang_pred") != UNKNOWN) & (F.col("score") >= LEAST_LANGUAGE_SCORE)
     ).select("doc.*")
@@ -45,18 +54,20 @@ def identify_language(spark: SparkSession, docs: DataFrame, source_dir: str) ->
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Keeps one document of each group that shares 80 % of its five-word shingles."""
-    groups = jaccard_components(_texts(docs), work_folder(spark, "near-copies"), n=5, percent=80)
+    rows = _numbered(spark, docs)
+    groups = jaccard_components(_texts(rows), work_folder(spark, "near-copies"), n=5, percent=80)
     copies = groups.where("doc_id != component_id").select(F.col("doc_id").alias("row"))
-    return _rows(docs).join(copies, "row", "left_anti").select("doc.*")
+    return rows.join(copies, "row", "left_anti").select("doc.*")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Drops documents that hold a benchmark item."""
+    rows = _numbered(spark, docs)
     found = contaminated(
-        _texts(docs), read_table(spark, source_dir, "benchmark"), work_folder(spark, "leaks")
+        _texts(rows), read_table(spark, source_dir, "benchmark"), work_folder(spark, "leaks")
     )
     leaks = found.select(F.col("doc_id").alias("row")).distinct()
-    return _rows(docs).join(leaks, "row", "left_anti").select("doc.*")
+    return rows.join(leaks, "row", "left_anti").select("doc.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
