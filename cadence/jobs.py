@@ -16,6 +16,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cadence.operators import keys
 from cadence.plans import demand, header_reports, history, overcount, pipeline, product_reports, profiling, reports
 from cadence.plans.sales import SalesTables
 from cadence.session import ensure_checkpoint_dir, new_run_folder, warehouse_root
@@ -379,6 +380,22 @@ def orphan_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def _typed(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+    t = _tables(spark, source_dir)
+    return {n: getattr(t, f"store_{n}") for n in files.SALES_FILES}
+
+
+def table_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The primary keys of the typed tables: smallest column sets that tell all their rows apart."""
+    ensure_checkpoint_dir(spark)
+    return profiling.table_keys(_typed(spark, source_dir))
+
+
+def foreign_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Columns of the typed tables that take values from another table's, and the rows that break the link."""
+    return keys.shared_values(_typed(spark, source_dir))
+
+
 # -------------------------------------------------- stored pipeline ----
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from cadence.functions import coerce
 from cadence.operators import profile
+from cadence.operators.keys import minimal_keys
 from cadence.operators.relational import q, with_presence
 from cadence.sources.files import MISSING_TOKENS
 
@@ -177,6 +178,13 @@ def duplicate_keys(raw_as_given: Mapping[str, DataFrame], keys: Mapping[str, str
     return _union_all(frames)
 
 
+def table_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """One row per primary key of each table, its columns in table order."""
+    found = [(name, ",".join(key), len(key)) for name, df in tables.items() for key in minimal_keys(df)]
+    spark = next(iter(tables.values())).sparkSession
+    return spark.createDataFrame(found, "table_name string, key_columns string, column_count int")
+
+
 def orphan_lines(detail: DataFrame, header: DataFrame, products: DataFrame) -> DataFrame:
     """Line rows whose order or product is in neither the header nor the product file."""
     lines = detail.select("SalesOrderDetailID", "SalesOrderID", "ProductID")
