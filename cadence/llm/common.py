@@ -10,7 +10,8 @@ from __future__ import annotations
 import re
 
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cadence.session import checkpoint_root, new_run_folder
 
@@ -40,6 +41,11 @@ def remove(spark: SparkSession, path: str) -> None:
     target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
 
 
+def draw(*columns: str) -> Column:
+    """A number from 0 to 1 that depends on a row's ``columns`` alone, to pick rows by chance."""
+    return F.pmod(F.xxhash64(*columns), F.lit(1 << 53)) / F.lit(float(1 << 53))
+
+
 def filesystem(path: str) -> tuple[fs.FileSystem, str]:
     """The file system and inner path behind ``path`` (a local path or a URI)."""
     if re.match(r"file:|/", path):

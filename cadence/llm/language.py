@@ -25,8 +25,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadence.llm.chain import posteriors
-from cadence.llm.common import read_table
+from cadence.llm.common import draw, read_table
 from cadence.llm.words import hash_runs, mix, text_bytes
+from cadence.operators.relational import top_per_group
 
 SAMPLE_TEXTS = 300
 SAMPLE_CHARS = 600
@@ -124,26 +125,30 @@ def fit(texts: list[str], labels: list[str], seed: int = 7) -> LanguageModel:
 
 def learn(docs: DataFrame) -> LanguageModel | None:
     """Fits the model on a bounded sample of ``docs``; None if none is labelled."""
-    labelled = docs.where("lang is not null and text rlike '[^\\x00-@]'").select(
-        "lang", "text", F.pmod(F.xxhash64("doc_id", "text"), F.lit(1_000_000)).alias("draw")
-    )
     counts = {r["lang"]: r["count"] for r in docs.where("lang is not null").groupBy("lang").count().collect()}
     if not counts:
         return None
-    drawn = F.lit(False)
+    # A few more rows than needed are drawn by chance; the first of each language are taken.
+    few = F.lit(False)
     for language, count in counts.items():
-        drawn |= (F.col("lang") == language) & (F.col("draw") < 1_500_000 * SAMPLE_TEXTS / count)
+        few |= (F.col("lang") == language) & (F.col("draw") < 3 * SAMPLE_TEXTS / count)
+    labelled = docs.where("lang is not null and text rlike '[^\\x00-@]'").select("lang", "text", draw("doc_id", "text").alias("draw"))
     place = F.pmod(F.xxhash64("text"), F.greatest(F.length("text") - SAMPLE_CHARS, F.lit(1))) + 1
-    sample = labelled.where(drawn).select(
-        "lang", F.substring("text", place.cast("int"), F.lit(SAMPLE_CHARS)).alias("text")
-    ).limit(2 * SAMPLE_TEXTS * len(counts)).toPandas().sort_values(["lang", "text"])
+    excerpts = labelled.where(few).select(
+        "lang", "draw", F.substring("text", place.cast("int"), F.lit(SAMPLE_CHARS)).alias("text")
+    )
+    sample = top_per_group(excerpts, ["lang"], [F.col("draw").asc(), F.col("text").asc()], SAMPLE_TEXTS).toPandas()
+    sample = sample.sort_values(["lang", "text"])
     return fit(sample["text"].tolist(), sample["lang"].tolist()) if len(sample) else None
 
 
 def predict(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
-    """``docs`` with ``lang_pred`` and ``score`` instead of ``text``."""
+    """``docs`` with ``lang_pred`` and ``score`` instead of ``text``.
+
+    Columns of ``docs`` with these names are replaced.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    others = [f for f in docs.schema.fields if f.name != "text"]
+    others = [f for f in docs.schema.fields if f.name not in ("text", "lang_pred", "score")]
     kept = len(others)
     kind = docs.select(*(docs[f.name] for f in others)).withColumn("lang_pred", F.lit("")).withColumn("score", F.lit(0.0)).schema
     names = kind.names

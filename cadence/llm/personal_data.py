@@ -9,8 +9,8 @@ one of them, so evidence reaches every repeat at once.  Loopy message passing ma
 the labels of a document agree; nodes that it labels with at least ``SURE`` are added to
 what the patterns found.  Pattern matches always stay.
 
-The field is fitted on the pattern matches of a bounded sample (``SAMPLE`` texts).  To
-each text, short forms of its own matches are added as personal data and the same forms
+The field is fitted on the pattern matches of a bounded sample (``SAMPLE`` texts, of
+each its first ``SAMPLE_CHARS`` characters); the search reads whole texts.  To each text, short forms of its own matches are added as personal data and the same forms
 with other characters as none, so that links and not shapes decide.  Null texts are empty.
 """
 
@@ -26,13 +26,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadence.llm.common import read_table
+from cadence.llm.common import draw, read_table
 
 KINDS = ("email", "ip", "card", "phone")
 SURE = 0.7
 SAMPLE = 6000
 SAMPLE_CHARS = 20_000
 ROUNDS = 10
+KEY_DIGITS = 7
 
 # A run of mailbox characters is tried from its start only: a later start would need
 # the same @ and domain.
@@ -46,6 +47,8 @@ _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _MARK = re.compile(r"[0-9@]")
 _GAP = re.compile(r"[\x20\x09-\x0D]")
 _OTHER = re.compile(r"[^0-9]+")
+# Groups of digits as people write long numbers, such as "017 555 7713".
+_GROUPS = re.compile(r"\(?[0-9]{2,4}\)?(?:[ .-]\(?[0-9]{2,4}\)?)+(?![0-9])")
 
 
 def _luhn(digits: str) -> bool:
@@ -80,6 +83,7 @@ def pattern_spans(text: str) -> list[tuple[int, int, int]]:
 def nodes(text: str, found: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
     """``(start, end, kind)`` of pattern matches and other words with a digit or ``@``.
 
+    Neighbouring groups of two to four digits are one word.
     The kind is -1 for words that are in no match.
     """
     taken, covered = [], 0
@@ -93,7 +97,8 @@ def nodes(text: str, found: list[tuple[int, int, int]]) -> list[tuple[int, int,
             left = mark.start()
             while left > free and not _GAP.match(text[left - 1]):
                 left -= 1
-            gap = _GAP.search(text, mark.end(), start)
+            groups = _GROUPS.match(text, left, start)
+            gap = _GAP.search(text, groups.end() if groups else mark.end(), start)
             right = gap.start() if gap else start
             out.append((left, right, -1))
             at = right
@@ -116,7 +121,7 @@ def _key(word: str) -> str | None:
     if "@" in word:
         return word.strip(".,;:<>()").partition("@")[0].lower() or None
     digits = _OTHER.sub("", word)
-    return digits[-7:] if len(digits) >= 7 else None
+    return digits[-KEY_DIGITS:] if len(digits) >= KEY_DIGITS else None
 
 
 def graph(texts: list[tuple[str, list]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -146,6 +151,7 @@ class Field:
     shape: np.ndarray
     chain: np.ndarray
     skip: np.ndarray
+    hub: np.ndarray  # chances of each label for repeats of which no pattern found one
 
     def beliefs(self, shapes: np.ndarray, chain: np.ndarray, skip: np.ndarray) -> np.ndarray:
         """Label probabilities of all nodes after ``ROUNDS`` rounds of messages."""
@@ -154,7 +160,7 @@ class Field:
         own[matched] = 1e-9
         own[matched, shapes[matched, 11:].argmax(1) + 1] = 1
         # Hubs follow the nodes; one with several kinds of matches takes that of the first.
-        hubs = np.ones((skip[:, 0].max(initial=-1) + 1, own.shape[1]))
+        hubs = np.tile(self.hub, (skip[:, 0].max(initial=-1) + 1, 1))
         sure = skip[matched[skip[:, 1]]][::-1]
         hubs[sure[:, 0]] = own[sure[:, 1]]
         own, count = np.concatenate([own, hubs]), len(own)
@@ -192,11 +198,16 @@ def short_forms(text: str, found: list[tuple[int, int, int]], random: np.random.
             digits = _OTHER.sub("", word)
             form = "/".join(digits[i : i + 4] for i in range(0, len(digits), 4))
         elif kind == 3:
-            form = word.split(" ")[-1]
+            # The last groups of digits, enough of them to be told from other numbers.
+            groups = _OTHER.sub(" ", word).split()
+            first = next((i for i in range(len(groups) - 1, -1, -1) if len("".join(groups[i:])) >= KEY_DIGITS), 0)
+            form = random.choice([" ", "-", ".", ""]).join(groups[random.integers(min(first, 1), first + 1) :])
         else:
             continue
         other = "".join(str(random.integers(10)) if c.isdigit() else c for c in form)
-        forms += [(form, kind + 1), (f"{random.integers(1 << 30)}{other}" if kind == 0 else other, 0)]
+        # Look-alikes repeat as well, so that a repeat alone is no sign.
+        look_alike = f"{random.integers(1 << 30)}{other}" if kind == 0 else other
+        forms += [(form, kind + 1), *[(look_alike, 0)] * random.integers(1, 4)]
     return forms
 
 
@@ -214,7 +225,10 @@ def fit(texts: list[str], seed: int = 3) -> Field:
     labels = np.array(truths, int)
     hubs = np.zeros(skip[:, 0].max(initial=-1) + 1, int)
     np.maximum.at(hubs, skip[:, 0], labels[skip[:, 1]])
-    truth, field = np.eye(5)[labels], Field(np.zeros((15, 5)), np.zeros((5, 5)), np.zeros((5, 5)))
+    unmatched = np.ones(len(hubs), bool)
+    unmatched[skip[shapes[skip[:, 1], 11:].any(1), 0]] = False
+    chances = np.bincount(hubs[unmatched], minlength=5) + 1.0
+    truth, field = np.eye(5)[labels], Field(np.zeros((15, 5)), np.zeros((5, 5)), np.zeros((5, 5)), chances / chances.sum())
     seen = [np.full_like(w, 1e-6) for w in (field.shape, field.chain, field.skip)]
     for _ in range(500 if len(labels) else 0):
         scores = shapes @ field.shape
@@ -237,10 +251,9 @@ def fit(texts: list[str], seed: int = 3) -> Field:
 
 def learn(docs: DataFrame) -> Field:
     """Fits the field on a bounded sample of texts with a digit or ``@``."""
-    share = 1_000_000 * SAMPLE // max(docs.count(), 1)
-    rows = docs.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(1_000_000)) < share).where(
-        "text rlike '[0-9@]'"
-    ).select(F.substring("text", 1, SAMPLE_CHARS).alias("text")).toPandas()
+    rows = docs.where(draw("doc_id", "text") < SAMPLE / max(docs.count(), 1)).where("text rlike '[0-9@]'").select(
+        F.substring("text", 1, SAMPLE_CHARS).alias("text")
+    ).toPandas()
     return fit(sorted(rows["text"]))
 
 

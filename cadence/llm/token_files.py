@@ -24,11 +24,12 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadence.llm.common import filesystem, read_table, remove, stored, work_folder
 from cadence.llm.huffman import Codebook, code_lengths
+from cadence.llm.ordering import running_total
 from cadence.llm.words import text_bytes
 
 END_ID = 2
@@ -228,14 +229,14 @@ def write_token_files(tokens: DataFrame, book: Codebook, folder: str) -> DataFra
     return stored(tokens.mapInArrow(write, kind), f"{folder}/catalogue")
 
 
-def read_token_files(catalogue: DataFrame, book: Codebook) -> DataFrame:
+def read_token_files(catalogue: DataFrame, book: Codebook, folder: str) -> DataFrame:
     """``(doc_id, start, n_tokens, ids_crc32)`` of every document in the files.
 
-    ``start`` is the number of ids of all documents before it in the global order.
+    ``start`` is the number of ids of all documents before it in the global order; the
+    totals go to the new folder ``folder``.
     """
-    before = Window.orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = catalogue.withColumn("start", F.coalesce(F.sum("tokens").over(before), F.lit(0)))
-    blocks = blocks.select("path", "offset", "bytes", "start")
+    blocks = catalogue.select("place", "tokens", F.struct("path", "offset", "bytes").alias("block"))
+    blocks = running_total(blocks, "tokens", [F.col("place").asc()], folder).select("block.*", F.col("before").alias("start"))
     lengths = book.lengths
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -279,5 +280,6 @@ def token_files(spark: SparkSession, source_dir: str) -> DataFrame:
     """Writes all documents as token-id files and reports them from those files."""
     tokenizer_json = tokenizer_settings()
     docs = read_table(spark, source_dir, "documents")
-    catalogue, book = encode_documents(docs, tokenizer_json, work_folder(spark, "token-files"))
-    return read_token_files(catalogue, book)
+    folder = work_folder(spark, "token-files")
+    catalogue, book = encode_documents(docs, tokenizer_json, folder)
+    return read_token_files(catalogue, book, f"{folder}/starts")

@@ -92,6 +92,22 @@ def test_language_of_held_out_texts(spark):
     assert all(0 <= r.score <= 1 for r in found)
 
 
+def test_languages_are_drawn_in_equal_numbers(spark, monkeypatch):
+    monkeypatch.setattr(language, "SAMPLE_TEXTS", 5)
+    monkeypatch.setattr(language, "fit", lambda texts, labels: (texts, labels))
+    docs = spark.range(900).selectExpr("id as doc_id", "concat('word ', id) as text", "if(id < 3, 'x', if(id < 40, 'y', 'z')) as lang")
+    texts, labels = language.learn(docs)
+    assert Counter(labels) == {"x": 3, "y": 5, "z": 5} and len(set(texts)) == 13
+    assert language.learn(docs.repartition(7)) == (texts, labels)
+
+
+def test_predicted_languages_replace_columns_of_their_names(spark):
+    docs = spark.createDataFrame([(1, "a b", "old", 7)], "doc_id long, text string, lang_pred string, score int")
+    model = language.fit(["a b a b", "c d c d"], ["x", "y"])
+    found = language.predict(docs, model).collect()
+    assert [(r.doc_id, r.lang_pred) for r in found] == [(1, "x")] and 0.5 < found[0].score <= 1
+
+
 def test_repeated_phone_number_is_found():
     """The number is made up; its second form has no country code."""
     samples = [f"room {i % 40} of 2024, call +1 (0{i}) 555-7{i} or m{i}@a{i % 9}.com in {i % 12} days" for i in range(100, 400)]
@@ -227,7 +243,8 @@ def test_token_files_hold_every_document_in_order(spark, documents):
 
     docs, rows, _ = documents
     settings = token_files.tokenizer_settings()
-    found = token_files.read_token_files(*token_files.encode_documents(docs, settings, work_folder(spark, "ids"))).collect()
+    folder = work_folder(spark, "ids")
+    found = token_files.read_token_files(*token_files.encode_documents(docs, settings, folder), f"{folder}/starts").collect()
     tokenizer = Tokenizer.from_str(settings)
     want = Counter(zlib.crc32(np.array([*tokenizer.encode(r[1] or "", add_special_tokens=False).ids, 2], "<u4").tobytes()) for r in rows)
     assert Counter(r.ids_crc32 for r in found) == want
