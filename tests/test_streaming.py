@@ -8,6 +8,7 @@ import tempfile
 import pyarrow.parquet as pq
 import pytest
 
+from cadence import jobs
 from cadence.plans import reports
 from cadence.plans.sales import SalesTables
 from cadence.streaming import lines as stream
@@ -122,3 +123,23 @@ def test_strict_cast_failure_stops_the_stream(spark, odd, line_table):
     source = StreamSource(landing, "*.parquet", files_per_batch=1)
     with pytest.raises(Exception):
         stream.publish_order_lines(read_line_stream(spark, source), odd.store_sales_order_header, out, ckpt)
+
+
+@pytest.fixture(scope="module")
+def line_parts(line_table):
+    """The odd sales files, with the order lines as a folder of part files, latest lines first."""
+    folder = tempfile.mkdtemp(prefix="cadence-parts-")
+    for name in ("products", "sales_order_header"):
+        os.symlink(os.path.join(data_dir("odd"), f"{name}.parquet"), os.path.join(folder, f"{name}.parquet"))
+    latest_first = line_table.sort_by([("ModifiedDate", "descending")])
+    _land(latest_first, os.path.join(folder, "sales_order_detail.parquet"), 0, line_table.num_rows, 3)
+    return folder
+
+
+@pytest.mark.parametrize("job", [
+    jobs.stream_daily_revenue_watermark,
+])
+def test_lines_in_part_files_give_the_rows_of_one_file(spark, line_parts, job):
+    expected = _rows(job(spark, data_dir("odd")))
+    assert expected
+    assert_same_rows(_rows(job(spark, line_parts)), expected)
