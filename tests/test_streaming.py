@@ -141,6 +141,7 @@ def line_parts(line_table):
     jobs.stream_lead_time_by_category,
     jobs.stream_publish_orders,
     jobs.stream_revenue_by_year_colour,
+    jobs.stream_top_colour_by_year,
 ])
 def test_lines_in_part_files_give_the_rows_of_one_file(spark, line_parts, job):
     expected = _rows(job(spark, data_dir("odd")))
