@@ -35,10 +35,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadence.llm.common import read_table, stored, work_folder
+from cadence.llm.common import read_table, remove, stored, work_folder
 from cadence.llm.hash_filter import hash_filter, passes
 from cadence.llm.words import mix, windows, word_hashes
 from cadence.operators.graph import connected_components
+from cadence.session import new_run_folder
 
 # An n-gram is frequent if more than this many documents index it.  With more
 # data the bound rises so that at most FREQUENT_MOST n-grams (32 MB) are frequent.
@@ -114,18 +115,21 @@ def frequent_grams(marks: DataFrame, percent: int) -> np.ndarray:
     return np.sort(rows["gram"].to_numpy(np.int64))
 
 
-def signatures(marks: DataFrame, frequent: np.ndarray, percent: int) -> DataFrame:
+def signatures(
+    marks: DataFrame, frequent: np.ndarray, percent: int, wanted: np.ndarray | None = None
+) -> DataFrame:
     """``(signature, node)`` rows; similar sets have at least one in common.
 
     The order of n-grams is that of their hashes.  A set indexes rare n-grams until
     it has one more than a similar set may lack.  If its prefix is too full of
     frequent ones for that, or has enough of them that a similar set's prefix could
-    be, the pairs of frequent neighbours are indexed as well.
+    be, the pairs of frequent neighbours are indexed as well.  With the bitmap
+    ``wanted``, only signatures that may be in it are made.
     """
-    common = marks.sparkSession.sparkContext.broadcast(frequent)
+    common = marks.sparkSession.sparkContext.broadcast((frequent, wanted))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hot = common.value
+        hot, picked = common.value
         for batch in batches:
             sizes, grams = batch.column(1).to_numpy(), batch.column(3)
             flat = grams.flatten().to_numpy()
@@ -149,6 +153,8 @@ def signatures(marks: DataFrame, frequent: np.ndarray, percent: int) -> DataFram
                 pairs = own[often]
                 if len(pairs) > (100 - percent) * percent * int(size) // 20000:
                     made = np.concatenate([made, windows(pairs.view(np.uint64), 2).view(np.int64)])
+                if picked is not None:
+                    made = made[passes(picked, made.view(np.uint64))]
                 out.append(made)
                 rows.append(np.full(len(made), row))
             if out:
@@ -253,7 +259,9 @@ def _agreeing(differences: DataFrame, percent: int) -> DataFrame:
     joint size, and that is what their differences from the centre do not share.  If
     ``y`` is far from the centre, more than ``p / (100 + p)`` of the differences of
     ``x`` are shared.  Both lists are put in the same order, rarest first, so the
-    shared ones cannot all come after the first few of either list.
+    shared ones cannot all come after the first few of either list.  Before the first
+    shared one, neither list has anything of the other; its places in the two lists
+    therefore tell how much the sets differ at least.
     """
     each = differences.select("centre", "node", F.explode("differs").alias("gram"))
     often = each.groupBy("centre", "gram").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
@@ -270,13 +278,15 @@ def _agreeing(differences: DataFrame, percent: int) -> DataFrame:
         # Differences that nobody shares come before the known ones.
         reach = f"cast(greatest(0, {length} - (total - common)) as int)"
         return sides.select(
-            "centre", F.expr(f"explode(slice(known, 1, {reach}).gram)").alias("gram"),
-            F.struct("node", "component", "far", "total", "common").alias(side),
+            "*", F.expr(f"posexplode(slice(known, 1, {reach}).gram)").alias("place", "gram")
+        ).select(
+            "centre", "gram",
+            F.struct("node", "component", "far", "total", F.expr("common - place").alias("left")).alias(side),
         )
 
     x = first(f"if(far, least({half}, {most} div 2 + 1), {half})", "x")
     y = first(f"{most} + 1", "y").where("y.far")
-    unshared = "(x.total + y.total - 2 * least(x.common, y.common))"
+    unshared = "(x.total + y.total - 2 * least(x.left, y.left))"
     return (
         x.join(y, ["centre", "gram"]).where("x.component != y.component")
         .where("not x.far or struct(x.total, x.node) < struct(y.total, y.node)")
@@ -307,27 +317,31 @@ def jaccard_components(
 
     ``component_id`` is the smallest ``doc_id`` that links lead to.
     """
-    marks = stored(fingerprints(docs, n, percent), f"{folder}/marks")
-    keyed = signatures(marks, frequent_grams(marks, percent), percent)
-    groups = (
-        keyed.groupBy("signature").agg(
-            F.min("node").alias("low"), F.max("node").alias("high"), F.count(F.lit(1)).alias("members")
-        ).where("low < high").select("signature", "members")
+    steps = new_run_folder(folder, "steps")
+    marks = stored(fingerprints(docs, n, percent), f"{steps}/marks")
+    frequent = frequent_grams(marks, percent)
+    groups = stored(
+        signatures(marks, frequent, percent).groupBy("signature").agg(
+            F.min("node.mark").alias("low"), F.max("node.mark").alias("high"), F.count(F.lit(1)).alias("members")
+        ).where("low < high").select("signature", "members"),
+        f"{steps}/groups",
     )
-    shared = stored(keyed.join(groups, "signature").distinct(), f"{folder}/shared")
-    weights = stored(shared.groupBy("node").agg(F.sum("members").alias("weight")), f"{folder}/weights")
+    # Most signatures belong to one set only; they are not made a second time.
+    keyed = signatures(marks, frequent, percent, hash_filter(groups, "signature"))
+    shared = stored(keyed.join(groups, "signature").distinct(), f"{steps}/shared")
+    weights = stored(shared.groupBy("node").agg(F.sum("members").alias("weight")), f"{steps}/weights")
     weighted = shared.join(weights, "node")
     leads = stored(
         weighted.groupBy("signature").agg(F.max(F.struct("weight", "node")).alias("most"))
         .select("signature", F.col("most.node").alias("lead")),
-        f"{folder}/leads",
+        f"{steps}/leads",
     )
-    members = stored(shared.join(leads, "signature").drop("members"), f"{folder}/members")
+    members = stored(shared.join(leads, "signature").drop("members"), f"{steps}/members")
     prefixes = stored(
         marks.select(F.struct("size", "mark").alias("node"), "doc_id", "grams")
         .join(weights, "node", "left_semi")
         .groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("grams").alias("grams")),
-        f"{folder}/prefixes",
+        f"{steps}/prefixes",
     )
 
     def whole_sets(nodes: DataFrame, name: str) -> DataFrame:
@@ -337,16 +351,16 @@ def jaccard_components(
             .select(F.struct("size", "mark").alias("node"), "grams")
             .join(nodes, "node", "left_semi")
             .groupBy("node").agg(F.first("grams").alias("grams")),
-            f"{folder}/{name}",
+            f"{steps}/{name}",
         )
 
     first = (
         members.where("node != lead").select(F.least("node", "lead").alias("a"), F.greatest("node", "lead").alias("b"))
         .where(_could_match(percent)).distinct()
     )
-    pairs = stored(_plausible(first, prefixes, percent), f"{folder}/lead-pairs")
+    pairs = stored(_plausible(first, prefixes, percent), f"{steps}/lead-pairs")
     sets = whole_sets(_ends(pairs), "lead-sets")
-    links = stored(_similar(pairs, sets, percent), f"{folder}/lead-links")
+    links = stored(_similar(pairs, sets, percent), f"{steps}/lead-links")
     labels = _components(links)
 
     # Members of candidate groups that still hold several components.
@@ -356,7 +370,7 @@ def jaccard_components(
     split = placed.groupBy("signature").agg(
         F.min("component").alias("low"), F.max("component").alias("high"), F.count(F.lit(1)).alias("members")
     ).where("low < high").select("signature", "members")
-    apart = stored(placed.join(split, "signature"), f"{folder}/apart")
+    apart = stored(placed.join(split, "signature"), f"{steps}/apart")
 
     few = apart.where(F.col("members") <= PAIRED)
     a = few.select("signature", "lead", F.col("node").alias("a"), F.col("component").alias("a_in"))
@@ -365,20 +379,20 @@ def jaccard_components(
         a.join(b, "signature").where("a < b and a_in != b_in and a != lead and b != lead")
         .where(_could_match(percent)).select("a", "b").distinct()
     )
-    pairs = stored(_plausible(rest, prefixes, percent), f"{folder}/other-pairs")
-    centred = stored(_centres(apart.where(F.col("members") > PAIRED), links), f"{folder}/centred")
+    pairs = stored(_plausible(rest, prefixes, percent), f"{steps}/other-pairs")
+    centred = stored(_centres(apart.where(F.col("members") > PAIRED), links), f"{steps}/centred")
     nodes = _ends(pairs).union(centred.select("node")).union(centred.select("centre")).distinct()
     sets = sets.unionByName(whole_sets(nodes.join(sets, "node", "left_anti"), "other-sets"))
-    alone = stored(_alone(sets, percent), f"{folder}/alone")
+    alone = stored(_alone(sets, percent), f"{steps}/alone")
     differences = stored(
-        _differences(centred.join(alone, "node", "left_anti"), sets, percent), f"{folder}/differences"
+        _differences(centred.join(alone, "node", "left_anti"), sets, percent), f"{steps}/differences"
     )
     near = differences.where("not far and node != centre").select(
         F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b")
     )
-    agreeing = stored(_agreeing(differences, percent), f"{folder}/agreeing")
+    agreeing = stored(_agreeing(differences, percent), f"{steps}/agreeing")
     more = stored(
-        _similar(pairs.union(agreeing).distinct(), sets, percent).union(near).distinct(), f"{folder}/other-links"
+        _similar(pairs.union(agreeing).distinct(), sets, percent).union(near).distinct(), f"{steps}/other-links"
     )
     if not more.isEmpty():
         labels = _components(links.unionByName(more))
@@ -386,20 +400,23 @@ def jaccard_components(
     classes = marks.where("size > 0").groupBy(F.struct("size", "mark").alias("node")).agg(
         F.min("doc_id").alias("first_id")
     ).join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    classes = stored(classes, f"{folder}/classes")
+    classes = stored(classes, f"{steps}/classes")
     smallest = stored(
         classes.groupBy("component").agg(F.min("first_id").alias("component_id")),
-        f"{folder}/smallest",
+        f"{steps}/smallest",
     )
-    named = stored(classes.join(smallest, "component").select("node", "component_id"), f"{folder}/named")
-    return (
+    named = stored(classes.join(smallest, "component").select("node", "component_id"), f"{steps}/named")
+    result = stored(
         marks.select("doc_id", "size", F.struct("size", "mark").alias("node"))
         .join(named, "node", "left")
         .select(
             "doc_id", F.col("size").alias("n_shingles"),
             F.coalesce("component_id", "doc_id").alias("component_id"),
-        )
+        ),
+        f"{folder}/components",
     )
+    remove(docs.sparkSession, steps)
+    return result
 
 
 def _ends(pairs: DataFrame) -> DataFrame:

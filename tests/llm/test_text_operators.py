@@ -17,6 +17,7 @@ from hypothesis import strategies as st
 from cadence.llm import conversations, decontamination, jaccard_join, katz, language, mixing, personal_data, quality, token_files, warc
 from cadence.llm.common import stored, work_folder
 from cadence.llm.huffman import Codebook, code_lengths
+from cadence.sources.versions import names_in
 
 WORDS = "the of and river stone light under green cloud seven paper table morning winter letter".split()
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, row string"
@@ -203,6 +204,23 @@ def test_links_within_a_large_group_of_near_copies(spark, percent):
     assert len(set(parent)) > 1
 
 
+def test_members_that_share_late_differences_only_are_not_compared(spark):
+    """Differences of made-up sets from one centre; each has four of its own."""
+    shared = {1: range(10, 18), 2: [1, 2, 3, *range(10, 15)], 3: [1, 2, 3, *range(20, 25)], 4: [15, 16, 17, *range(20, 25)]}
+    rows = [((100, k), (100, k), (100, 0), [*v, *(1000 * k + i for i in range(4))], True) for k, v in shared.items()]
+    node = "struct<size: long, mark: long>"
+    differences = spark.createDataFrame(rows, f"node {node}, component {node}, centre {node}, differs array<long>, far boolean")
+    assert [(r.a.mark, r.b.mark) for r in jaccard_join._agreeing(differences, 90).collect()] == [(2, 3)]
+
+
+def test_near_copy_join_keeps_no_table_but_its_result(spark):
+    docs = spark.createDataFrame([(1, "one two three four"), (2, "one two three four"), (3, None)], "doc_id long, text string")
+    folder = work_folder(spark, "kept")
+    found = jaccard_join.jaccard_components(docs, folder)
+    assert names_in(spark, folder) == ["components"]
+    assert sorted(map(tuple, found.collect())) == [(1, 2, 1), (2, 2, 1), (3, 0, 3)]
+
+
 def test_changed_numbers_and_names_still_match(spark):
     """Questions are made up; the second is the first with other values."""
     item = [(1, "Today Anna buys 12 red apples and 7 pears for Tom after she has walked for 3 hours.")]
