@@ -59,19 +59,34 @@ def revision_log(raw: Mapping[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, (_revisions(raw[name], name) for name in VERSIONED))
 
 
-def table_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+def _digests(df: DataFrame, key: str) -> DataFrame:
+    # Hashes skip NULLs, so which values are NULL is hashed as well.  Their halves can't overflow when summed.
+    mark = F.xxhash64(*map(q, df.columns), *(q(c).isNull() for c in df.columns))
+    halves = F.sum(F.shiftright(mark, 32)), F.sum(mark.bitwiseAND(F.lit(0xFFFFFFFF)))
+    return df.groupBy(q(key).alias("_key")).agg(F.struct(F.count(F.lit(1)), *halves).alias("_digest"))
+
+
+def table_changes(old: DataFrame, new: DataFrame, key: str | None = None) -> DataFrame:
     """The rows to remove from ``old`` and to add to it to get ``new``, with their numbers.
 
-    Equal rows are counted, so repeated ones are kept apart.  Rows are first compared by
-    128 bits of hash, and only those that may differ are shuffled whole.
+    Equal rows are counted, so repeated ones are kept apart.  The rows of each value of
+    ``key``, the first column by default, are first compared by a digest, and only those of
+    values that differ are compared whole.  Tables stored in the same number of buckets by
+    ``key`` are compared without shuffling any other rows.
     """
-    columns = new.columns
-    marks = [F.xxhash64(*map(q, columns)).alias("_a"), F.xxhash64(F.lit("b"), *map(q, reversed(columns))).alias("_b")]
-    both = old.select(*map(q, columns), *marks, F.lit(-1).alias("_n")).unionByName(
-        new.select(*map(q, columns), *marks, F.lit(1).alias("_n"))
-    )
-    differing = both.groupBy("_a", "_b").agg(F.sum("_n").alias("_sum")).where("_sum != 0").select("_a", "_b")
-    counted = both.join(differing, ["_a", "_b"], "left_semi").groupBy(*map(q, columns)).agg(F.sum("_n").alias("_n")).where("_n != 0")
+    columns, key = new.columns, key or new.columns[0]
+    old = old.select(*map(q, columns))
+    before, after = _digests(old, key).alias("b"), _digests(new, key).alias("a")
+    differing = before.join(after, F.col("b._key") == F.col("a._key"), "full").where(
+        ~F.col("b._digest").eqNullSafe(F.col("a._digest"))
+    ).select(F.coalesce("b._key", "a._key").alias(key))
+
+    def suspects(df: DataFrame, n: int) -> DataFrame:
+        # A NULL key matches nothing, so its rows are always compared whole.
+        found = df.join(differing, key, "left_semi").unionByName(df.where(q(key).isNull()))
+        return found.select(*map(q, columns), F.lit(n).alias("_n"))
+
+    counted = suspects(old, -1).unionByName(suspects(new, 1)).groupBy(*map(q, columns)).agg(F.sum("_n").alias("_n")).where("_n != 0")
     return counted.select(F.when(F.col("_n") > 0, "add").otherwise("remove").alias("change"), F.abs("_n").alias("copies"), *map(q, columns))
 
 

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import contextlib
 import datetime as dt
+import io
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,6 +13,7 @@ from cadence import jobs
 from cadence.operators import sequence
 from cadence.plans import demand, history
 from cadence.plans import history_sql as sql
+from cadence.sources.store import TableStore
 
 from compare import assert_same_rows
 from tables import data_dir, duck
@@ -89,6 +92,25 @@ def test_table_changes_turn_the_old_table_into_the_new_one(spark):
     assert history.table_changes(new, new).collect() == []
 
 
+def test_table_changes_see_a_value_that_moved_to_another_column(spark):
+    kind = "id int, first string, second string"
+    old = spark.createDataFrame([(1, "a", None), (None, "b", None), (None, "c", None)], kind)
+    new = spark.createDataFrame([(1, None, "a"), (None, "b", None), (None, None, "c")], kind)
+    changes = {tuple(r) for r in history.table_changes(old, new).collect()}
+    assert changes == {("remove", 1, 1, "a", None), ("add", 1, 1, None, "a"), ("remove", 1, None, "c", None), ("add", 1, None, None, "c")}
+
+
+def test_table_changes_of_tables_in_equal_buckets_are_read_by_bucket(spark, scratch_dir):
+    store = TableStore(spark, f"{scratch_dir}/buckets")
+    rows = spark.range(1000).selectExpr("id % 100 AS id", "cast(id AS string) AS note")
+    old, new = (store.write(df, n, buckets=(4, ["id"])) for n, df in (("old", rows), ("new", rows.where("note != '7'"))))
+    changes = history.table_changes(old, new, "id")
+    assert [tuple(r) for r in changes.collect()] == [("remove", 1, 7, "7")]
+    with contextlib.redirect_stdout(io.StringIO()) as plan:
+        changes.explain()
+    assert plan.getvalue().count("Bucketed: true") >= 4
+
+
 def made_up_sales(spark, months=30, changed_from=None):
     """Made-up sales of three products, one of them seasonal; later rows may be changed."""
     rows = []
