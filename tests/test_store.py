@@ -5,7 +5,9 @@ from __future__ import annotations
 import contextlib
 import io
 import tempfile
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -109,3 +111,13 @@ def test_csv_scan_infers_types_from_all_values(spark):
     assert [r.flag for r in rows] == [True, False, True]
     assert rows[0].note == 'a, "b"' and rows[2].note is None
     assert [r.code for r in rows] == ["007", "008", "009"]
+
+
+def codecs(folder):
+    return {pq.read_metadata(f).row_group(0).column(0).compression for f in Path(folder).rglob("*.parquet")}
+
+
+def test_tables_are_stored_compactly(spark, store):
+    store.write(spark.range(5), "whole")
+    assert codecs(store.location("whole")) == {"ZSTD"}
+
