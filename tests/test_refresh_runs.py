@@ -108,6 +108,14 @@ def test_csv_files_give_the_same_tables(spark, root):
         assert one.exceptAll(other).count() == other.exceptAll(one).count() == 0
 
 
+def test_csv_files_are_limited_in_rows_without_a_shuffle(spark, root, monkeypatch):
+    monkeypatch.setattr(files, "ROWS_PER_CSV_FILE", 40)
+    files.csv_dump(spark.range(0, 100, 1, 1), f"{root}/numbers.csv")
+    read = spark.read.option("header", True).csv(f"{root}/numbers.csv")
+    sizes = read.groupBy(F.input_file_name()).count().collect()
+    assert sorted(r["count"] for r in sizes) == [20, 40, 40]
+
+
 def files_of_parts(table):
     found = {}
     for part, file in table.select("order_range", F.input_file_name()).distinct().collect():
