@@ -21,7 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cadence.plans import pipeline, sales
 from cadence.sources.files import SALES_FILES, null_missing_tokens
-from cadence.sources.store import TableStore
+from cadence.sources.store import COMPRESSION, TableStore
 
 BATCH_COLUMN = "batch_id"
 
@@ -51,9 +51,9 @@ def ingest_landed_batches(
 
         def write_batch(batch: DataFrame, batch_id: int, raw_loc=raw_loc, typed_loc=typed_loc, spec=spec) -> None:
             raw = null_missing_tokens(batch)
-            raw.write.mode("overwrite").parquet(f"{raw_loc}/{BATCH_COLUMN}={batch_id}")
+            raw.write.mode("overwrite").parquet(f"{raw_loc}/{BATCH_COLUMN}={batch_id}", compression=COMPRESSION)
             typed = sales.store_table(raw, spec)
-            typed.write.mode("overwrite").parquet(f"{typed_loc}/{BATCH_COLUMN}={batch_id}")
+            typed.write.mode("overwrite").parquet(f"{typed_loc}/{BATCH_COLUMN}={batch_id}", compression=COMPRESSION)
 
         queries.append((name, (
             stream.writeStream.foreachBatch(write_batch)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import glob
 import os
 import tempfile
 
@@ -62,3 +63,5 @@ def test_two_waves_equal_a_full_refresh(spark):
         table = spark.table(store.qualified(name))
         assert table.dtypes == getattr(full, name).dtypes and store.read(name).columns == table.columns
         assert table.count() == getattr(full, name).count()
+        stored = [f for f in glob.glob(f"{store.location(name)}/**/*.parquet", recursive=True) if pq.read_metadata(f).num_rows]
+        assert {pq.read_metadata(f).row_group(0).column(0).compression for f in stored} == {"ZSTD"}
