@@ -121,3 +121,7 @@ def test_tables_are_stored_compactly(spark, store):
     store.write(spark.range(5), "whole")
     assert codecs(store.location("whole")) == {"ZSTD"}
 
+
+def test_tables_in_parts_are_stored_compactly(spark, store):
+    store.write_parts(spark.range(5).selectExpr("id", "id % 2 AS part"), "parted", "part")
+    assert codecs(store.location("parted")) == {"ZSTD"}
