@@ -1,15 +1,13 @@
 """Joins documents whose sets of word n-grams are almost equal, and groups them.
 
 Two documents link when the Jaccard similarity of their sets is at least ``p``
-percent.  Candidates come from prefixes of token combinations: the n-gram hashes
-of a set are taken in ascending order, and
-
-* of n-grams that are rare in the collection, single ones are indexed, up to the
-  number that a similar set cannot miss altogether;
-* n-grams of the frequent class are indexed only in combinations of two that
-  follow each other in the order, over a prefix extended so far that a similar
-  set must share one of them.  A passage that many otherwise different documents
-  hold therefore makes no large groups of candidates.
+percent.  Candidates come from combinations of n-grams: the range of n-gram hashes is
+cut into parts, and the n-grams of a set within one part are one combination.  Similar
+sets differ in so few n-grams that some part is the same in both.  The combinations
+of a set are ordered, longest first, and indexed up to the number of parts in which a
+similar set can differ, and one more: two similar sets always share an indexed one.
+A passage that many otherwise different documents hold makes no large groups of
+candidates, as the other n-grams of a document change most of its combinations.
 
 Documents with equal sets are one class from the start.  In each group of
 candidates every class is first compared with the one that shares most with the
@@ -18,9 +16,8 @@ differences: two sets that are similar, but not both similar to a third, must di
 from the third in the same n-grams to about one half.  So every member is compared
 with one centre, and only members whose rarest differences from it agree are compared
 with each other.  A group of near copies costs about as many comparisons as it has
-members, and no link between components is missed.  Pairs are left out early only
-where their prefixes, or n-grams that no other compared set has, prove that they
-differ too much.
+members, and no link between components is missed.  Sets are left out early only where
+n-grams that no other compared set has prove that they differ too much.
 
 Texts without words have an empty set and link with nothing.  Null ids are allowed
 and rank last.  Extra columns are ignored.
@@ -28,7 +25,9 @@ and rank last.  Extra columns are ignored.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import functools
+import math
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -41,17 +40,26 @@ from cadence.llm.words import mix, windows, word_hashes
 from cadence.operators.graph import connected_components
 from cadence.session import new_run_folder
 
-# An n-gram is frequent if more than this many documents index it.  With more
-# data the bound rises so that at most FREQUENT_MOST n-grams (32 MB) are frequent.
-FREQUENT_LEAST = 4
-FREQUENT_MOST = 1 << 22
+# Sets of LEVEL ** i n-grams and more, but less than LEVEL ** (i + 1), cut the hashes into equally many parts.
+LEVEL = 4
 # Unsettled groups of up to this many members compare all pairs at once, without a centre.
 PAIRED = 4
 
 
-def missing(size, percent: int):
-    """How many members of a set of ``size`` a similar set may lack at most."""
-    return size * (100 - percent) // 100
+def most_apart(size: int, other: int, percent: int) -> int:
+    """In how many n-grams similar sets of these sizes can differ, both sides counted."""
+    return (100 - percent) * (size + other) // (100 + percent)
+
+
+@functools.cache
+def parts_of_level(level: int, percent: int) -> int:
+    """Into how many parts sets of a level cut the hashes: enough that the fullest sets use more than can differ."""
+    size = LEVEL ** (level + 1)
+    apart = most_apart(size, 100 * size // percent, percent)
+    parts = apart + 1
+    while parts * -math.expm1(-size / parts) < apart + 1 + math.sqrt(apart) / 2:
+        parts += 1 + parts // 32
+    return parts
 
 
 def shingle_sets(texts: pa.Array, n: int) -> Iterator[np.ndarray]:
@@ -75,11 +83,40 @@ def _lists(values: list[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(ends), pa.array(flat))
 
 
-def fingerprints(docs: DataFrame, n: int, percent: int, whole: bool = False) -> DataFrame:
-    """``(doc_id, size, mark, grams)`` of each document.
+def combinations(grams: np.ndarray, percent: int) -> np.ndarray:
+    """The indexed combinations of an ascending set; similar but unequal sets have one in common.
 
-    ``size`` and ``mark`` (a hash of the set) identify a class of equal sets;
-    ``grams`` is the prefix that candidates can come from, or the ``whole`` set.
+    A set is indexed at its own level and at those of smaller sets similar to it.  Where
+    its n-grams fill too few parts, single ones are indexed as well.
+    """
+    size = len(grams)
+    if not size:
+        return grams
+    least = -(-percent * size // 100)
+    level, own = (next(i for i in range(64) if n < LEVEL ** (i + 1)) for n in (least, size))
+    high = (grams.view(np.uint64) + np.uint64(1 << 63)) >> np.uint64(32)
+    mixed, found = mix(grams.view(np.uint64) + np.uint64(1)), []
+    for i in range(level, own + 1):
+        other = 100 * size // percent if i == own else LEVEL ** (i + 1) - 1
+        apart = most_apart(size, other, percent)
+        if not apart:
+            continue  # only equal sets are similar
+        part = (high * np.uint64(parts_of_level(i, percent))) >> np.uint64(32)
+        starts = np.concatenate([[0], np.flatnonzero(part[1:] != part[:-1]) + 1])
+        made = mix(np.add.reduceat(mixed, starts))
+        if len(made) > apart:
+            lengths = np.diff(starts, append=size)
+            made = made[np.lexsort((made, -lengths))[: apart + 1]]
+        else:
+            found.append(grams[: size - least + 1])
+        found.append(made.view(np.int64))
+    return np.concatenate(found) if found else grams[:0]
+
+
+def _scan(docs: DataFrame, n: int, name: str, values: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
+    """``(doc_id, size, mark)`` of each document, and what ``values`` makes of its set.
+
+    ``size`` and ``mark`` (a hash of the set) identify a class of equal sets.
     """
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -88,85 +125,35 @@ def fingerprints(docs: DataFrame, n: int, percent: int, whole: bool = False) ->
                 sets = list(shingle_sets(part.column(1), n))
                 size = np.array([len(s) for s in sets], np.int64)
                 mark = np.array([mix(s.view(np.uint64) + np.uint64(1)).sum(dtype=np.uint64) for s in sets], np.uint64)
-                if not whole:
-                    # Where even one more member is too much, only equal sets are partners.
-                    reach = np.where(100 * size >= percent * (size + 1), 5 * missing(size, percent) // 2 + 3, 0)
-                    sets = [s[:m] for s, m in zip(sets, reach)]
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(0), pa.array(size), pa.array(mark.view(np.int64)), _lists(sets)],
-                    ["doc_id", "size", "mark", "grams"],
+                    [part.column(0), pa.array(size), pa.array(mark.view(np.int64)), _lists([values(s) for s in sets])],
+                    ["doc_id", "size", "mark", name],
                 )
 
-    return docs.select("doc_id", "text").mapInArrow(
-        scan, "doc_id long, size long, mark long, grams array<long>"
-    )
+    return docs.select("doc_id", "text").mapInArrow(scan, f"doc_id long, size long, mark long, {name} array<long>")
 
 
-def frequent_grams(marks: DataFrame, percent: int) -> np.ndarray:
-    """The n-grams of the frequent class, ascending; at most ``FREQUENT_MOST``."""
-    reach = f"cast(size * {100 - percent} div 100 * 3 div 2 + 2 as int)"
-    used = marks.select(F.explode(F.expr(f"slice(grams, 1, {reach})")).alias("gram"))
-    total = marks.agg(F.sum(F.expr(f"least(size(grams), {reach})"))).first()[0] or 0
-    rows = (
-        used.groupBy("gram").count()
-        .where(F.col("count") > max(FREQUENT_LEAST, total // FREQUENT_MOST))
-        .select("gram").toPandas()
-    )
-    return np.sort(rows["gram"].to_numpy(np.int64))
+def signatures(marks: DataFrame, wanted: np.ndarray | None = None) -> DataFrame:
+    """``(signature, node)`` rows; with the bitmap ``wanted``, only signatures that may be in it."""
+    kept = marks.select("signatures", "size", "mark")
+    if wanted is not None:
+        picked = marks.sparkSession.sparkContext.broadcast(wanted)
 
+        def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                lists = batch.column(0)
+                flat = lists.flatten().to_numpy()
+                hit = passes(picked.value, flat.view(np.uint64))
+                at = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())[hit]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(flat[hit]), batch.column(1).take(pa.array(at)), batch.column(2).take(pa.array(at))],
+                    ["signature", "size", "mark"],
+                )
 
-def signatures(
-    marks: DataFrame, frequent: np.ndarray, percent: int, wanted: np.ndarray | None = None
-) -> DataFrame:
-    """``(signature, node)`` rows; similar sets have at least one in common.
-
-    The order of n-grams is that of their hashes.  A set indexes rare n-grams until
-    it has one more than a similar set may lack.  If its prefix is too full of
-    frequent ones for that, or has enough of them that a similar set's prefix could
-    be, the pairs of frequent neighbours are indexed as well.  With the bitmap
-    ``wanted``, only signatures that may be in it are made.
-    """
-    common = marks.sparkSession.sparkContext.broadcast((frequent, wanted))
-
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hot, picked = common.value
-        for batch in batches:
-            sizes, grams = batch.column(1).to_numpy(), batch.column(3)
-            flat = grams.flatten().to_numpy()
-            ends = np.cumsum(grams.value_lengths().to_numpy())
-            found = np.searchsorted(hot, flat)
-            is_hot = np.zeros(len(flat), bool)
-            inside = found < len(hot)
-            is_hot[inside] = hot[found[inside]] == flat[inside]
-            out, rows, start = [], [], 0
-            for row, (size, end) in enumerate(zip(sizes, ends)):
-                if end == start:
-                    continue
-                own, often = flat[start:end], is_hot[start:end]
-                start = end
-                spare = missing(int(size), percent)
-                rare = np.flatnonzero(~often)
-                if len(rare) > spare:
-                    stop = int(rare[spare]) + 1
-                    own, often, rare = own[:stop], often[:stop], rare[: spare + 1]
-                made = own[rare]
-                pairs = own[often]
-                if len(pairs) > (100 - percent) * percent * int(size) // 20000:
-                    made = np.concatenate([made, windows(pairs.view(np.uint64), 2).view(np.int64)])
-                if picked is not None:
-                    made = made[passes(picked, made.view(np.uint64))]
-                out.append(made)
-                rows.append(np.full(len(made), row))
-            if out:
-                at = np.concatenate(rows)
-                yield pa.RecordBatch.from_arrays([
-                    pa.array(np.concatenate(out)),
-                    pa.array(sizes[at]), pa.array(batch.column(2).to_numpy()[at]),
-                ], ["signature", "size", "mark"])
-
-    return marks.where("size(grams) > 0").mapInArrow(
-        scan, "signature long, size long, mark long"
-    ).select("signature", F.struct("size", "mark").alias("node"))
+        rows = kept.mapInArrow(pick, "signature long, size long, mark long")
+    else:
+        rows = kept.select(F.explode("signatures").alias("signature"), "size", "mark")
+    return rows.select("signature", F.struct("size", "mark").alias("node"))
 
 
 def _with_grams(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -175,21 +162,6 @@ def _with_grams(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return pairs.join(left, "a").join(right, "b")
 
 
-def _plausible(pairs: DataFrame, prefixes: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose prefixes do not rule out that the whole sets are similar.
-
-    Up to the smaller of their last members, both prefixes are complete, so what
-    one has there and the other has not is missing from the other set.
-    """
-    end = "least(element_at(a_grams, -1), element_at(b_grams, -1))"
-    lacks = "size(array_except(filter({0}_grams, g -> g <= end), {1}_grams))".format
-    return (
-        _with_grams(pairs, prefixes).withColumn("end", F.expr(end))
-        .where(F.expr(f"100 * {lacks('a', 'b')} + {percent} * {lacks('b', 'a')} <= {100 - percent} * a.size"))
-        .select("a", "b")
-    )
-
-
 def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs ``(a, b)`` whose sets are similar, by exact comparison."""
     shared = F.size(F.array_intersect("a_grams", "b_grams"))
@@ -318,17 +290,19 @@ def jaccard_components(
     ``component_id`` is the smallest ``doc_id`` that links lead to.
     """
     steps = new_run_folder(folder, "steps")
-    marks = stored(fingerprints(docs, n, percent), f"{steps}/marks")
-    frequent = frequent_grams(marks, percent)
+    # Only the search for candidates reads the signatures; their table is removed after it.
+    signed = stored(_scan(docs, n, "signatures", lambda s: combinations(s, percent)), f"{steps}/signed")
+    marks = stored(signed.drop("signatures"), f"{steps}/marks")
     groups = stored(
-        signatures(marks, frequent, percent).groupBy("signature").agg(
+        signatures(signed).groupBy("signature").agg(
             F.min("node.mark").alias("low"), F.max("node.mark").alias("high"), F.count(F.lit(1)).alias("members")
         ).where("low < high").select("signature", "members"),
         f"{steps}/groups",
     )
-    # Most signatures belong to one set only; they are not made a second time.
-    keyed = signatures(marks, frequent, percent, hash_filter(groups, "signature"))
+    # Most signatures belong to one set only; they are left out before the join.
+    keyed = signatures(signed, hash_filter(groups, "signature"))
     shared = stored(keyed.join(groups, "signature").distinct(), f"{steps}/shared")
+    remove(docs.sparkSession, f"{steps}/signed")
     weights = stored(shared.groupBy("node").agg(F.sum("members").alias("weight")), f"{steps}/weights")
     weighted = shared.join(weights, "node")
     leads = stored(
@@ -337,17 +311,14 @@ def jaccard_components(
         f"{steps}/leads",
     )
     members = stored(shared.join(leads, "signature").drop("members"), f"{steps}/members")
-    prefixes = stored(
-        marks.select(F.struct("size", "mark").alias("node"), "doc_id", "grams")
-        .join(weights, "node", "left_semi")
-        .groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("grams").alias("grams")),
-        f"{steps}/prefixes",
-    )
 
     def whole_sets(nodes: DataFrame, name: str) -> DataFrame:
-        owners = prefixes.select("node", "doc_id").join(nodes, "node", "left_semi")
+        owners = (
+            marks.select(F.struct("size", "mark").alias("node"), "doc_id").join(nodes, "node", "left_semi")
+            .groupBy("node").agg(F.min("doc_id").alias("doc_id"))
+        )
         return stored(
-            fingerprints(_texts_of(docs, owners), n, percent, whole=True)
+            _scan(_texts_of(docs, owners), n, "grams", lambda s: s)
             .select(F.struct("size", "mark").alias("node"), "grams")
             .join(nodes, "node", "left_semi")
             .groupBy("node").agg(F.first("grams").alias("grams")),
@@ -358,7 +329,7 @@ def jaccard_components(
         members.where("node != lead").select(F.least("node", "lead").alias("a"), F.greatest("node", "lead").alias("b"))
         .where(_could_match(percent)).distinct()
     )
-    pairs = stored(_plausible(first, prefixes, percent), f"{steps}/lead-pairs")
+    pairs = stored(first, f"{steps}/lead-pairs")
     sets = whole_sets(_ends(pairs), "lead-sets")
     links = stored(_similar(pairs, sets, percent), f"{steps}/lead-links")
     labels = _components(links)
@@ -379,7 +350,7 @@ def jaccard_components(
         a.join(b, "signature").where("a < b and a_in != b_in and a != lead and b != lead")
         .where(_could_match(percent)).select("a", "b").distinct()
     )
-    pairs = stored(_plausible(rest, prefixes, percent), f"{steps}/other-pairs")
+    pairs = stored(rest, f"{steps}/other-pairs")
     centred = stored(_centres(apart.where(F.col("members") > PAIRED), links), f"{steps}/centred")
     nodes = _ends(pairs).union(centred.select("node")).union(centred.select("centre")).distinct()
     sets = sets.unionByName(whole_sets(nodes.join(sets, "node", "left_anti"), "other-sets"))

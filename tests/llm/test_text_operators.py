@@ -204,6 +204,23 @@ def test_links_within_a_large_group_of_near_copies(spark, percent):
     assert len(set(parent)) > 1
 
 
+def test_similar_sets_share_a_combination_and_a_common_passage_is_none():
+    """Made-up hashes: copies with as many differences as allowed, and sets that share a tenth."""
+    random = np.random.default_rng(3)
+    made = lambda size: random.integers(-(1 << 63), 1 << 63, size)
+    for percent in (60, 80, 90):
+        for size in (4, 9, 15, 16, 40, 63, 64, 250, 500):
+            one = made(size)
+            kept = -(-percent * size // 100)
+            for other in (one[:kept], np.concatenate([one, made(100 * size // percent - size)])):
+                found = [set(jaccard_join.combinations(np.sort(s), percent).tolist()) for s in (one, other)]
+                assert len(one) == len(other) or found[0] & found[1]
+    passage = made(50)
+    sets = [jaccard_join.combinations(np.sort(np.concatenate([passage, made(450)])), 90) for _ in range(60)]
+    held = Counter(np.concatenate(sets).tolist())
+    assert sum(n for n in held.values() if n > 1) < 0.01 * held.total()
+
+
 def test_members_that_share_late_differences_only_are_not_compared(spark):
     """Differences of made-up sets from one centre; each has four of its own."""
     shared = {1: range(10, 18), 2: [1, 2, 3, *range(10, 15)], 3: [1, 2, 3, *range(20, 25)], 4: [15, 16, 17, *range(20, 25)]}
