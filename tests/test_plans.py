@@ -73,3 +73,19 @@ def test_header_join_is_not_forced_to_broadcast(spark):
 def test_current_header_reports_read_only_their_columns(spark):
     plan = _plan(jobs.freight_by_year(spark, data_dir("odd")))
     assert "Freight" in plan and "Comment" not in plan
+
+
+def test_orders_of_a_product_are_told_apart_by_their_ids_alone(spark, capsys):
+    from cadence.plans.reports import product_sales_summary
+
+    rows = [(1, 10, 2, "5.0000"), (1, 10, 1, None), (1, 11, 1, "2.5000"), (2, 10, 4, None), (2, None, 1, None)]
+    orders = spark.createDataFrame(rows, "ProductID long, SalesOrderID long, OrderQty long, price string").selectExpr(
+        "*", "cast(price as decimal(38,4)) as TotalLineExtendedPrice", "cast(null as timestamp_ntz) as OrderDate"
+    )
+    found = product_sales_summary(orders)
+    assert sorted((r.ProductID, r.line_rows, r.units, float(r.revenue), r.orders) for r in found.collect()) == [
+        (1, 3, 4, 7.5, 2), (2, 2, 5, 0.0, 1),
+    ]
+    found.explain()
+    by_order = [x for x in capsys.readouterr().out.splitlines() if "Aggregate(keys=" in x and "SalesOrderID" in x.split("]")[0]]
+    assert by_order and all("functions=[]" in x for x in by_order)
