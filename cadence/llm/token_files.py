@@ -34,7 +34,8 @@ from cadence.llm.words import text_bytes
 
 END_ID = 2
 BLOCK_TOKENS = 1 << 18
-CACHED_WORDS = 1_500_000
+# Words an encoder learns before it forgets those that it has not met since the last time.
+CACHED_WORDS = 250_000
 
 # A single space between two other characters always starts a new piece for a
 # byte-level tokenizer, so the text on both sides can be tokenized apart.
@@ -62,6 +63,7 @@ class Encoder:
         for token, number in self.tokenizer.get_vocab().items():
             self.opens[number] = token[:1] == "\u0120"
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
@@ -95,9 +97,9 @@ class Encoder:
         # The first word of a text has no space before it.
         heads = self._encode([words.pop(0) for words in split])
         if len(self.known) + len(new) > CACHED_WORDS:
-            self.known.clear()
-            new = list(used)
-        self._learn(new)
+            self.older, self.known, new = self.known, {}, list(used)
+        self.known.update((w, self.older[w]) for w in new if w in self.older)
+        self._learn([w for w in new if w not in self.known])
         get = self.known.__getitem__
         return [head + b"".join(map(get, words)) for head, words in zip(heads, split)]
 

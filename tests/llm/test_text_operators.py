@@ -288,6 +288,19 @@ def test_token_files_hold_every_document_in_order(spark, documents):
     assert [r.doc_id for r in found[1:]] == sorted(r.doc_id for r in found[1:])
 
 
+def test_words_met_again_are_learnt_once(monkeypatch):
+    """Made-up texts with ever new words around two that all of them have."""
+    monkeypatch.setattr(token_files, "CACHED_WORDS", 12)
+    own, learnt = token_files.Encoder(token_files.tokenizer_settings()), Counter()
+    learn = own._learn
+    monkeypatch.setattr(own, "_learn", lambda words: (learnt.update(words), learn(words)))
+    for i in range(20):
+        text = f"so river stone new{i}a new{i}b new{i}c"
+        assert own([text])[0] == np.array(own.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        assert len(own.known) <= 12 and len(own.older) <= 12
+    assert set(learnt.values()) == {1}
+
+
 def test_word_pair_probabilities_sum_to_one(spark, documents):
     docs, rows, _ = documents
     folder = work_folder(spark, "katz")
