@@ -113,13 +113,25 @@ def combinations(grams: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(found) if found else grams[:0]
 
 
-def _scan(docs: DataFrame, n: int, name: str, values: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
+def _scan(
+    docs: DataFrame, n: int, name: str, values: Callable[[np.ndarray], np.ndarray], owners: DataFrame | None = None
+) -> DataFrame:
     """``(doc_id, size, mark)`` of each document, and what ``values`` makes of its set.
 
-    ``size`` and ``mark`` (a hash of the set) identify a class of equal sets.
+    ``size`` and ``mark`` (a hash of the set) identify a class of equal sets.  With
+    ``owners``, only at least the documents in it; the same Python process that reads
+    the texts picks them, so a task needs no second one.
     """
+    wanted = None
+    if owners is not None:
+        wanted = docs.sparkSession.sparkContext.broadcast(
+            hash_filter(owners.select(F.xxhash64("doc_id").alias("id")), "id")
+        )
+
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            if wanted is not None:
+                batch = batch.filter(pa.array(passes(wanted.value, batch.column(2).to_numpy().view(np.uint64))))
             for at in range(0, batch.num_rows, 1000):
                 part = batch.slice(at, 1000)
                 sets = list(shingle_sets(part.column(1), n))
@@ -130,7 +142,9 @@ def _scan(docs: DataFrame, n: int, name: str, values: Callable[[np.ndarray], np.
                     ["doc_id", "size", "mark", name],
                 )
 
-    return docs.select("doc_id", "text").mapInArrow(scan, f"doc_id long, size long, mark long, {name} array<long>")
+    return docs.select("doc_id", "text", F.xxhash64("doc_id")).mapInArrow(
+        scan, f"doc_id long, size long, mark long, {name} array<long>"
+    )
 
 
 def signatures(marks: DataFrame, wanted: np.ndarray | None = None) -> DataFrame:
@@ -268,20 +282,6 @@ def _agreeing(differences: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def _texts_of(docs: DataFrame, owners: DataFrame) -> DataFrame:
-    """``(doc_id, text)`` of at least the documents in ``owners``, picked where they are read."""
-    wanted = docs.sparkSession.sparkContext.broadcast(
-        hash_filter(owners.select(F.xxhash64("doc_id").alias("id")), "id")
-    )
-
-    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            kept = passes(wanted.value, batch.column(2).to_numpy().view(np.uint64))
-            yield batch.select([0, 1]).filter(pa.array(kept))
-
-    return docs.select("doc_id", "text", F.xxhash64("doc_id")).mapInArrow(pick, "doc_id long, text string")
-
-
 def jaccard_components(
     docs: DataFrame, folder: str, n: int = 3, percent: int = 90
 ) -> DataFrame:
@@ -318,7 +318,7 @@ def jaccard_components(
             .groupBy("node").agg(F.min("doc_id").alias("doc_id"))
         )
         return stored(
-            _scan(_texts_of(docs, owners), n, "grams", lambda s: s)
+            _scan(docs, n, "grams", lambda s: s, owners)
             .select(F.struct("size", "mark").alias("node"), "grams")
             .join(nodes, "node", "left_semi")
             .groupBy("node").agg(F.first("grams").alias("grams")),

@@ -238,6 +238,16 @@ def test_near_copy_join_keeps_no_table_but_its_result(spark):
     assert sorted(map(tuple, found.collect())) == [(1, 2, 1), (2, 2, 1), (3, 0, 3)]
 
 
+def test_texts_are_picked_and_cut_by_one_python_process_per_task(spark, capsys):
+    docs = spark.createDataFrame([(1, "one two three"), (2, "four"), (None, "five six"), (3, None)], "doc_id long, text string")
+    owners = spark.createDataFrame([(1,), (None,), (3,)], "doc_id long")
+    found = jaccard_join._scan(docs, 1, "grams", lambda s: s, owners)
+    assert {(r.doc_id, r.size, len(r.grams)) for r in found.collect()} == {(1, 3, 3), (None, 2, 2), (3, 0, 0)}
+    capsys.readouterr()
+    found.explain()
+    assert capsys.readouterr().out.count("MapInArrow") == 1
+
+
 def test_changed_numbers_and_names_still_match(spark):
     """Questions are made up; the second is the first with other values."""
     item = [(1, "Today Anna buys 12 red apples and 7 pears for Tom after she has walked for 3 hours.")]
