@@ -15,6 +15,7 @@ texts are empty.  Words never seen in training share the mass that discounts fre
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,6 +28,7 @@ from cadence.llm.common import read_table, remove, stored, work_folder
 from cadence.llm.words import windows, word_hashes
 
 CACHED = 1 << 18
+SHARES = 4  # look-ups are joined in so many shares, one after another, to bound the disk for shuffles
 DISCOUNTED = 5  # counts above this are reliable and keep their full weight
 END = np.uint64(0x5851F42D4C957F2D)
 
@@ -60,7 +62,7 @@ def gram_counts(texts: DataFrame, pairs: bool) -> DataFrame:
             for _, _, tokens, couples in token_slices(batch.column(0)):
                 held.append((couples, np.concatenate([[END], tokens[:-1]]), tokens) if pairs else (tokens, tokens))
                 size += len(tokens)
-                if size > 2_000_000:
+                if size > 1_000_000:
                     yield tally(held)
                     held, size = [], 0
             if held:
@@ -161,7 +163,8 @@ def train(texts: DataFrame, folder: str) -> tuple[DataFrame, DataFrame, dict]:
         )),
         f"{folder}/changes",
     )
-    remove(texts.sparkSession, f"{folder}/pairs")
+    for done in ("pairs", "backoff", "word-counts"):
+        remove(texts.sparkSession, f"{folder}/{done}")
     return words, changes, facts | {"unseen": float(np.log10(freed))}
 
 
@@ -228,15 +231,24 @@ def score(docs: DataFrame, words: DataFrame, changes: DataFrame, facts: dict, fo
                 ], kind.names)
 
     parts = stored(numbered.mapInArrow(scan, kind), f"{folder}/parts")
-    rare = parts.where("kind = 1").select("row", "gram").join(words, "gram", "left").select(
-        "row", F.col("n").isNotNull().cast("long").alias("known"),
-        F.log10(F.coalesce("n", F.lit(0)) + 0.5).alias("base"),
-        F.coalesce(F.col("log_p") + F.col("log_b"), F.lit(unseen)).alias("value"),
+    sums = []
+    for share in range(SHARES):
+        def own(table: DataFrame) -> DataFrame:
+            return table.where(F.pmod("gram", F.lit(SHARES)) == share)
+
+        rare = own(parts.where("kind = 1")).select("row", "gram").join(own(words), "gram", "left").select(
+            "row", F.col("n").isNotNull().cast("long").alias("known"),
+            F.log10(F.coalesce("n", F.lit(0)) + 0.5).alias("base"),
+            F.coalesce(F.col("log_p") + F.col("log_b"), F.lit(unseen)).alias("value"),
+        )
+        pairs = own(parts.where("kind = 2")).select("row", "gram").join(own(changes), "gram").select(
+            "row", F.lit(0).alias("known"), F.lit(0.0).alias("base"), F.col("change").alias("value")
+        )
+        found = rare.union(pairs).groupBy("row").agg(*(F.sum(c).alias(c) for c in ("known", "base", "value")))
+        sums.append(stored(found, f"{folder}/sums-{share}"))
+    more = functools.reduce(DataFrame.union, sums).groupBy("row").agg(
+        *(F.sum(c).alias(f"more_{c}") for c in ("known", "base", "value"))
     )
-    pairs = parts.where("kind = 2").select("row", "gram").join(changes, "gram").select(
-        "row", F.lit(0).alias("known"), F.lit(0.0).alias("base"), F.col("change").alias("value")
-    )
-    more = rare.union(pairs).groupBy("row").agg(*(F.sum(c).alias(f"more_{c}") for c in ("known", "base", "value")))
     known, base, value = (F.col(c) + F.coalesce(f"more_{c}", F.lit(0)) for c in ("known", "base", "value"))
     return parts.where("kind = 0").join(more, "row", "left").select(
         "doc.*", F.col("tokens").alias("n_tokens"), known.alias("n_known"), F.lit(total).alias("train_tokens"),

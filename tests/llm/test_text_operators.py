@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import math
+import time
 import zlib
 from collections import Counter
 
@@ -248,6 +249,20 @@ def test_texts_are_picked_and_cut_by_one_python_process_per_task(spark, capsys):
     assert capsys.readouterr().out.count("MapInArrow") == 1
 
 
+def test_shuffle_files_go_once_a_table_is_stored(spark):
+    def shuffled():
+        files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+        return {name for name in (files.apply(i).getName() for i in range(files.size())) if name.startswith("shuffle_")}
+
+    before = shuffled()
+    table = stored(spark.range(1000).selectExpr("id % 7 as k").groupBy("k").count(), f"{work_folder(spark, 'gone')}/t")
+    for _ in range(50):  # Spark removes them in the background
+        if shuffled() <= before:
+            break
+        time.sleep(0.2)
+    assert shuffled() <= before and table.count() == 7
+
+
 def test_changed_numbers_and_names_still_match(spark):
     """Questions are made up; the second is the first with other values."""
     item = [(1, "Today Anna buys 12 red apples and 7 pears for Tom after she has walked for 3 hours.")]
@@ -311,6 +326,20 @@ def test_words_met_again_are_learnt_once(monkeypatch):
     assert set(learnt.values()) == {1}
 
 
+def test_scores_are_the_same_without_cached_entries(spark, documents, monkeypatch, capsys):
+    docs, _, _ = documents
+    model = katz.train(docs.where("doc_id % 3 = 0"), work_folder(spark, "katz"))
+    found = []
+    for cached in (katz.CACHED, 0):
+        monkeypatch.setattr(katz, "CACHED", cached)
+        scored = katz.score(docs.select("doc_id", "text"), *model, work_folder(spark, "katz"))
+        found.append(sorted((r.doc_id or -1, r.n_tokens, r.n_known, round(r.base_score, 6), round(r.score, 6)) for r in scored.collect()))
+    assert found[0] == found[1]
+    capsys.readouterr()
+    scored.explain("formatted")
+    assert "/changes" not in capsys.readouterr().out  # looked up before, a share at a time
+
+
 def test_word_pair_probabilities_sum_to_one(spark, documents):
     docs, rows, _ = documents
     folder = work_folder(spark, "katz")
